@@ -50,16 +50,20 @@ def ordered_ids(
         Window.unboundedPreceding, -1
     )
     stats = stats.withColumn("_ids_offset", F.coalesce(F.sum("_ids_n").over(before), F.lit(0)))
-    cond = [ranged["_ids_part"] == stats["_ids_part"]] + [
-        ranged[g].eqNullSafe(stats[g]) for g in groups
-    ]
-    joined = ranged.join(
-        F.broadcast(stats.select("_ids_part", *groups, "_ids_offset", "_ids_first")), cond
+    # One row per (partition, group): small enough to broadcast by construction.
+    stats = stats.select(
+        F.col("_ids_part").alias("_s_part"),
+        *[F.col(g).alias(f"_s_{i}") for i, g in enumerate(groups)],
+        "_ids_offset",
+        "_ids_first",
     )
+    cond = [F.col("_ids_part") == F.col("_s_part")] + [
+        F.col(g).eqNullSafe(F.col(f"_s_{i}")) for i, g in enumerate(groups)
+    ]
+    joined = ranged.join(F.broadcast(stats), cond)
     base = F.lit(start) if isinstance(start, int) else start
-    new_id = base + joined["_ids_offset"] + joined["_ids_pos"] - joined["_ids_first"]
-    cols = [ranged[c] for c in df.columns]
-    return joined.select(new_id.cast("bigint").alias(id_col), *cols)
+    new_id = base + F.col("_ids_offset") + F.col("_ids_pos") - F.col("_ids_first")
+    return joined.select(new_id.cast("bigint").alias(id_col), *[F.col(c) for c in df.columns])
 
 
 def with_source_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id") -> DataFrame:

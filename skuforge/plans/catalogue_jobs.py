@@ -76,3 +76,164 @@ SELECT row_number() OVER (ORDER BY delivery_id, line_no) AS product_order, deliv
   exported_at
 FROM lj
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Cleaning, ids and tokens
+# ---------------------------------------------------------------------------------------------
+
+from skuforge.operators.cleaning import clean_cells_long, normalize_delimiters  # noqa: E402
+from skuforge.operators.dictionary import distinct_first_seen, first_n_per_attribute, size_domain  # noqa: E402
+from skuforge.operators.ids import with_source_ids  # noqa: E402
+from skuforge.operators.tokens import (  # noqa: E402
+    dictionary_tokens,
+    keep_dictionary_tokens,
+    size_tokens,
+    split_tokens,
+)
+from skuforge.plans.sql_parts import CATALOGUE_WITH_IDS_SQL  # noqa: E402
+
+SOURCE_ORDER = list(DEFAULT_CONFIG.order_columns)
+
+
+def catalogue_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The nulled catalogue with ``id`` numbering rows 1..n in source order."""
+    return with_source_ids(nulled_catalogue(spark, folder), SOURCE_ORDER)
+
+
+def null_markers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue row with missing-value tokens turned into nulls."""
+    return nulled_catalogue(spark, folder)
+
+
+def surrogate_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row ids 1..n in source order, the same under any partitioning."""
+    return catalogue_with_ids(spark, folder).select("id", "delivery_id", "line_no")
+
+
+def head_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in source order with their row id (a top-n, not a full sort)."""
+    from pyspark.sql import Window
+
+    top = df.orderBy(*order_by).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("bigint").alias("id"), *df.columns)
+
+
+def head_rows_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
+    """The first ``n`` catalogue rows in source order (21 by default, the debug cap)."""
+    return head_rows(nulled_catalogue(spark, folder), n, SOURCE_ORDER)
+
+
+def text_clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (row, attribute) with a non-null cell, stripped of surrounding white space."""
+    return clean_cells_long(catalogue_with_ids(spark, folder), list(ATTRIBUTES))
+
+
+def normalize_delimiters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text column with delimiters rewritten to ' | ' and ``nan`` as null."""
+    rows = catalogue_with_ids(spark, folder).drop("delivery_id", "line_no", "exported_at")
+    return normalize_delimiters(rows)
+
+
+def split_explode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of the semicolon-packed attributes: one row per stripped piece."""
+    rows = catalogue_with_ids(spark, folder)
+    semi = [a for a in DEFAULT_CONFIG.semicolon_attributes]
+    return split_tokens(rows.select("id", *semi), DEFAULT_CONFIG)
+
+
+def split_explode_nested_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of the comma attributes, split on semicolons and commas."""
+    rows = catalogue_with_ids(spark, folder)
+    return split_tokens(rows.select("id", *DEFAULT_CONFIG.comma_attributes), DEFAULT_CONFIG)
+
+
+def token_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All attribute tokens except empty ones and the exact text ``nan``."""
+    return dictionary_tokens(catalogue_with_ids(spark, folder))
+
+
+def distinct_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values per attribute, ranked by first appearance, with their occurrences."""
+    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder)))
+    return firsts.select("attribute", "value", "first_seen_rank", "occurrences")
+
+
+def head_per_attribute_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
+    """The first ``n`` dictionary values of each attribute."""
+    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder)))
+    return first_n_per_attribute(firsts, n)
+
+
+def union_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine size columns stacked into one column of tokens, duplicates kept."""
+    return size_tokens(catalogue_with_ids(spark, folder))
+
+
+def size_domain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One shared size dictionary, ids by first occurrence column after column."""
+    return size_domain(size_tokens(catalogue_with_ids(spark, folder)))
+
+
+def select_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalogue column and whether its name contains ``size`` (merged per product)."""
+    cols = catalogue_rows(spark, folder).columns
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.select("column_name", F.col("column_name").contains("size").alias("is_size"))
+
+
+NULL_MARKERS_SQL = NULLED_CATALOGUE_SQL
+
+SURROGATE_IDS_SQL = f"SELECT id, delivery_id, line_no FROM ({CATALOGUE_WITH_IDS_SQL})"
+
+HEAD_ROWS_SQL = f"SELECT * FROM ({CATALOGUE_WITH_IDS_SQL}) WHERE id <= 21"
+
+TEXT_CLEAN_SQL = f"""
+SELECT id, attribute, {sql_strip("cell")} AS cleaned
+FROM ({CATALOGUE_WITH_IDS_SQL}) UNPIVOT (cell FOR attribute IN ({", ".join(ATTRIBUTES)}))
+"""
+
+NORMALIZED_ROWS_SQL = f"""
+SELECT id, {", ".join(sql_normalize(c, "," if c == "product_type_attributes" else ";") + " AS " + c for c in CATALOGUE_TEXT)}
+FROM ({CATALOGUE_WITH_IDS_SQL})
+"""
+
+
+def _tokens_sql(attrs, splitter: str) -> str:
+    return f"""
+SELECT id, attribute, CAST(generate_subscripts(p, 1) AS INTEGER) AS position, unnest(p) AS piece FROM (
+  SELECT id, attribute, {splitter} AS p
+  FROM ({CATALOGUE_WITH_IDS_SQL}) UNPIVOT (cell FOR attribute IN ({", ".join(attrs)}))
+)"""
+
+
+_SEMI_ATTRS = DEFAULT_CONFIG.semicolon_attributes
+
+SEMICOLON_TOKENS_SQL = f"SELECT id, attribute, position, {sql_strip('piece')} AS token FROM ({_tokens_sql(_SEMI_ATTRS, "string_split(cell, ';')")})"
+
+NESTED_TOKENS_SQL = f"SELECT id, attribute, position, {sql_strip('piece')} AS token FROM ({_tokens_sql(('product_type_attributes',), "regexp_split_to_array(cell, '[;,]')")})"
+
+DICTIONARY_TOKENS_SQL = f"""
+SELECT * FROM ({SEMICOLON_TOKENS_SQL} UNION ALL {NESTED_TOKENS_SQL}) WHERE token <> '' AND token <> 'nan'
+"""
+
+FIRST_SEEN_SQL = f"""
+SELECT attribute, token AS value,
+  row_number() OVER (PARTITION BY attribute ORDER BY min(id * 100000 + position)) AS first_seen_rank,
+  count(*) AS occurrences
+FROM ({DICTIONARY_TOKENS_SQL}) GROUP BY attribute, token
+"""
+
+HEAD_PER_ATTRIBUTE_SQL = f"SELECT attribute, value, first_seen_rank FROM ({FIRST_SEEN_SQL}) WHERE first_seen_rank <= 21"
+
+SIZE_TOKENS_SQL = f"""
+SELECT CAST(list_position([{", ".join("'" + c + "'" for c in SIZE_COLUMNS)}], attribute) AS INTEGER) AS column_no,
+  attribute AS column_name, id, position, token
+FROM (SELECT id, attribute, position, {sql_strip('piece')} AS token FROM ({_tokens_sql(SIZE_COLUMNS, "string_split(cell, ';')")}))
+WHERE token <> '' AND token <> 'nan'
+"""
+
+SIZE_DOMAIN_SQL = f"""
+SELECT row_number() OVER (ORDER BY min(column_no * 1000000000000 + id * 1000 + position)) AS size_id, token AS value
+FROM ({SIZE_TOKENS_SQL}) GROUP BY token
+"""
