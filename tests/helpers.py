@@ -7,7 +7,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if str(out[c].dtype).startswith("datetime"):
             s = pd.to_datetime(out[c])
             out[c] = s.dt.tz_localize(None) if s.dt.tz is not None else s
-        out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else (list(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v))
+        out[c] = out[c].map(lambda v: None if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else (list(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v))
         out[c] = out[c].astype(str)
     return out
 
