@@ -282,3 +282,42 @@ SELECT DISTINCT k.attribute, p.product_order AS product_id, k.value_id FROM (
 """
 
 LATE_VALUES_SQL = _LINK_CTES + "SELECT attribute, value, value_id FROM late"
+
+
+# ---------------------------------------------------------------------------------------------
+# Reading a published load
+# ---------------------------------------------------------------------------------------------
+
+from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency  # noqa: E402
+
+
+def _published_model(spark: SparkSession, folder: str):
+    warehouse, model, tables = _full_load(spark, folder)
+    pub = published_tables(spark, warehouse)
+    attrs = [a for a in ATTRIBUTES if a in pub]
+    dicts = None
+    for a in attrs:
+        d = pub[a].select(F.lit(a).alias("attribute"), F.col("id").alias("value_id"), "value")
+        dicts = d if dicts is None else dicts.unionByName(d)
+    bridges = {a: pub[bridge_table_name(a)] for a in attrs if bridge_table_name(a) in pub}
+    single = [a for a in attrs if a not in bridges]
+    links = links_long(pub["product_data"], bridges, single)
+    return pub, attrs, dicts, links
+
+
+def attribute_value_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many products carry each dictionary value, through id columns and bridges."""
+    pub, attrs, dicts, links = _published_model(spark, folder)
+    return value_frequency(dicts, links)
+
+
+def top_values_per_attribute_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used values of each attribute."""
+    pub, attrs, dicts, links = _published_model(spark, folder)
+    return top_values(value_frequency(dicts, links), k)
+
+
+def denormalized_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per product with each attribute resolved to its linked values."""
+    pub, attrs, dicts, links = _published_model(spark, folder)
+    return resolved_products(pub["product_data"], KEY, dicts, links, list(ATTRIBUTES))
