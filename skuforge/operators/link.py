@@ -132,14 +132,18 @@ def bridge_links(
     multi: Sequence[str],
     cfg: CatalogueConfig = DEFAULT_CONFIG,
     id_col: str = "product_order",
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct ``attribute, product_id, value_id`` pairs for every token of the multi-valued
-    attributes, paired with every product whose stored key equals the row's stripped key."""
+    attributes, paired with every product whose stored key equals the row's stripped key.
+
+    Links come from ``products``; ``targets`` (default: the same products) are paired with them.
+    """
     toks = bridge_tokens(link_rows(products, multi, cfg, id_col))
     by_key = toks.select("attribute", "key", "value").distinct().join(
         dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
     ).select("attribute", "key", "value_id").distinct()
-    keys = stored_keys(products, cfg, id_col)
+    keys = stored_keys(products if targets is None else targets, cfg, id_col)
     return by_key.join(keys, by_key["key"] == keys["stored_key"]).select(
         "attribute", "product_id", "value_id"
     ).distinct()

@@ -321,3 +321,91 @@ def denormalized_products_job(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per product with each attribute resolved to its linked values."""
     pub, attrs, dicts, links = _published_model(spark, folder)
     return resolved_products(pub["product_data"], KEY, dicts, links, list(ATTRIBUTES))
+
+
+# ---------------------------------------------------------------------------------------------
+# Loads onto an existing publication
+# ---------------------------------------------------------------------------------------------
+
+from skuforge.plans import incremental as INC  # noqa: E402
+from skuforge.plans.catalog import normalize_catalog  # noqa: E402
+from skuforge.plans.publication import new_run_id, run_folder  # noqa: E402
+from skuforge.sources.tables import deliveries  # noqa: E402
+
+
+def median_arrival(spark: SparkSession, folder: str):
+    """The default cut-off: the arrival time by which half of the deliveries had arrived."""
+    d = deliveries(spark, folder)
+    micros = d.agg(F.percentile(F.unix_micros("received_at"), 0.5).alias("m")).collect()[0]["m"]
+    return int(micros)
+
+
+def split_by_arrival(spark: SparkSession, folder: str, cutoff_micros: int | None = None):
+    """(old, new): catalogue rows of deliveries received by the cut-off, and the rest."""
+    cutoff = median_arrival(spark, folder) if cutoff_micros is None else cutoff_micros
+    d = deliveries(spark, folder).select("delivery_id", (F.unix_micros("received_at") <= F.lit(cutoff)).alias("_old"))
+    rows = catalogue_rows(spark, folder)
+    old = rows.join(d.where("_old"), "delivery_id", "left_semi")
+    new = rows.join(d.where(~F.col("_old")), "delivery_id", "left_semi")
+    return old, new
+
+
+def _known(spark: SparkSession, folder: str):
+    return known_vectors(attribute_dictionary(spark, folder))
+
+
+def incremental_load_job(spark: SparkSession, folder: str, cutoff_micros: int | None = None) -> DataFrame:
+    """Deliveries after the cut-off loaded onto a full load of the earlier ones; rows added."""
+    old, new = split_by_arrival(spark, folder, cutoff_micros)
+    warehouse = scratch_folder(spark, "incremental")
+    known = _known(spark, folder)
+    normalize_catalog(spark, old, warehouse, CFG, known, encoder_folder(spark))
+    return INC.incremental_load(spark, warehouse, new, CFG, known, encoder_folder(spark))
+
+
+def reset_and_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier load of the first deliveries is retired, then everything is loaded afresh."""
+    old, _ = split_by_arrival(spark, folder)
+    warehouse = scratch_folder(spark, "reset")
+    known = _known(spark, folder)
+    normalize_catalog(spark, old, warehouse, CFG, known, encoder_folder(spark))
+    return INC.reset_and_reload(spark, warehouse, catalogue_rows(spark, folder), CFG, known, encoder_folder(spark))
+
+
+def restart_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A full load that stopped after writing part of its tables is run again from the start.
+
+    The stopped run left files in its own run folder and published nothing, so readers still
+    see the previous publication; the rerun publishes complete tables in one step.
+    """
+    warehouse = scratch_folder(spark, "restart")
+    known = _known(spark, folder)
+    model = build_model(catalogue_rows(spark, folder), CFG, known, encoder_folder(spark))
+    # The stopped run: its raw table was written, then the process was lost.
+    model.raw.write.parquet(f"{run_folder(warehouse, new_run_id())}/rawdata")
+    if current_manifest(spark, warehouse):
+        raise RuntimeError("a stopped run must not be visible")
+    return normalize_catalog(spark, catalogue_rows(spark, folder), warehouse, CFG, known, encoder_folder(spark))
+
+
+def product_upsert_by_key_job(spark: SparkSession, folder: str, cutoff_micros: int | None = None) -> DataFrame:
+    """product_data of the earlier deliveries with the later ones merged in by stripped key."""
+    old, new = split_by_arrival(spark, folder, cutoff_micros)
+    warehouse = scratch_folder(spark, "upsert")
+    normalize_catalog(spark, old, warehouse, CFG, _known(spark, folder), encoder_folder(spark))
+    return INC.upsert_products_by_key(spark, warehouse, old, new, CFG)
+
+
+def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the products of the key with most rows and the placeholder values none and nan,
+    with their bridge rows; rows left per table."""
+    warehouse, model, tables = _full_load(spark, folder)
+    pub = published_tables(spark, warehouse)
+    hot = catalogue_rows(spark, folder).where(F.col(KEY).isNotNull()).groupBy(KEY).count().orderBy(
+        F.col("count").desc(), F.col(KEY)
+    ).limit(1)
+    keys = hot.join(pub["product_data"].select(KEY), KEY).select(F.col(KEY).alias("key"))
+    values = INC._long_dictionary(spark, current_manifest(spark, warehouse)).where(
+        F.lower(F.col("value")).isin("none", "nan")
+    ).select("attribute", "value")
+    return INC.cascade_delete(spark, warehouse, keys, values, CFG)

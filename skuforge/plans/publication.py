@@ -41,6 +41,8 @@ def publish(spark: SparkSession, warehouse: str, run_id: str, tables: list[Publi
     """Commit the manifest of ``run_id``; returns its sequence number."""
     seq = time.time_ns()
     rows = [(seq, run_id, t.table_name, t.kind, list(t.paths), int(t.row_count)) for t in tables]
+    # A publication without tables (a reset) still needs a row to mark it.
+    rows = rows or [(seq, run_id, None, None, [], 0)]
     df = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     df.coalesce(1).write.mode("errorifexists").json(f"{warehouse.rstrip('/')}/_publications/{seq}-{run_id}")
     return seq
@@ -58,9 +60,14 @@ def current_manifest(spark: SparkSession, warehouse: str) -> list[PublishedTable
         raise
     if latest is None:
         return []
-    rows = m.where(F.col("seq") == latest).collect()
+    rows = m.where((F.col("seq") == latest) & F.col("table_name").isNotNull()).collect()
     return [PublishedTable(r["table_name"], r["kind"], tuple(r["paths"]), r["row_count"]) for r in rows]
 
 
+def retire_all(spark: SparkSession, warehouse: str) -> int:
+    """Publish an empty state: every table of earlier loads stops being visible."""
+    return publish(spark, warehouse, new_run_id(), [])
+
+
 def read_published(spark: SparkSession, table: PublishedTable) -> DataFrame:
     return spark.read.parquet(*table.paths)
