@@ -409,3 +409,93 @@ def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.col("value")).isin("none", "nan")
     ).select("attribute", "value")
     return INC.cascade_delete(spark, warehouse, keys, values, CFG)
+
+
+# ---------------------------------------------------------------------------------------------
+# Delivery to a relational database
+# ---------------------------------------------------------------------------------------------
+
+from skuforge.sources.jdbc import TableSpec, deliver  # noqa: E402
+
+
+def _declared(
+    df: DataFrame, key_cols: tuple[str, ...] = (), long_text: str = "TEXT", nullable_text: str | None = None
+) -> dict[str, str]:
+    """Column types to declare: profiled text widths, BIGINT ids, DECIMAL, BOOLEAN, vectors."""
+    from pyspark.sql.types import ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, TimestampType
+
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    widths = {}
+    if strings:
+        row = df.agg(
+            *[F.max(F.length(c)).alias(c) for c in strings], *[F.count_if(F.col(c).isNull()).alias(f"{c}__n") for c in strings]
+        ).collect()[0]
+        widths = {c: row[c] or 0 for c in strings}
+        has_null = {c: row[f"{c}__n"] > 0 for c in strings}
+    out = {}
+    for f in df.schema.fields:
+        t = f.dataType
+        if isinstance(t, LongType):
+            out[f.name] = "BIGINT" + (" NOT NULL" if f.name in key_cols else "")
+        elif isinstance(t, IntegerType):
+            out[f.name] = "INTEGER"
+        elif isinstance(t, DecimalType):
+            out[f.name] = f"DECIMAL({t.precision},{t.scale})"
+        elif isinstance(t, BooleanType):
+            out[f.name] = "BOOLEAN"
+        elif isinstance(t, TimestampType):
+            out[f.name] = "TIMESTAMP"
+        elif isinstance(t, ArrayType):
+            out[f.name] = long_text
+        elif nullable_text and has_null.get(f.name):
+            out[f.name] = nullable_text
+        else:
+            w = widths.get(f.name, 0)
+            out[f.name] = f"VARCHAR({max(10, w)})" if w <= 255 or f.name in key_cols else long_text
+    return out
+
+
+def jdbc_specs(
+    spark: SparkSession, warehouse: str, long_text: str = "TEXT", nullable_text: str | None = None
+) -> list[TableSpec]:
+    """Table declarations of the current publication, parents before children.
+
+    ``long_text`` is the database's type for text past 255 characters and for vectors;
+    ``nullable_text``, when given, is used for text columns holding nulls (for databases whose
+    JDBC driver rejects a null of Spark's string type in a VARCHAR column).
+    """
+    tables = current_manifest(spark, warehouse)
+    by_kind = {k: [t for t in tables if t.kind == k] for k in ("raw", "dictionary", "sizes", "product", "bridge")}
+    specs = []
+    for t in by_kind["raw"]:
+        df = read_table(spark, t)
+        specs.append(TableSpec(t.table_name, df, _declared(df, ("id",), long_text, nullable_text), ("id",)))
+    for t in by_kind["dictionary"] + by_kind["sizes"]:
+        df = read_table(spark, t)
+        specs.append(TableSpec(t.table_name, df, _declared(df, ("id", "value"), long_text, nullable_text), ("id",), ("value",)))
+    dict_names = {t.table_name for t in by_kind["dictionary"]}
+    for t in by_kind["product"]:
+        df = read_table(spark, t)
+        refs = [(c, c[:-3], "id", False) for c in df.columns if c.endswith("_id") and c[:-3] in dict_names]
+        specs.append(TableSpec(t.table_name, df, _declared(df, ("id",), long_text, nullable_text), ("id",), (), refs))
+    for t in by_kind["bridge"]:
+        df = read_table(spark, t)
+        attr = t.table_name[len("product_data_") : -len("_map")]
+        cols = ("cleaned_id", f"{attr}_id")
+        refs = [("cleaned_id", "product_data", "id", True), (f"{attr}_id", attr, "id", True)]
+        specs.append(TableSpec(t.table_name, df, _declared(df, cols, long_text, nullable_text), cols, (), refs))
+    return specs
+
+
+def jdbc_sink_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The full load delivered to an embedded database, read back per table.
+
+    The embedded database lives in the driver's process and is seen by nothing else; a
+    deployment passes its own JDBC URL to ``deliver``.
+    """
+    warehouse, _, _ = _full_load(spark, folder)
+    root = scratch_folder(spark, "jdbc")
+    local = root[len("file:") :] if root.startswith("file:") else root
+    url = f"jdbc:derby:{local}/db;create=true"
+    # The embedded database takes long and nullable text as CLOB.
+    return deliver(spark, url, jdbc_specs(spark, warehouse, long_text="CLOB", nullable_text="CLOB"))
