@@ -36,3 +36,23 @@ def feed_folder_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_folder(spark, "feed-stream")
     SJ.stream_feed_files(folder_table_stream(spark, folder, "feed_files"), f"{base}/out", f"{base}/checkpoint")
     return SJ.feed_cells(spark, f"{base}/out")
+
+
+def streaming_catalogue_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue rows streamed into continuously published tables; rows per table at the end."""
+    from skuforge.operators.embed import encoder_folder, known_vectors
+    from skuforge.plans.catalog import row_counts
+    from skuforge.plans.publication import current_manifest
+    from skuforge.sources.tables import attribute_dictionary
+    from skuforge.streaming.catalogue_load import stream_catalogue_load
+
+    base = scratch_folder(spark, "catalogue-stream")
+    stream_catalogue_load(
+        folder_table_stream(spark, folder, "catalogue_rows"),
+        f"{base}/state",
+        f"{base}/warehouse",
+        f"{base}/checkpoint",
+        known_vectors=known_vectors(attribute_dictionary(spark, folder)),
+        encoder_dir=encoder_folder(spark),
+    )
+    return row_counts(spark, current_manifest(spark, f"{base}/warehouse"))

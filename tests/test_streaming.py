@@ -94,3 +94,48 @@ def test_feed_stream_processes_each_file_once(spark, small_dir):
     batch = FD.ingest_cells(FD.accepted_records(records, FD.validate_files(records, files)))
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def _resolved(spark, warehouse):
+    """Published tables with ids replaced by value texts, for comparison across id orders."""
+    from skuforge.plans.catalog import published_tables
+
+    t = published_tables(spark, warehouse)
+    attrs = [a for a in ("product_type", "range", "certification", "industry_name", "product_type_attributes", "segments",
+                         "quality", "colour", "quality_number", "washing_symbol_name", "product_categories", "brand") if a in t]
+    dicts = {a: {(r["value"]) for r in t[a].collect()} for a in attrs}
+    names = {a: {r["id"]: r["value"] for r in t[a].collect()} for a in attrs}
+    prod = t["product_data"].toPandas()
+    fk = {}
+    for a in attrs:
+        if f"{a}_id" in prod.columns:
+            fk[a] = sorted((int(i), names[a].get(v)) for i, v in zip(prod["id"], prod[f"{a}_id"]) if v == v and v is not None)
+    bridges = {}
+    for a in attrs:
+        name = f"product_data_{a}_map"
+        if name in t:
+            bridges[a] = sorted((r["cleaned_id"], names[a][r[f"{a}_id"]]) for r in t[name].collect())
+    base = prod[[c for c in prod.columns if not c.endswith("_id") or c == "delivery_id"]].astype(str).sort_values("id").values.tolist()
+    sizes = {r["value"] for r in t["sizes"].collect()}
+    return dicts, fk, bridges, base, sizes, t["rawdata"].count()
+
+
+def test_streamed_load_equals_full_load(spark, small_dir, tmp_path):
+    from skuforge.plans.catalog import normalize_catalog
+    from skuforge.streaming.catalogue_load import stream_catalogue_load
+
+    rows = spark.read.parquet(f"{small_dir}/catalogue_rows.parquet")
+    work = str(tmp_path)
+    paths = _split_into_files(rows, "delivery_id", 3, os.path.join(work, "parts"))
+    drop = os.path.join(work, "drop")
+    os.makedirs(drop)
+    state, wh, ck = (os.path.join(work, n) for n in ("state", "wh", "ck"))
+    _link_files(paths[:1], drop)
+    stream_catalogue_load(table_stream(spark, drop, rows.schema, 1), state, wh, ck)
+    _link_files(paths[1:], drop)
+    stream_catalogue_load(table_stream(spark, drop, rows.schema, 1), state, wh, ck)
+    full = os.path.join(work, "full")
+    normalize_catalog(spark, rows, full)
+    got, exp = _resolved(spark, wh), _resolved(spark, full)
+    for part, name in zip(range(6), ["dictionaries", "id columns", "bridges", "products", "sizes", "raw rows"]):
+        assert got[part] == exp[part], name
