@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
@@ -134,8 +134,10 @@ def build_model(
         late.select("attribute", "value_id", "value", F.lit(None).cast("array<float>").alias("embedding"))
     )
 
+    # Reused by the profile, the write and the audit: keep them instead of recomputing.
+    dictionaries = dictionaries.persist()
     linked = fk_columns(products, dictionaries, single, cfg, "product_order")
-    product_rows = linked.withColumnRenamed("product_order", "id")
+    product_rows = linked.withColumnRenamed("product_order", "id").persist()
     ptexts = [c for c in text_columns(product_rows)]
     product_types = {**profile_types(schema_profile(product_rows, ptexts))}
     for c in cfg.size_columns:
@@ -176,25 +178,55 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
     """
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
-    _write(model.raw, f"{base}/rawdata")
-    _write(model.products, f"{base}/product_data")
-    _write(model.sizes.select(F.col("size_id").alias("id"), "value"), f"{base}/sizes")
+    counts = {
+        "rawdata": _write_counted(model.raw, f"{base}/rawdata"),
+        "product_data": _write_counted(model.products, f"{base}/product_data"),
+        "sizes": _write_counted(model.sizes.select(F.col("size_id").alias("id"), "value"), f"{base}/sizes"),
+    }
     # Dictionaries and bridges are written in long form once, one folder per attribute.
-    model.dictionaries.select(
-        "attribute", F.col("value_id").alias("id"), "value", "embedding"
-    ).repartition("attribute").write.mode("errorifexists").partitionBy("attribute").parquet(f"{base}/dictionaries")
-    model.bridges.select(
-        "attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")
-    ).write.mode("errorifexists").partitionBy("attribute").parquet(f"{base}/bridges")
-    tables = collect_tables(spark, base, model.attributes, model.multi)
+    dict_counts = _write_counted(
+        model.dictionaries.select("attribute", F.col("value_id").alias("id"), "value", "embedding").repartition("attribute"),
+        f"{base}/dictionaries",
+        model.attributes,
+    )
+    bridge_counts = _write_counted(
+        model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")),
+        f"{base}/bridges",
+        model.multi,
+    )
+    tables = [
+        PublishedTable(name, kind, (f"{base}/{name}",), counts[name]["rows"])
+        for name, kind in (("rawdata", "raw"), ("product_data", "product"), ("sizes", "sizes"))
+    ]
+    tables += [PublishedTable(a, "dictionary", (f"{base}/dictionaries/attribute={a}",), dict_counts[a]) for a in model.attributes]
+    tables += [
+        PublishedTable(bridge_table_name(a), "bridge", (f"{base}/bridges/attribute={a}",), bridge_counts[a]) for a in model.multi
+    ]
     audit = audit_tables(spark, tables, model.single)
     bad = [r for r in audit.collect() if r["violations"] > 0 and r["rule"] in FATAL_RULES]
     if bad:
         raise LoadError(f"integrity checks failed: {[(r['table_name'], r['rule'], r['violations']) for r in bad]}")
     publish(spark, warehouse, run_id, tables)
+    for df in (model.products, model.dictionaries):
+        if df.is_cached:
+            df.unpersist()
     return tables
 
 
+def _write_counted(df: DataFrame, path: str, partitions: list[str] | None = None) -> dict:
+    """Write ``df`` as parquet (partitioned by ``attribute`` when ``partitions`` is given) and
+    return row counts observed during the write itself, so nothing is read back to count."""
+    obs = Observation()
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if partitions is not None:
+        metrics += [F.count_if(F.col("attribute") == F.lit(a)).alias(a) for a in partitions]
+    writer = df.observe(obs, *metrics).write.mode("errorifexists")
+    if partitions is not None:
+        writer = writer.partitionBy("attribute")
+    writer.parquet(path)
+    return obs.get
+
+
 FATAL_RULES = ("repeated_id", "repeated_value", "dangling_reference")
 
 
