@@ -25,19 +25,23 @@ MIN_VARCHAR = 10
 SPARK_TYPES = {"BIGINT": "bigint", "DECIMAL(10,2)": "decimal(10,2)", "BOOLEAN": "boolean"}
 
 
-def _profile_exprs(c: str) -> list:
-    col = F.col(c)
-    return [
-        F.count_if(col.isNull()).alias(f"{c}__nulls"),
-        F.coalesce(F.bool_and(col.rlike(INTEGER_PATTERN)), F.lit(True)).alias(f"{c}__int"),
-        F.coalesce(F.bool_and(col.rlike(DECIMAL_PATTERN)), F.lit(True)).alias(f"{c}__dec"),
-        F.coalesce(F.bool_and(col.isin(*BOOLEAN_TEXTS)), F.lit(True)).alias(f"{c}__bool"),
-        F.max(F.length(col)).alias(f"{c}__len"),
-    ]
+def _evidence(cells):
+    """Aggregates over the (column_name, v) cells of one column."""
+    v = F.col("v")
+    # One regular expression per cell: an integer is a decimal number without point or exponent.
+    is_dec = v.rlike(DECIMAL_PATTERN)
+    is_int = is_dec & ~(v.contains(".") | v.contains("e") | v.contains("E"))
+    return cells.groupBy("column_name").agg(
+        F.count_if(v.isNull()).alias("nulls"),
+        F.coalesce(F.bool_and(is_int), F.lit(True)).alias("is_int"),
+        F.coalesce(F.bool_and(is_dec), F.lit(True)).alias("is_dec"),
+        F.coalesce(F.bool_and(v.isin(*BOOLEAN_TEXTS)), F.lit(True)).alias("is_bool"),
+        F.max(F.length(v)).alias("len"),
+    )
 
 
-def _sql_type(c: str):
-    nulls, is_int, is_dec, is_bool, length = (F.col(f"{c}__{s}") for s in ("nulls", "int", "dec", "bool", "len"))
+def _sql_type():
+    nulls, is_int, is_dec, is_bool, length = (F.col(c) for c in ("nulls", "is_int", "is_dec", "is_bool", "len"))
     text = F.when(length > TEXT_LIMIT, F.lit("TEXT")).otherwise(
         F.concat(F.lit("VARCHAR("), F.greatest(F.coalesce(length, F.lit(0)), F.lit(MIN_VARCHAR)).cast("string"), F.lit(")"))
     )
@@ -51,25 +55,25 @@ def _sql_type(c: str):
 
 
 def schema_profile(df: DataFrame, columns: Sequence[str] | None = None, overrides: dict | None = None) -> DataFrame:
-    """One row per text column: ``column_name, sql_type, max_length, null_count``."""
+    """One row per text column: ``column_name, sql_type, max_length, null_count``.
+
+    Cells are stacked into (column_name, v) and aggregated per column, so the aggregate stays
+    small and compiled however many columns the table has; each task sends one partial row per
+    column to the shuffle.
+    """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     overrides = overrides or {}
-    evidence = df.agg(*[e for c in columns for e in _profile_exprs(c)])
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.lit(overrides[c]) if c in overrides else _sql_type(c)).alias("sql_type"),
-                    F.col(f"{c}__len").cast("int").alias("max_length"),
-                    F.col(f"{c}__nulls").cast("bigint").alias("null_count"),
-                )
-                for c in columns
-            ]
-        )
+    cells = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])).alias("_c")
+    ).select("_c.column_name", "_c.v")
+    ev = _evidence(cells)
+    typ = _sql_type()
+    for c, t in overrides.items():
+        typ = F.when(F.col("column_name") == c, F.lit(t)).otherwise(typ)
+    return ev.select(
+        "column_name", typ.alias("sql_type"), F.col("len").cast("int").alias("max_length"), F.col("nulls").cast("bigint").alias("null_count")
     )
-    return evidence.select(rows.alias("_r")).select("_r.*")
 
 
 def profile_types(profile: DataFrame) -> dict[str, str]:

@@ -10,9 +10,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    A small input (one file with one row group) would otherwise run every step before the
+    first shuffle in a single task. Large inputs already have many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def catalogue_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed export lines, one row per data line of a delivered file."""
-    return read_table(spark, folder, "catalogue_rows")
+    return spread(read_table(spark, folder, "catalogue_rows"))
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +34,7 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw CSV files not yet parsed, one row per file with its whole text."""
-    return read_table(spark, folder, "feed_files")
+    return spread(read_table(spark, folder, "feed_files"))
 
 
 def attribute_dictionary(spark: SparkSession, folder: str) -> DataFrame:
