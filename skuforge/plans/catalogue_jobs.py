@@ -20,6 +20,16 @@ from skuforge.operators.consolidate import (
 )
 from skuforge.plans.sql_parts import CATALOGUE_TEXT, NULLED_CATALOGUE_SQL, sql_normalize, sql_strip
 from skuforge.sources.tables import catalogue_rows
+from skuforge.operators.cleaning import clean_cells_long, normalize_delimiters
+from skuforge.operators.dictionary import distinct_first_seen, first_n_per_attribute, size_domain
+from skuforge.operators.ids import with_source_ids
+from skuforge.operators.tokens import (
+    dictionary_tokens,
+    keep_dictionary_tokens,
+    size_tokens,
+    split_tokens,
+)
+from skuforge.plans.sql_parts import CATALOGUE_WITH_IDS_SQL
 
 
 def nulled_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,16 +92,6 @@ FROM lj
 # Cleaning, ids and tokens
 # ---------------------------------------------------------------------------------------------
 
-from skuforge.operators.cleaning import clean_cells_long, normalize_delimiters  # noqa: E402
-from skuforge.operators.dictionary import distinct_first_seen, first_n_per_attribute, size_domain  # noqa: E402
-from skuforge.operators.ids import with_source_ids  # noqa: E402
-from skuforge.operators.tokens import (  # noqa: E402
-    dictionary_tokens,
-    keep_dictionary_tokens,
-    size_tokens,
-    split_tokens,
-)
-from skuforge.plans.sql_parts import CATALOGUE_WITH_IDS_SQL  # noqa: E402
 
 SOURCE_ORDER = list(DEFAULT_CONFIG.order_columns)
 
@@ -120,7 +120,7 @@ def head_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
 
 
 def head_rows_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
-    """The first ``n`` catalogue rows in source order (21 by default, the debug cap)."""
+    """The first ``n`` catalogue rows in source order (21 by default)."""
     return head_rows(nulled_catalogue(spark, folder), n, SOURCE_ORDER)
 
 

@@ -41,6 +41,16 @@ from skuforge.session import scratch_folder
 from skuforge.sources.tables import attribute_dictionary, catalogue_rows, size_values
 
 CFG = DEFAULT_CONFIG
+from skuforge.config import KEY
+from skuforge.functions.text import WS_CLASS_RE2
+from skuforge.plans.catalogue_jobs import FIRST_SEEN_SQL, PRODUCTS_SQL
+from skuforge.plans.sql_parts import sql_strip
+from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency
+from skuforge.plans import incremental as INC
+from skuforge.plans.catalog import normalize_catalog
+from skuforge.plans.publication import new_run_id, run_folder
+from skuforge.sources.tables import deliveries
+from skuforge.sources.jdbc import TableSpec, deliver
 
 
 def _products(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,13 +224,9 @@ def schema_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the linking jobs
+# The same results in DuckDB SQL, for the linking jobs
 # ---------------------------------------------------------------------------------------------
 
-from skuforge.config import KEY  # noqa: E402
-from skuforge.functions.text import WS_CLASS_RE2  # noqa: E402
-from skuforge.plans.catalogue_jobs import FIRST_SEEN_SQL, PRODUCTS_SQL  # noqa: E402
-from skuforge.plans.sql_parts import sql_strip  # noqa: E402
 
 _WS = f"[{WS_CLASS_RE2}]"
 
@@ -288,7 +294,6 @@ LATE_VALUES_SQL = _LINK_CTES + "SELECT attribute, value, value_id FROM late"
 # Reading a published load
 # ---------------------------------------------------------------------------------------------
 
-from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency  # noqa: E402
 
 
 def _published_model(spark: SparkSession, folder: str):
@@ -327,10 +332,6 @@ def denormalized_products_job(spark: SparkSession, folder: str) -> DataFrame:
 # Loads onto an existing publication
 # ---------------------------------------------------------------------------------------------
 
-from skuforge.plans import incremental as INC  # noqa: E402
-from skuforge.plans.catalog import normalize_catalog  # noqa: E402
-from skuforge.plans.publication import new_run_id, run_folder  # noqa: E402
-from skuforge.sources.tables import deliveries  # noqa: E402
 
 
 def median_arrival(spark: SparkSession, folder: str):
@@ -415,7 +416,6 @@ def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
 # Delivery to a relational database
 # ---------------------------------------------------------------------------------------------
 
-from skuforge.sources.jdbc import TableSpec, deliver  # noqa: E402
 
 
 def _declared(

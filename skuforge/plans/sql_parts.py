@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries that tests run in DuckDB over the same tables.
+"""Shared SQL fragments for the DuckDB statements that tests compare the jobs with.
 
 They state, in plain SQL, what the Spark jobs compute on small data: null tokens, stripping,
 delimiter rewriting and source-order row ids.

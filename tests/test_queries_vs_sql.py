@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same small tables."""
+"""Each job against SQL stating the same result, run by DuckDB over the same small tables."""
 
 import pytest
 from helpers import assert_same
