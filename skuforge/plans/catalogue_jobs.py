@@ -96,9 +96,16 @@ FROM lj
 SOURCE_ORDER = list(DEFAULT_CONFIG.order_columns)
 
 
-def catalogue_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The nulled catalogue with ``id`` numbering rows 1..n in source order."""
-    return with_source_ids(nulled_catalogue(spark, folder), SOURCE_ORDER)
+def catalogue_with_ids(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The nulled catalogue with ``id`` numbering rows 1..n in source order.
+
+    With ``columns``, only those (and the order columns) are carried, so numbering shuffles
+    and checkpoints narrow rows.
+    """
+    rows = nulled_catalogue(spark, folder)
+    if columns is not None:
+        rows = rows.select(*SOURCE_ORDER, *[c for c in columns if c not in SOURCE_ORDER])
+    return with_source_ids(rows, SOURCE_ORDER)
 
 
 def null_markers_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +115,7 @@ def null_markers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row ids 1..n in source order, the same under any partitioning."""
-    return catalogue_with_ids(spark, folder).select("id", "delivery_id", "line_no")
+    return catalogue_with_ids(spark, folder, []).select("id", "delivery_id", "line_no")
 
 
 def head_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
@@ -126,7 +133,7 @@ def head_rows_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
 
 def text_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (row, attribute) with a non-null cell, stripped of surrounding white space."""
-    return clean_cells_long(catalogue_with_ids(spark, folder), list(ATTRIBUTES))
+    return clean_cells_long(catalogue_with_ids(spark, folder, list(ATTRIBUTES)), list(ATTRIBUTES))
 
 
 def normalize_delimiters_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,42 +144,42 @@ def normalize_delimiters_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_explode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of the semicolon-packed attributes: one row per stripped piece."""
-    rows = catalogue_with_ids(spark, folder)
     semi = [a for a in DEFAULT_CONFIG.semicolon_attributes]
+    rows = catalogue_with_ids(spark, folder, semi)
     return split_tokens(rows.select("id", *semi), DEFAULT_CONFIG)
 
 
 def split_explode_nested_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of the comma attributes, split on semicolons and commas."""
-    rows = catalogue_with_ids(spark, folder)
+    rows = catalogue_with_ids(spark, folder, list(DEFAULT_CONFIG.comma_attributes))
     return split_tokens(rows.select("id", *DEFAULT_CONFIG.comma_attributes), DEFAULT_CONFIG)
 
 
 def token_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """All attribute tokens except empty ones and the exact text ``nan``."""
-    return dictionary_tokens(catalogue_with_ids(spark, folder))
+    return dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES)))
 
 
 def distinct_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values per attribute, ranked by first appearance, with their occurrences."""
-    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder)))
+    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES))))
     return firsts.select("attribute", "value", "first_seen_rank", "occurrences")
 
 
 def head_per_attribute_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
     """The first ``n`` dictionary values of each attribute."""
-    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder)))
+    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES))))
     return first_n_per_attribute(firsts, n)
 
 
 def union_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """The nine size columns stacked into one column of tokens, duplicates kept."""
-    return size_tokens(catalogue_with_ids(spark, folder))
+    return size_tokens(catalogue_with_ids(spark, folder, list(SIZE_COLUMNS)))
 
 
 def size_domain_job(spark: SparkSession, folder: str) -> DataFrame:
     """One shared size dictionary, ids by first occurrence column after column."""
-    return size_domain(size_tokens(catalogue_with_ids(spark, folder)))
+    return size_domain(size_tokens(catalogue_with_ids(spark, folder, list(SIZE_COLUMNS))))
 
 
 def select_by_name_job(spark: SparkSession, folder: str) -> DataFrame:

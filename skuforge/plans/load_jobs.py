@@ -70,7 +70,7 @@ def link_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, folder: str, with_vectors: bool) -> DataFrame:
-    seeded = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder), CFG)).select(
+    seeded = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES)), CFG)).select(
         "attribute", F.col("first_seen_rank").alias("value_id"), "value"
     )
     if not with_vectors:
@@ -125,13 +125,13 @@ def typed_cast_job(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier dictionaries after adding the values the current rows bring."""
     existing = attribute_dictionary(spark, folder).select("attribute", "value_id", "value", "embedding")
-    requested = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder), CFG))
+    requested = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES)), CFG))
     return upsert_dictionary(existing, requested.select("attribute", "value", "first_seen_rank"))
 
 
 def size_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier size dictionary after adding the sizes the current rows bring."""
-    requested = size_domain(size_tokens(catalogue_with_ids(spark, folder), CFG))
+    requested = size_domain(size_tokens(catalogue_with_ids(spark, folder, list(CFG.size_columns)), CFG))
     return upsert_sizes(size_values(spark, folder), requested)
 
 

@@ -35,6 +35,8 @@ SIZE_SCHEMA = "size_id bigint, value string"
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str | None) -> DataFrame | None:
     """Rows of the state table ``folder`` written by batches before ``batch_id``; with no
     earlier batch, an empty frame of ``schema`` (or None without a schema)."""
+    if batch_id <= 0:
+        return spark.createDataFrame([], schema) if schema else None
     try:
         df = spark.read.parquet(folder).where(F.col("batch") < batch_id).drop("batch")
     except Exception as exc:

@@ -21,6 +21,8 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, out: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of all written batches (with their ``batch`` number), optionally only earlier ones."""
+    if before is not None and before <= 0:
+        return spark.createDataFrame([], f"{schema}, batch long")
     try:
         df = spark.read.schema(f"{schema}, batch long").parquet(out)
     except Exception as exc:
