@@ -85,12 +85,20 @@ class CatalogueModel:
 
 
 def fk_columns(
-    products: DataFrame, dictionary: DataFrame, single: list[str], cfg: CatalogueConfig, id_col: str
+    products: DataFrame,
+    dictionary: DataFrame,
+    single: list[str],
+    cfg: CatalogueConfig,
+    id_col: str,
+    links_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Products with one ``<attribute>_id`` column per single-valued attribute, set by stored key."""
+    """Products with one ``<attribute>_id`` column per single-valued attribute, set by stored key.
+
+    Links come from ``links_from`` (default: the same products)."""
     if not single:
         return products
-    chosen = fk_values(link_rows(products, single, cfg, id_col)).join(
+    source = products if links_from is None else links_from
+    chosen = fk_values(link_rows(source, single, cfg, id_col)).join(
         dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
     )
     wide = chosen.groupBy("key").pivot("attribute", single).agg(F.first("value_id"))
@@ -112,22 +120,21 @@ def build_model(
     cat = catalogue if nulled else apply_null_markers(catalogue, cfg.null_tokens)
     order = list(cfg.order_columns)
     with_ids = with_source_ids(cat, order)
-    if cfg.limit is not None:
-        with_ids = with_ids.where(F.col("id") <= cfg.limit)
 
     texts = text_columns(cat)
     raw_types = {**profile_types(schema_profile(cat, texts)), **cfg.type_overrides}
-    raw = typed_cast(with_ids, raw_types)
+    # With a row cap, only the first rows, products and dictionary seeds are loaded; types,
+    # sizes and linking still see every row, as a capped trial run of a full load would.
+    raw = typed_cast(with_ids if cfg.limit is None else with_ids.where(F.col("id") <= cfg.limit), raw_types)
 
     products = build_products(cat, cfg)
-    if cfg.limit is not None:
-        products = products.where(F.col("product_order") <= cfg.limit)
     attributes = [a for a in cfg.attributes if a in products.columns]
     single, multi = split_cardinality(detect_cardinality(products, attributes))
 
-    seeded = distinct_first_seen(dictionary_tokens(with_ids, cfg)).select(
-        "attribute", F.col("first_seen_rank").alias("value_id"), "value"
-    )
+    seeded = distinct_first_seen(dictionary_tokens(with_ids, cfg))
+    if cfg.limit is not None:
+        seeded = seeded.where(F.col("first_seen_rank") <= cfg.limit)
+    seeded = seeded.select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     seeded = embed_values(seeded, known_vectors, encoder_dir, cfg.embedding_dim)
     late = late_values(seeded, link_requests(products, single, multi, cfg))
     dictionaries = seeded.select("attribute", "value_id", "value", "embedding").unionByName(
@@ -136,7 +143,8 @@ def build_model(
 
     # Reused by the profile, the write and the audit: keep them instead of recomputing.
     dictionaries = dictionaries.persist()
-    linked = fk_columns(products, dictionaries, single, cfg, "product_order")
+    loaded = products if cfg.limit is None else products.where(F.col("product_order") <= cfg.limit)
+    linked = fk_columns(loaded, dictionaries, single, cfg, "product_order", links_from=products)
     product_rows = linked.withColumnRenamed("product_order", "id").persist()
     ptexts = [c for c in text_columns(product_rows)]
     product_types = {**profile_types(schema_profile(product_rows, ptexts))}
@@ -145,7 +153,7 @@ def build_model(
             product_types[c] = "VARCHAR(10)"
     product_data = typed_cast(product_rows, product_types)
 
-    bridges = bridge_links(products, dictionaries, multi, cfg) if multi else None
+    bridges = bridge_links(products, dictionaries, multi, cfg, targets=loaded) if multi else None
     if bridges is None:
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
     sizes = size_domain(size_tokens(with_ids, cfg))
