@@ -230,3 +230,37 @@ def key_count_quantiles(rows: DataFrame, key: str, probabilities: Sequence[float
             F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.concat("q", F.array("mx")).alias("v"))
         ).alias("_z")
     ).select(F.col("_z.p").alias("p"), F.col("_z.v").cast("bigint").alias("rows_at_p"))
+
+
+def vector_coverage(dictionary: DataFrame, dim: int) -> DataFrame:
+    """Per attribute of a dictionary: values, values with a vector of ``dim`` components,
+    without a vector, and with a vector of another length."""
+    e = F.col("embedding")
+    return dictionary.groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("values"),
+        F.count_if(e.isNotNull() & (F.size(e) == dim)).alias("with_vector"),
+        F.count_if(e.isNull()).alias("without_vector"),
+        F.count_if(e.isNotNull() & (F.size(e) != dim)).alias("wrong_length"),
+    )
+
+
+# How a size token is written, tested in this order: a whole number, a number with a decimal
+# part, a waist/leg pair, a letter size, a letter followed by a number, anything else.
+SIZE_KINDS = (
+    ("number", r"^[0-9]+$"),
+    ("decimal", r"^[0-9]+[.,][0-9]+$"),
+    ("waist_leg", r"^[0-9]+/[0-9]+$"),
+    ("letter", r"^(?i)([0-9]?X{0,3}[SML]|XXS|XXL|XXXL)$"),
+    ("prefixed_number", r"^[A-Za-z]+[0-9]+[A-Za-z]?$"),
+)
+
+
+def size_token_kinds(size_tokens: DataFrame) -> DataFrame:
+    """Per size column and way of writing: tokens and distinct tokens."""
+    t = F.col("token")
+    kind = F.lit("other")
+    for name, pattern in reversed(SIZE_KINDS):
+        kind = F.when(t.rlike(pattern), F.lit(name)).otherwise(kind)
+    return size_tokens.select("column_name", kind.alias("kind"), "token").groupBy("column_name", "kind").agg(
+        F.count(F.lit(1)).alias("tokens"), F.count_distinct("token").alias("distinct_tokens")
+    )

@@ -156,3 +156,21 @@ SELECT supplier_code, month, count(DISTINCT delivery_id) AS deliveries,
   (SELECT count(*) FROM r JOIN d d2 USING (delivery_id) WHERE d2.supplier_code = d.supplier_code AND d2.month = d.month AND bad IS NOT NULL) AS bad_key_lines
 FROM d GROUP BY supplier_code, month
 """
+
+
+def vector_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attribute of the earlier dictionaries, how many values have a usable vector: what
+    a backfill must encode before similarity search covers every value."""
+    from skuforge.config import EMBEDDING_DIM
+
+    return R.vector_coverage(attribute_dictionary(spark, folder), EMBEDDING_DIM)
+
+
+def size_token_kinds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per size column, how its tokens are written (numbers, decimals, waist/leg pairs, letter
+    sizes, prefixed numbers, other), to plan size normalisation."""
+    from skuforge.config import SIZE_COLUMNS
+    from skuforge.operators.tokens import size_tokens
+
+    rows = nulled_catalogue(spark, folder).withColumn("_line", F.struct("delivery_id", "line_no"))
+    return R.size_token_kinds(size_tokens(rows.select("_line", *SIZE_COLUMNS), CFG, id_col="_line"))
