@@ -66,6 +66,51 @@ def ordered_ids(
     return joined.select(new_id.cast("bigint").alias(id_col), *[F.col(c) for c in df.columns])
 
 
-def with_source_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id") -> DataFrame:
-    """Number source rows 1..n in source order (the surrogate row id of every load)."""
-    return ordered_ids(df, order_by, id_col=id_col)
+def weighted_starts(
+    df: DataFrame, order_by: Sequence[str], weight: str, start_col: str = "start", num_partitions: int | None = None
+) -> DataFrame:
+    """For rows with distinct ``order_by`` values and a ``weight``, the 1-based position where
+    each row's run of ``weight`` consecutive ids begins: one plus the weights of all earlier rows.
+
+    Same scheme as ``ordered_ids``: range partitions fixed by a checkpoint, running sums inside
+    each partition, offsets from a table of one row per partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
+    keys = list(order_by)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .withColumn("_ids_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_ids_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_ids_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    totals = ranged.groupBy("_ids_part").agg(F.sum(weight).alias("_ids_n"))
+    before = Window.orderBy("_ids_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small enough to broadcast by construction.
+    offsets = totals.select(
+        F.col("_ids_part").alias("_s_part"), F.coalesce(F.sum("_ids_n").over(before), F.lit(0)).alias("_ids_offset")
+    )
+    j = local.join(F.broadcast(offsets), F.col("_ids_part") == F.col("_s_part"))
+    start = (F.lit(1) + F.col("_ids_offset") + F.col("_ids_before")).cast("bigint")
+    return j.select(*[F.col(c) for c in df.columns], start.alias(start_col))
+
+
+def with_source_ids(
+    df: DataFrame, order_by: Sequence[str], id_col: str = "id", start: int = 1
+) -> DataFrame:
+    """Number source rows ``start``.. in source order (the surrogate row id of every load).
+
+    The order columns hold no nulls, and rows that share them are identical copies. Only the narrow table of
+    distinct order values with their copy counts is range partitioned and checkpointed; the
+    ids are then joined back to the full rows on the order columns, and copies take
+    consecutive ids. The wide rows are shuffled once, by the order columns, and never written
+    to a checkpoint.
+    """
+    keys = list(order_by)
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ids_copies"))
+    starts = weighted_starts(copies, keys, "_ids_copies", "_ids_start").drop("_ids_copies")
+    joined = df.join(starts, keys)
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    new_id = (F.col("_ids_start") + copy_no - 1 + F.lit(start - 1)).cast("bigint")
+    return joined.select(new_id.alias(id_col), *[F.col(c) for c in df.columns])

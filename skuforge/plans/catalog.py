@@ -82,6 +82,8 @@ class CatalogueModel:
     attributes: list[str]
     raw_types: dict[str, str] = field(default_factory=dict)
     product_types: dict[str, str] = field(default_factory=dict)
+    # Intermediate results kept for the writes; released once the load is published.
+    cached: list[DataFrame] = field(default_factory=list)
 
 
 def fk_columns(
@@ -119,7 +121,8 @@ def build_model(
     validate_columns(catalogue, cfg)
     cat = catalogue if nulled else apply_null_markers(catalogue, cfg.null_tokens)
     order = list(cfg.order_columns)
-    with_ids = with_source_ids(cat, order)
+    # Shared by the raw table, the dictionary tokens and the size tokens: computed once.
+    with_ids = with_source_ids(cat, order).persist()
 
     texts = text_columns(cat)
     raw_types = {**profile_types(schema_profile(cat, texts)), **cfg.type_overrides}
@@ -158,6 +161,7 @@ def build_model(
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
     sizes = size_domain(size_tokens(with_ids, cfg))
     return CatalogueModel(
+        cached=[with_ids, dictionaries, product_rows],
         raw=raw,
         products=product_data,
         sizes=sizes,
@@ -215,9 +219,8 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
     if bad:
         raise LoadError(f"integrity checks failed: {[(r['table_name'], r['rule'], r['violations']) for r in bad]}")
     publish(spark, warehouse, run_id, tables)
-    for df in (model.products, model.dictionaries):
-        if df.is_cached:
-            df.unpersist()
+    for df in model.cached:
+        df.unpersist()
     return tables
 
 

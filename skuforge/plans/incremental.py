@@ -17,7 +17,7 @@ from skuforge.operators.cleaning import apply_null_markers, text_columns
 from skuforge.operators.consolidate import build_products, first_rows_with_sizes
 from skuforge.operators.dictionary import append_new_values, distinct_first_seen, size_domain
 from skuforge.operators.embed import embed_values
-from skuforge.operators.ids import ordered_ids
+from skuforge.operators.ids import ordered_ids, with_source_ids
 from skuforge.operators.link import (
     bridge_links,
     detect_cardinality,
@@ -116,7 +116,7 @@ def incremental_load(
 
     cat = apply_null_markers(new_rows, cfg.null_tokens)
     raw_base = _max(raw_old, "id")
-    with_ids = ordered_ids(cat, order, start=raw_base + 1)
+    with_ids = with_source_ids(cat, order, start=raw_base + 1)
     raw_old, raw_new, raw_rewritten = _align(raw_old, with_ids)
 
     prod_base = _max(products_old, "id")

@@ -21,7 +21,7 @@ from skuforge.functions.text import strip_ws
 from skuforge.operators.cleaning import apply_null_markers, normalize_delimiters, text_columns
 from skuforge.operators.dictionary import append_new_values, distinct_first_seen, size_domain
 from skuforge.operators.embed import embed_values
-from skuforge.operators.ids import ordered_ids
+from skuforge.operators.ids import ordered_ids, with_source_ids
 from skuforge.operators.link import bridge_links, detect_cardinality, late_values, link_requests, split_cardinality
 from skuforge.operators.profile import profile_types, schema_profile, typed_cast
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
@@ -70,7 +70,7 @@ def stream_catalogue_load(
         cat = apply_null_markers(df, cfg.null_tokens)
         # Raw rows: ids continue after the rows of earlier batches.
         raw_prev = _earlier(spark, f"{state}/raw", batch_id, None)
-        with_ids = ordered_ids(cat, order, start=(raw_prev.count() if raw_prev is not None else 0) + 1)
+        with_ids = with_source_ids(cat, order, start=(raw_prev.count() if raw_prev is not None else 0) + 1)
         with_ids.write.mode("overwrite").parquet(batch_path(f"{state}/raw", batch_id))
 
         # First rows of keys first seen in this batch, numbered after the earlier products.
