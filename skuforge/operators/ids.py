@@ -96,21 +96,39 @@ def weighted_starts(
     return j.select(*[F.col(c) for c in df.columns], start.alias(start_col))
 
 
+# Copies of one source line are re-created in chunks of this many rows; chunks of a large group
+# are spread over tasks.
+COPY_CHUNK = 100_000
+
+
 def with_source_ids(
     df: DataFrame, order_by: Sequence[str], id_col: str = "id", start: int = 1
 ) -> DataFrame:
     """Number source rows ``start``.. in source order (the surrogate row id of every load).
 
-    The order columns hold no nulls, and rows that share them are identical copies. Only the narrow table of
-    distinct order values with their copy counts is range partitioned and checkpointed; the
-    ids are then joined back to the full rows on the order columns, and copies take
-    consecutive ids. The wide rows are shuffled once, by the order columns, and never written
-    to a checkpoint.
+    The order columns hold no nulls, and rows that share them are identical copies (a delivery
+    loaded twice). Copies are first collapsed by a partially aggregated ``groupBy``, so even a
+    line repeated in a third of all rows costs one row per task before the shuffle. The distinct
+    lines are numbered through a narrow, checkpointed table of (order, copies); the copies are
+    then re-created with consecutive ids, in chunks that are spread over tasks when a line has
+    many copies.
     """
     keys = list(order_by)
-    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ids_copies"))
-    starts = weighted_starts(copies, keys, "_ids_copies", "_ids_start").drop("_ids_copies")
-    joined = df.join(starts, keys)
-    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    new_id = (F.col("_ids_start") + copy_no - 1 + F.lit(start - 1)).cast("bigint")
-    return joined.select(new_id.alias(id_col), *[F.col(c) for c in df.columns])
+    rest = [c for c in df.columns if c not in keys]
+    # Copies are identical, so any value of each column belongs to the same row.
+    lines = df.groupBy(*keys).agg(
+        *[F.any_value(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_ids_copies")
+    )
+    starts = weighted_starts(lines.select(*keys, "_ids_copies"), keys, "_ids_copies", "_ids_start")
+    numbered = lines.join(starts.drop("_ids_copies"), keys)
+    chunks = F.sequence(F.lit(0), ((F.col("_ids_copies") - 1) / F.lit(COPY_CHUNK)).cast("bigint"))
+    parts = numbered.select("*", F.explode(chunks).alias("_ids_chunk"))
+    # The largest copy group, read from the checkpointed narrow table (one scalar).
+    most = starts.agg(F.max("_ids_copies")).collect()[0][0] or 0
+    if most > COPY_CHUNK:
+        parts = parts.repartition(*keys, "_ids_chunk")
+    first = F.col("_ids_chunk") * COPY_CHUNK
+    last = F.least(first + COPY_CHUNK, F.col("_ids_copies")) - 1
+    rows = parts.select("*", F.explode(F.sequence(first, last)).alias("_ids_k"))
+    new_id = (F.col("_ids_start") + F.col("_ids_k") + F.lit(start - 1)).cast("bigint")
+    return rows.select(new_id.alias(id_col), *[F.col(c) for c in df.columns])

@@ -50,3 +50,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
     plan = _plan(R.late_line_report_job(spark, small_dir))
     assert "ReadSchema: struct<delivery_id:bigint,exported_at:timestamp>" in plan
+
+
+def test_source_ids_split_a_hot_copy_group(spark, monkeypatch):
+    import skuforge.operators.ids as ids
+
+    monkeypatch.setattr(ids, "COPY_CHUNK", 1000)
+    # Made-up lines: one line repeated 5,000 times among 3,000 other lines.
+    rows = [(1, 1, "hot")] * 5000 + [(2 + i // 10, i % 10, f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "d bigint, l int, v string").repartition(6)
+    out = ids.with_source_ids(df, ["d", "l"])
+    assert sorted(r["id"] for r in out.collect()) == list(range(1, 8001))
+    assert tuple(out.where("d = 1").agg(F.min("id"), F.max("id")).collect()[0]) == (1, 5000)
+    assert out.where("d = 2 and l = 0").collect()[0]["id"] == 5001
