@@ -36,8 +36,8 @@ def _with_blocks(nodes: DataFrame, group_cols: Sequence[str], block_size: int) -
     groups = list(group_cols)
     sizes = nodes.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(*groups, F.greatest(F.ceil(F.col("_n") / block_size), F.lit(1)).cast("int").alias("_nb"))
-    # One row per group: the groups of dictionary values are few.
-    j = nodes.join(F.broadcast(sizes), groups)
+    # One row per group; Spark broadcasts it when its measured size allows.
+    j = nodes.join(sizes, groups)
     return j.withColumn("_blk", F.pmod(F.xxhash64("value_id"), F.col("_nb")).cast("int"))
 
 

@@ -61,10 +61,10 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     df = df.toDF(*[safe_name(h) for h in header])
     with_pos = df.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    # One row per file: small by construction, so the numbering is a broadcast lookup.
+    # One row per file; Spark broadcasts it when its measured size allows.
     files = with_pos.groupBy("_file").agg(F.min("_pos").alias("_first"))
     files = files.select("_file", "_first", F.dense_rank().over(Window.orderBy("_file")).alias("_fno"))
-    j = with_pos.join(F.broadcast(files), "_file")
+    j = with_pos.join(files, "_file")
     return j.select(
         F.col("_fno").cast("bigint").alias("delivery_id"),
         (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
