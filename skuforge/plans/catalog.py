@@ -121,8 +121,9 @@ def build_model(
     validate_columns(catalogue, cfg)
     cat = catalogue if nulled else apply_null_markers(catalogue, cfg.null_tokens)
     order = list(cfg.order_columns)
-    # Shared by the raw table, the dictionary tokens and the size tokens: computed once.
-    with_ids = with_source_ids(cat, order).persist()
+    with_ids = with_source_ids(cat, order)
+    # First appearances only need the source line, not a dense row id.
+    lines = cat.withColumn("_line", F.struct(*order))
 
     texts = text_columns(cat)
     raw_types = {**profile_types(schema_profile(cat, texts)), **cfg.type_overrides}
@@ -134,7 +135,7 @@ def build_model(
     attributes = [a for a in cfg.attributes if a in products.columns]
     single, multi = split_cardinality(detect_cardinality(products, attributes))
 
-    seeded = distinct_first_seen(dictionary_tokens(with_ids, cfg))
+    seeded = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line")
     if cfg.limit is not None:
         seeded = seeded.where(F.col("first_seen_rank") <= cfg.limit)
     seeded = seeded.select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
@@ -159,9 +160,9 @@ def build_model(
     bridges = bridge_links(products, dictionaries, multi, cfg, targets=loaded) if multi else None
     if bridges is None:
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
-    sizes = size_domain(size_tokens(with_ids, cfg))
+    sizes = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line")
     return CatalogueModel(
-        cached=[with_ids, dictionaries, product_rows],
+        cached=[dictionaries, product_rows],
         raw=raw,
         products=product_data,
         sizes=sizes,

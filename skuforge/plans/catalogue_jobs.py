@@ -108,6 +108,13 @@ def catalogue_with_ids(spark: SparkSession, folder: str, columns: list[str] | No
     return with_source_ids(rows, SOURCE_ORDER)
 
 
+def catalogue_lines(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The nulled catalogue's ``columns`` with ``_line``, the (delivery_id, line_no) source
+    position: enough to order first appearances without numbering every row."""
+    rows = nulled_catalogue(spark, folder)
+    return rows.select(F.struct(*SOURCE_ORDER).alias("_line"), *columns)
+
+
 def null_markers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogue row with missing-value tokens turned into nulls."""
     return nulled_catalogue(spark, folder)
@@ -162,13 +169,15 @@ def token_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values per attribute, ranked by first appearance, with their occurrences."""
-    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES))))
+    lines = catalogue_lines(spark, folder, list(ATTRIBUTES))
+    firsts = distinct_first_seen(dictionary_tokens(lines, id_col="_line"), id_col="_line")
     return firsts.select("attribute", "value", "first_seen_rank", "occurrences")
 
 
 def head_per_attribute_job(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
     """The first ``n`` dictionary values of each attribute."""
-    firsts = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES))))
+    lines = catalogue_lines(spark, folder, list(ATTRIBUTES))
+    firsts = distinct_first_seen(dictionary_tokens(lines, id_col="_line"), id_col="_line")
     return first_n_per_attribute(firsts, n)
 
 
@@ -179,7 +188,8 @@ def union_columns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def size_domain_job(spark: SparkSession, folder: str) -> DataFrame:
     """One shared size dictionary, ids by first occurrence column after column."""
-    return size_domain(size_tokens(catalogue_with_ids(spark, folder, list(SIZE_COLUMNS))))
+    lines = catalogue_lines(spark, folder, list(SIZE_COLUMNS))
+    return size_domain(size_tokens(lines, id_col="_line"), id_col="_line")
 
 
 def select_by_name_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from skuforge.plans.catalog import (
     row_counts,
     write_model,
 )
-from skuforge.plans.catalogue_jobs import catalogue_with_ids, nulled_catalogue
+from skuforge.plans.catalogue_jobs import catalogue_lines, catalogue_with_ids, nulled_catalogue
 from skuforge.plans.publication import current_manifest
 from skuforge.operators.consolidate import build_products
 from skuforge.session import scratch_folder
@@ -70,7 +70,8 @@ def link_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, folder: str, with_vectors: bool) -> DataFrame:
-    seeded = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES)), CFG)).select(
+    lines = catalogue_lines(spark, folder, list(ATTRIBUTES))
+    seeded = distinct_first_seen(dictionary_tokens(lines, CFG, id_col="_line"), id_col="_line").select(
         "attribute", F.col("first_seen_rank").alias("value_id"), "value"
     )
     if not with_vectors:
@@ -125,13 +126,15 @@ def typed_cast_job(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier dictionaries after adding the values the current rows bring."""
     existing = attribute_dictionary(spark, folder).select("attribute", "value_id", "value", "embedding")
-    requested = distinct_first_seen(dictionary_tokens(catalogue_with_ids(spark, folder, list(ATTRIBUTES)), CFG))
+    lines = catalogue_lines(spark, folder, list(ATTRIBUTES))
+    requested = distinct_first_seen(dictionary_tokens(lines, CFG, id_col="_line"), id_col="_line")
     return upsert_dictionary(existing, requested.select("attribute", "value", "first_seen_rank"))
 
 
 def size_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier size dictionary after adding the sizes the current rows bring."""
-    requested = size_domain(size_tokens(catalogue_with_ids(spark, folder, list(CFG.size_columns)), CFG))
+    lines = catalogue_lines(spark, folder, list(CFG.size_columns))
+    requested = size_domain(size_tokens(lines, CFG, id_col="_line"), id_col="_line")
     return upsert_sizes(size_values(spark, folder), requested)
 
 
