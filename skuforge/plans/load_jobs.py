@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.config import ATTRIBUTES, DEFAULT_CONFIG, EMBEDDING_DIM
+from skuforge.config import ATTRIBUTES, DEFAULT_CONFIG, EMBEDDING_DIM, KEY
+from skuforge.functions.text import WS_CLASS_RE2
 from skuforge.functions.vectors import has_length, round_components
 from skuforge.operators.audit import dictionary_rules
+from skuforge.operators.consolidate import build_products
 from skuforge.operators.dictionary import distinct_first_seen, size_domain, upsert_dictionary, upsert_sizes
 from skuforge.operators.embed import embed_values, encoder_folder, known_vectors
 from skuforge.operators.link import (
@@ -25,32 +27,32 @@ from skuforge.operators.link import (
 )
 from skuforge.operators.profile import profile_types, schema_profile, spark_type, typed_cast
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
+from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency
+from skuforge.plans import incremental as INC
 from skuforge.plans.catalog import (
     bridge_table_name,
     build_model,
     load_report,
+    normalize_catalog,
     published_tables,
     read_table,
     row_counts,
     write_model,
 )
-from skuforge.plans.catalogue_jobs import catalogue_lines, catalogue_with_ids, nulled_catalogue
-from skuforge.plans.publication import current_manifest
-from skuforge.operators.consolidate import build_products
+from skuforge.plans.catalogue_jobs import (
+    FIRST_SEEN_SQL,
+    PRODUCTS_SQL,
+    catalogue_lines,
+    catalogue_with_ids,
+    nulled_catalogue,
+)
+from skuforge.plans.publication import current_manifest, new_run_id, run_folder
+from skuforge.plans.sql_parts import sql_strip
 from skuforge.session import scratch_folder
-from skuforge.sources.tables import attribute_dictionary, catalogue_rows, size_values
+from skuforge.sources.jdbc import TableSpec, deliver
+from skuforge.sources.tables import attribute_dictionary, catalogue_rows, deliveries, size_values
 
 CFG = DEFAULT_CONFIG
-from skuforge.config import KEY
-from skuforge.functions.text import WS_CLASS_RE2
-from skuforge.plans.catalogue_jobs import FIRST_SEEN_SQL, PRODUCTS_SQL
-from skuforge.plans.sql_parts import sql_strip
-from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency
-from skuforge.plans import incremental as INC
-from skuforge.plans.catalog import normalize_catalog
-from skuforge.plans.publication import new_run_id, run_folder
-from skuforge.sources.tables import deliveries
-from skuforge.sources.jdbc import TableSpec, deliver
 
 
 def _products(spark: SparkSession, folder: str) -> DataFrame:
