@@ -197,8 +197,8 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
         "sizes": _write_counted(model.sizes.select(F.col("size_id").alias("id"), "value"), f"{base}/sizes"),
     }
     # Dictionaries and bridges are written in long form once, one folder per attribute.
-    # Range partitioning on (attribute, id) keeps a small dictionary in few files and spreads
-    # one with very many values over several tasks instead of one.
+    # Range partitioning on (attribute, id) keeps a small table in few files and spreads one
+    # with very many rows over several tasks instead of one.
     dict_counts = _write_counted(
         model.dictionaries.select("attribute", F.col("value_id").alias("id"), "value", "embedding").repartitionByRange(
             "attribute", "id"
@@ -207,7 +207,9 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
         model.attributes,
     )
     bridge_counts = _write_counted(
-        model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")),
+        model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")).repartitionByRange(
+            "attribute", "cleaned_id"
+        ),
         f"{base}/bridges",
         model.multi,
     )
