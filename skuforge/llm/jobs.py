@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import language_id, quality_classifier, quality_rules
+from skuforge.llm import language_id, pii, quality_classifier, quality_rules, sentencepiece_codec
 from skuforge.llm.text_stats import BASE_COUNTS, document_stats
 from skuforge.session import checkpoint_root
 from skuforge.sources.tables import read_table
@@ -49,3 +51,36 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def pii_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the personal data in its whole text: counts and places."""
+    found = pii.detect_pii(read_table(spark, folder, "documents").select("doc_id", "text"))
+    certain = F.filter("pii_spans", lambda s: s["kind"].isin(*pii.CERTAIN_KINDS))
+    counts = {
+        f"n_{kind}": F.expr(f"size(filter(pii_spans, s -> s.kind = '{kind}'))").cast("long")
+        for kind in pii.CERTAIN_KINDS
+    }
+    return found.select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(pii.span_digest(certain), 256).alias("base_sha256"),
+        pii.span_digest("pii_spans").alias("spans"),
+    )
+
+
+def vocabulary(folder: str | None = None) -> sentencepiece_codec.Vocabulary:
+    """The SentencePiece vocabulary in a folder of tokenizer files (default: $TOKENIZER_DIR)."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return sentencepiece_codec.read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def token_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its whole text's token ids and of the text decoded from them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sentencepiece_codec.encode_documents(docs, vocabulary()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
