@@ -7,7 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import language_id, pii, quality_classifier, quality_rules, sentencepiece_codec
+from skuforge.llm import (
+    decontamination,
+    language_id,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sentencepiece_codec,
+)
 from skuforge.llm.text_stats import BASE_COUNTS, document_stats
 from skuforge.session import checkpoint_root
 from skuforge.sources.tables import read_table
@@ -84,3 +91,19 @@ def token_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words repeat benchmark texts, and which items."""
+    checkpoint_root(spark)
+    found = decontamination.find_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
