@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skuforge.llm import (
     decontamination,
+    jaccard_join,
     language_id,
     pii,
     quality_classifier,
@@ -107,3 +108,9 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of nearly equal documents that it belongs to."""
+    checkpoint_root(spark)
+    return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
