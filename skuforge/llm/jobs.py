@@ -11,6 +11,7 @@ from skuforge.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    phrase_dedup,
     pii,
     quality_classifier,
     quality_rules,
@@ -114,3 +115,9 @@ def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of nearly equal documents that it belongs to."""
     checkpoint_root(spark)
     return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def phrase_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words repeat an earlier passage, and a digest of the rest."""
+    cleaned = phrase_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
