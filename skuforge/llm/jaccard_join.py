@@ -8,7 +8,8 @@ Two sets are linked when their Jaccard similarity reaches a threshold. The searc
    candidates. Parts hold several shingles, which unrelated texts do not share.
 3. Of each part, every class is first compared with one pivot. The overlap is the product of the
    pivot's row and a block of the incidence matrix of documents by shingles.
-4. Classes that share a part but are in different groups after that are compared one by one.
+4. Classes that share a part but are in different groups after that are compared one by one,
+   except where the parities of their shingle counts show that they differ in too many.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from skuforge.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
+PARITY_BITS = 512
 
 _LOWER = lower_table()
 
@@ -52,6 +54,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY_BITS`` hash buckets hold an odd number of shingles, as 64-bit words.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class Parts:
     """Cuts sets into parts of which two linked sets share at least one.
 
@@ -108,13 +119,14 @@ def _sketches(docs: DataFrame, percent: int) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(map(set_key, sets), pa.int64()),
                         pa.array([parts.keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "parts"],
+                    ["doc_id", "n_shingles", "set_key", "parts", "parity"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, set_key long, parts array<long>"
+        sketch, f"doc_id {kind}, n_shingles long, set_key long, parts array<long>, parity array<long>"
     )
 
 
@@ -214,12 +226,18 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
         grouped.withColumns({"low": F.min("group").over(same_part), "high": F.max("group").over(same_part)})
         .where("low != high")
         .select("part", "set_key", "group")
-        .checkpoint()
+    )
+    known = filled.groupBy("set_key").agg(F.min("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
+    apart = apart.join(known, "set_key").select("part", "set_key", "group", "size", "parity").checkpoint()
+    differ = sum(
+        F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i))))
+        for i in range(PARITY_BITS // 64)
     )
     across = (
-        apart.toDF("part", "a", "a_group")
-        .join(apart.toDF("part", "b", "b_group"), "part")
+        apart.toDF("part", "a", "a_group", "a_size", "a_parity")
+        .join(apart.toDF("part", "b", "b_group", "b_size", "b_parity"), "part")
         .where("a < b and a_group != b_group")
+        .where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
         .select("a", "b")
         .distinct()
         .join(with_pivot, ["a", "b"], "left_anti")
