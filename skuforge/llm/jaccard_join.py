@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skuforge.llm.joins import sized
 from skuforge.llm.textblocks import TextBlock, lower_table, mix, text_blocks, window_hashes
 from skuforge.operators.components import connected_components
 
@@ -147,7 +148,7 @@ def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
                     ["set_key", "shingles"],
                 )
 
-    first = classes.select(F.col("doc_id").alias("first_id"), "set_key")
+    first = sized(classes.select(F.col("doc_id").alias("first_id"), "set_key"))
     texts = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_key", "text")
     return texts.mapInArrow(fill, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
 

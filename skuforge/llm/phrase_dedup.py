@@ -28,7 +28,7 @@ from skuforge.llm.textblocks import TextBlock, inside_one_text, text_blocks, win
 from skuforge.session import scratch_folder
 
 WINDOW = 20
-GRAM = 10
+GRAM = 6
 # Windows that one anchor stands for at most.
 REACH = WINDOW - GRAM + 1
 SHARD_SEGMENTS = 4_000
@@ -57,7 +57,10 @@ def anchor_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     text = words.text_of[windows]
     place = windows - words.bounds[text]
     new = np.ones(len(windows), bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (place[1:] % REACH == 0)
+    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+    begin = np.flatnonzero(new)
+    # Only where a text repeats itself can a run grow beyond the reach of one anchor.
+    new |= (np.arange(len(windows)) - np.repeat(begin, np.diff(np.append(begin, len(windows))))) % REACH == 0
     again = np.zeros(len(grams), bool)
     for back in range(1, REACH):
         again[:-back] |= grams[:-back] == grams[back:]
