@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from skuforge.llm.decontamination import find_contamination
 from skuforge.llm.jaccard_join import similar_groups
 from skuforge.llm.jobs import vocabulary
+from skuforge.llm.joins import sized
 from skuforge.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from skuforge.llm.pii import detect_pii
 from skuforge.llm.sentencepiece_codec import encode_documents
@@ -22,6 +22,11 @@ from skuforge.session import checkpoint_root, scratch_folder
 from skuforge.sources.tables import read_table
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    listed = sized(ids.toDF("listed_id"))
+    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("listed_id")), "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text or letters, and write the language found into ``lang``."""
     found = identify_languages(docs, learn_languages(docs))
@@ -31,22 +36,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with nearly the same word shingles, keep the one with the smallest id."""
     checkpoint_root(spark)
-    first = similar_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    copies = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return (
-        docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .withColumn("copy_number", F.row_number().over(copies))
-        .where("copy_number = 1")
-        .select(docs.columns)
-    )
+    groups = similar_groups(docs).select("doc_id", "component_id").checkpoint()
+    dropped = groups.where("not doc_id <=> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").join(dropped, "doc_id", "left_anti")
+    # Rows that share an id are rare, so only their texts are shuffled.
+    single = without_ids(docs, dropped.union(repeated))
+    again = sized(repeated.toDF("listed_id"))
+    copies = docs.join(again, F.col("doc_id").eqNullSafe(F.col("listed_id")), "left_semi")
+    return single.union(copies.dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     checkpoint_root(spark)
     found = find_contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-    hit = found.select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    return without_ids(docs, found.select("doc_id").distinct())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
