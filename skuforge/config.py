@@ -103,8 +103,6 @@ class CatalogueConfig:
     comma_attributes: tuple[str, ...] = ("product_type_attributes",)
     null_tokens: tuple[str, ...] = NULL_TOKENS
     embedding_dim: int = EMBEDDING_DIM
-    # Optional row cap of the loads; None loads everything.
-    limit: int | None = None
     type_overrides: dict = field(default_factory=dict)
 
     @property

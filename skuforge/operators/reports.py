@@ -42,7 +42,7 @@ def key_variant_groups(nulled: DataFrame, key: str) -> DataFrame:
 
 
 def null_marker_census(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Per text column and marker, the number of cells (null, a missing-value token, empty,
+    """Per text column and marker, the number of cells (``null_cell``, a missing-value token, empty,
     blank, ``none`` or ``-``)."""
     cols = text_columns(raw)
     named = [t for t in tokens if t != ""]
@@ -51,7 +51,7 @@ def null_marker_census(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> D
     ).select("_c.column_name", "_c.v")
     v = F.col("v")
     marker = (
-        F.when(v.isNull(), F.lit("null"))
+        F.when(v.isNull(), F.lit("null_cell"))
         .when(v.isin(*named), v)
         .when(v == "", F.lit("empty"))
         .when(F.btrim(v, F.lit(WHITESPACE)) == "", F.lit("blank"))
@@ -120,9 +120,9 @@ def late_lines(rows: DataFrame, deliveries: DataFrame, late_days: int = 7) -> Da
 def supplier_month_stats(deliveries: DataFrame, rows: DataFrame, key: str, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Per supplier and calendar month of arrival: deliveries, lines, distinct usable keys and
     lines without a usable key."""
-    d = deliveries.select(
-        "delivery_id", "supplier_code", F.trunc(F.to_date("received_at"), "month").alias("month")
-    )
+    # The UTC day, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / (DAY_SECONDS * 1_000_000)).cast("int"))
+    d = deliveries.select("delivery_id", "supplier_code", F.trunc(day, "month").alias("month"))
     per_delivery = d.groupBy("supplier_code", "month").agg(F.count(F.lit(1)).alias("deliveries"))
     reason = key_problem(F.col(key), tokens)
     r = rows.select(
@@ -161,15 +161,18 @@ def new_values_per_delivery(tokens: DataFrame, deliveries: DataFrame) -> DataFra
 
 def multi_value_census(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per attribute over non-null product cells: rows, rows with several pieces, most pieces,
-    empty pieces (cells split at '|' with surrounding white space)."""
+    empty pieces (cells split at '|' with surrounding white space). An attribute without any value
+    has a row of zeros."""
     cells = products.select(
         F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("v")) for a in attributes])).alias("_c")
-    ).where(F.col("_c.v").isNotNull()).select("_c.attribute", split_pipe_stripped("_c.v").alias("p"))
+    ).select("_c.attribute", F.when(F.col("_c.v").isNotNull(), split_pipe_stripped("_c.v")).alias("p"))
     return cells.groupBy("attribute").agg(
-        F.count(F.lit(1)).alias("products"),
+        F.count("p").alias("products"),
         F.count_if(F.size("p") > 1).cast("bigint").alias("multi"),
-        F.max(F.size("p")).cast("int").alias("max_pieces"),
-        F.sum(F.size(F.filter("p", lambda x: x == ""))).cast("bigint").alias("empty_pieces"),
+        F.max(F.greatest(F.coalesce(F.size("p"), F.lit(0)), F.lit(0))).cast("int").alias("max_pieces"),
+        F.sum(F.when(F.col("p").isNotNull(), F.size(F.filter("p", lambda x: x == ""))).otherwise(0))
+        .cast("bigint")
+        .alias("empty_pieces"),
     )
 
 
@@ -196,14 +199,6 @@ def exact_distinct_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def sketch_distinct_tokens(tokens: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Distinct tokens per attribute from mergeable HLL sketches (relative error about
-    1.04 / sqrt(2^lg_k)); suited to rollups over many partitions or periods."""
-    return tokens.groupBy("attribute").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).cast("double").alias("distinct_estimate")
-    )
-
-
 def heavy_hitters(tokens: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Values making up at least ``min_share`` of their attribute's tokens, with their counts.
 

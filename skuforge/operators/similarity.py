@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skuforge.config import EMBEDDING_DIM
 from skuforge.functions.text import strip_ws
 from skuforge.functions.vectors import has_length
+from skuforge.operators import components
 
 # Similarities equal to this many decimals are ties (floating-point sums differ in the last bits).
 TIE_DECIMALS = 12
@@ -181,28 +182,13 @@ def casefold_text(c):
     return fold(strip_ws(c))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``attribute, value_id, group_id``: the smallest id reachable through ``edges``.
-
-    Labels spread along edges until no label changes; each round is checkpointed so lineage
-    stays short. The loop runs on the driver, the data never leaves the executors.
-    """
-    both = edges.select("attribute", "src", "dst").unionByName(
-        edges.select("attribute", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    labels = nodes.select("attribute", "value_id", F.col("value_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("value_id", "src"), ["attribute", "src"]).select(
-            "attribute", F.col("dst").alias("value_id"), "label"
-        )
-        nxt = labels.unionByName(pushed).groupBy("attribute", "value_id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), ["attribute", "value_id"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.select("attribute", "value_id", F.col("label").alias("group_id"))
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``attribute, value_id, group_id``: the smallest id reachable through ``edges``."""
+    end = lambda name: F.struct("attribute", F.col(name).alias("value_id"))
+    groups = components.connected_components(edges.select(end("src").alias("a"), end("dst").alias("b")))
+    return nodes.join(groups, end("value_id") == F.col("node"), "left").select(
+        "attribute", "value_id", F.coalesce("component.value_id", "value_id").alias("group_id")
+    )
 
 
 def synonym_groups(dictionary: DataFrame, threshold: float = 0.9, dim: int = EMBEDDING_DIM) -> DataFrame:

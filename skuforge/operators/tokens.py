@@ -55,13 +55,6 @@ def split_tokens(
     return out
 
 
-def split_semicolon_tokens(
-    df: DataFrame, columns: Sequence[str], id_col: str = "id", name_col: str = "attribute"
-) -> DataFrame:
-    """One row per ';'-separated, stripped piece of each non-null cell of ``columns``."""
-    return _split_long(df, columns, ";", id_col, name_col)
-
-
 def keep_dictionary_tokens(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     """Drop empty tokens and the exact text ``nan``; every other spelling is kept."""
     t = F.col(token_col)

@@ -127,17 +127,13 @@ def build_model(
 
     texts = text_columns(cat)
     raw_types = {**profile_types(schema_profile(cat, texts)), **cfg.type_overrides}
-    # With a row cap, only the first rows, products and dictionary seeds are loaded; types,
-    # sizes and linking still see every row, as a capped trial run of a full load would.
-    raw = typed_cast(with_ids if cfg.limit is None else with_ids.where(F.col("id") <= cfg.limit), raw_types)
+    raw = typed_cast(with_ids, raw_types)
 
     products = build_products(cat, cfg)
     attributes = [a for a in cfg.attributes if a in products.columns]
     single, multi = split_cardinality(detect_cardinality(products, attributes))
 
     seeded = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line")
-    if cfg.limit is not None:
-        seeded = seeded.where(F.col("first_seen_rank") <= cfg.limit)
     seeded = seeded.select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     seeded = embed_values(seeded, known_vectors, encoder_dir, cfg.embedding_dim)
     late = late_values(seeded, link_requests(products, single, multi, cfg))
@@ -147,8 +143,7 @@ def build_model(
 
     # Reused by the profile, the write and the audit: keep them instead of recomputing.
     dictionaries = dictionaries.persist()
-    loaded = products if cfg.limit is None else products.where(F.col("product_order") <= cfg.limit)
-    linked = fk_columns(loaded, dictionaries, single, cfg, "product_order", links_from=products)
+    linked = fk_columns(products, dictionaries, single, cfg, "product_order")
     product_rows = linked.withColumnRenamed("product_order", "id").persist()
     ptexts = [c for c in text_columns(product_rows)]
     product_types = {**profile_types(schema_profile(product_rows, ptexts))}
@@ -157,7 +152,7 @@ def build_model(
             product_types[c] = "VARCHAR(10)"
     product_data = typed_cast(product_rows, product_types)
 
-    bridges = bridge_links(products, dictionaries, multi, cfg, targets=loaded) if multi else None
+    bridges = bridge_links(products, dictionaries, multi, cfg) if multi else None
     if bridges is None:
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
     sizes = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line")
@@ -180,10 +175,6 @@ def bridge_table_name(attribute: str) -> str:
     return f"product_data_{attribute}_map"
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
-
-
 def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> list[PublishedTable]:
     """Write every table under a new run folder, audit the written data, then publish.
 
@@ -192,21 +183,21 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
     counts = {
-        "rawdata": _write_counted(model.raw, f"{base}/rawdata"),
-        "product_data": _write_counted(model.products, f"{base}/product_data"),
-        "sizes": _write_counted(model.sizes.select(F.col("size_id").alias("id"), "value"), f"{base}/sizes"),
+        "rawdata": write_counted(model.raw, f"{base}/rawdata"),
+        "product_data": write_counted(model.products, f"{base}/product_data"),
+        "sizes": write_counted(model.sizes.select(F.col("size_id").alias("id"), "value"), f"{base}/sizes"),
     }
     # Dictionaries and bridges are written in long form once, one folder per attribute.
     # Range partitioning on (attribute, id) keeps a small table in few files and spreads one
     # with very many rows over several tasks instead of one.
-    dict_counts = _write_counted(
+    dict_counts = write_counted(
         model.dictionaries.select("attribute", F.col("value_id").alias("id"), "value", "embedding").repartitionByRange(
             "attribute", "id"
         ),
         f"{base}/dictionaries",
         model.attributes,
     )
-    bridge_counts = _write_counted(
+    bridge_counts = write_counted(
         model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")).repartitionByRange(
             "attribute", "cleaned_id"
         ),
@@ -221,17 +212,14 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
     tables += [
         PublishedTable(bridge_table_name(a), "bridge", (f"{base}/bridges/attribute={a}",), bridge_counts[a]) for a in model.multi
     ]
-    audit = audit_tables(spark, tables, model.single)
-    bad = [r for r in audit.collect() if r["violations"] > 0 and r["rule"] in FATAL_RULES]
-    if bad:
-        raise LoadError(f"integrity checks failed: {[(r['table_name'], r['rule'], r['violations']) for r in bad]}")
+    require_sound(spark, tables, model.single)
     publish(spark, warehouse, run_id, tables)
     for df in model.cached:
         df.unpersist()
     return tables
 
 
-def _write_counted(df: DataFrame, path: str, partitions: list[str] | None = None) -> dict:
+def write_counted(df: DataFrame, path: str, partitions: list[str] | None = None) -> dict:
     """Write ``df`` as parquet (partitioned by ``attribute`` when ``partitions`` is given) and
     return row counts observed during the write itself, so nothing is read back to count."""
     obs = Observation()
@@ -245,21 +233,8 @@ def _write_counted(df: DataFrame, path: str, partitions: list[str] | None = None
     return obs.get
 
 
-FATAL_RULES = ("repeated_id", "repeated_value", "dangling_reference")
-
-
-def collect_tables(spark: SparkSession, base: str, attributes: list[str], multi: list[str]) -> list[PublishedTable]:
-    """Row counts of the written tables, read back from storage in one job per table kind."""
-    tables = []
-    for name, kind in (("rawdata", "raw"), ("product_data", "product"), ("sizes", "sizes")):
-        tables.append(PublishedTable(name, kind, (f"{base}/{name}",), spark.read.parquet(f"{base}/{name}").count()))
-    dict_counts = {r["attribute"]: r["n"] for r in spark.read.parquet(f"{base}/dictionaries").groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).collect()}
-    bridge_counts = {r["attribute"]: r["n"] for r in spark.read.parquet(f"{base}/bridges").groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for a in attributes:
-        tables.append(PublishedTable(a, "dictionary", (f"{base}/dictionaries/attribute={a}",), dict_counts.get(a, 0)))
-    for a in multi:
-        tables.append(PublishedTable(bridge_table_name(a), "bridge", (f"{base}/bridges/attribute={a}",), bridge_counts.get(a, 0)))
-    return tables
+FATAL_RULES = ("repeated_id", "repeated_value", "unstripped_value", "dangling_reference")
+DICTIONARY_SCHEMA = "id bigint, value string, embedding array<float>, attribute string"
 
 
 def read_table(spark: SparkSession, table: PublishedTable) -> DataFrame:
@@ -284,12 +259,11 @@ def audit_tables(spark: SparkSession, tables: list[PublishedTable], single: list
     base_dicts = None
     if dict_paths:
         root = dict_paths[0].paths[0].rsplit("/", 1)[0]
-        base_dicts = spark.read.parquet(root)
-        parts.append(
-            dictionary_rules(base_dicts, "dictionaries", ["attribute"], "id", True).where(F.col("rule") != "unstripped_value")
-        )
+        # With a declared schema, dictionaries that are all empty can be read too.
+        base_dicts = spark.read.schema(DICTIONARY_SCHEMA).parquet(root)
+        parts.append(dictionary_rules(base_dicts, "dictionaries", ["attribute"], "id", True))
     sizes = read_table(spark, by_name["sizes"])
-    parts.append(dictionary_rules(sizes, "sizes", [], "id", False).where(F.col("rule") != "unstripped_value"))
+    parts.append(dictionary_rules(sizes, "sizes", [], "id", False))
     products = read_table(spark, by_name["product_data"])
     from skuforge.operators.audit import repeated_count
 
@@ -312,6 +286,13 @@ def audit_tables(spark: SparkSession, tables: list[PublishedTable], single: list
     return out
 
 
+def require_sound(spark: SparkSession, tables: list[PublishedTable], single: list[str]) -> None:
+    """Fail, before anything is published, when written tables break an integrity rule."""
+    bad = [r for r in audit_tables(spark, tables, single).collect() if r["violations"] > 0 and r["rule"] in FATAL_RULES]
+    if bad:
+        raise LoadError(f"integrity checks failed: {[(r['table_name'], r['rule'], r['violations']) for r in bad]}")
+
+
 def normalize_catalog(
     spark: SparkSession,
     catalogue: DataFrame,

@@ -30,8 +30,10 @@ from skuforge.operators.link import (
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
 from skuforge.plans.catalog import (
     LoadError,
+    write_counted,
     bridge_table_name,
     read_table,
+    require_sound,
     validate_columns,
 )
 from skuforge.plans.publication import PublishedTable, current_manifest, new_run_id, publish, run_folder
@@ -186,14 +188,11 @@ def incremental_load(
         raw_new.write.parquet(f"{base}/rawdata")
     product_data.write.parquet(f"{base}/product_data")
     sizes_old.unionByName(sizes_added.select(F.col("size_id").alias("id"), "value")).write.parquet(f"{base}/sizes")
-    dict_new.select("attribute", F.col("value_id").alias("id"), "value", "embedding").write.partitionBy("attribute").parquet(f"{base}/dictionaries")
-    new_pairs.select("attribute", F.col("product_id").alias("cleaned_id"), "value_id").write.partitionBy("attribute").parquet(f"{base}/bridges")
+    dict_counts, pair_counts = _write_values_and_pairs(dict_new, new_pairs, base, list(cfg.attributes))
 
     written_raw = _count(spark, f"{base}/rawdata")
     added_raw = written_raw - (by_name["rawdata"].row_count if raw_rewritten else 0)
-    dict_counts = {r[0]: r[1] for r in spark.read.parquet(f"{base}/dictionaries").groupBy("attribute").count().collect()}
     old_dict_counts = {t.table_name: t.row_count for t in tables if t.kind == "dictionary"}
-    pair_counts = {r[0]: r[1] for r in spark.read.parquet(f"{base}/bridges").groupBy("attribute").count().collect()}
     sizes_total = _count(spark, f"{base}/sizes")
     products_total = _count(spark, f"{base}/product_data")
 
@@ -208,7 +207,7 @@ def incremental_load(
         PublishedTable("sizes", "sizes", (f"{base}/sizes",), sizes_total),
     ]
     added = {"rawdata": added_raw, "product_data": products_total - by_name["product_data"].row_count, "sizes": sizes_total - by_name["sizes"].row_count}
-    attrs_all = [a for a in cfg.attributes if a in dict_counts or a in old_dict_counts]
+    attrs_all = [a for a in cfg.attributes if dict_counts.get(a) or a in old_dict_counts]
     for a in attrs_all:
         out_tables.append(PublishedTable(a, "dictionary", (f"{base}/dictionaries/attribute={a}",), dict_counts.get(a, 0)))
         added[a] = dict_counts.get(a, 0) - old_dict_counts.get(a, 0)
@@ -222,10 +221,20 @@ def incremental_load(
             paths = paths + (f"{base}/bridges/attribute={a}",)
         out_tables.append(PublishedTable(name, "bridge", paths, (old.row_count if old else 0) + n_new))
         added[name] = n_new
+    require_sound(spark, out_tables, list(cfg.attributes))
     publish(spark, warehouse, run_id, out_tables)
     return spark.createDataFrame([(t.table_name, int(added[t.table_name])) for t in out_tables], "table_name string, rows_added bigint")
 
 
+def _write_values_and_pairs(values: DataFrame, pairs: DataFrame, base: str, attributes: list[str]) -> tuple[dict, dict]:
+    """Write dictionaries and bridges of a run, one folder per attribute, and count their rows on
+    the way: either may be empty and then could not be read back."""
+    return (
+        write_counted(values.select("attribute", F.col("value_id").alias("id"), "value", "embedding"), f"{base}/dictionaries", attributes),
+        write_counted(pairs.select("attribute", F.col("product_id").alias("cleaned_id"), "value_id"), f"{base}/bridges", attributes),
+    )
+
+
 def reset_and_reload(
     spark: SparkSession,
     warehouse: str,
@@ -296,18 +305,36 @@ def upsert_products_by_key(
     with_ids = ordered_ids(both.drop("_sk"), list(cfg.order_columns))
     seeded = dfs(dictionary_tokens(with_ids, cfg)).select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     keyed = products.withColumnRenamed("id", "product_order")
-    late = late_values(seeded, link_requests(keyed, attrs, [], cfg))
-    links = fk_links(keyed, seeded.unionByName(late), attrs, cfg) if attrs else None
+    multi = [t.table_name[len("product_data_") : -len("_map")] for t in tables if t.kind == "bridge"]
+    late = late_values(seeded, link_requests(keyed, attrs, multi, cfg))
+    vectors = _long_dictionary(spark, tables).select("attribute", "value", "embedding")
+    values = seeded.unionByName(late).join(vectors, ["attribute", "value"], "left").checkpoint()
+    links = fk_links(keyed, values, attrs, cfg) if attrs else None
     out = products
     if links is not None:
         wide = links.groupBy("product_id").pivot("attribute", attrs).agg(F.first("value_id"))
         wide = wide.select(F.col("product_id").alias("_pid"), *[F.col(a).cast("bigint").alias(f"{a}_id") for a in attrs])
         out = products.join(wide, products["id"] == wide["_pid"], "left").drop("_pid")
     run_id = new_run_id()
-    path = f"{run_folder(warehouse, run_id)}/product_data"
+    base_path = run_folder(warehouse, run_id)
+    path = f"{base_path}/product_data"
     out.write.parquet(path)
-    n = _count(spark, path)
-    new_tables = [t if t.table_name != "product_data" else PublishedTable("product_data", "product", (path,), n) for t in tables]
+    if multi:
+        pairs = bridge_links(keyed, values, multi, cfg)
+    else:
+        pairs = spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
+    value_counts, pair_counts = _write_values_and_pairs(values, pairs, base_path, list(cfg.attributes))
+    new_tables = []
+    for t in tables:
+        if t.kind == "product":
+            t = PublishedTable(t.table_name, t.kind, (path,), _count(spark, path))
+        elif t.kind == "dictionary":
+            t = PublishedTable(t.table_name, t.kind, (f"{base_path}/dictionaries/attribute={t.table_name}",), value_counts[t.table_name])
+        elif t.kind == "bridge":
+            attribute = t.table_name[len("product_data_") : -len("_map")]
+            t = PublishedTable(t.table_name, t.kind, (f"{base_path}/bridges/attribute={attribute}",), pair_counts[attribute])
+        new_tables.append(t)
+    require_sound(spark, new_tables, attrs)
     publish(spark, warehouse, run_id, new_tables)
     return spark.read.parquet(path)
 
@@ -334,14 +361,15 @@ def cascade_delete(
     dicts = _long_dictionary(spark, tables)
     doomed_values = dicts.join(values.select("attribute", "value").distinct(), ["attribute", "value"], "left_semi")
     fk_cols = [c for c in products.columns if c.endswith("_id") and c[:-3] in cfg.attributes]
+    doomed_products = products.join(keys.select(F.col("key").alias(cfg.key)).distinct(), cfg.key, "left_semi").select("id")
     if fk_cols:
-        refs = products.select(
+        # Products that go in the same request need their values no longer.
+        refs = products.join(doomed_products, "id", "left_anti").select(
             F.explode(F.array(*[F.struct(F.lit(c[:-3]).alias("attribute"), F.col(c).alias("value_id")) for c in fk_cols])).alias("_r")
         ).select("_r.*").where(F.col("value_id").isNotNull())
         still = refs.join(doomed_values, ["attribute", "value_id"], "left_semi").limit(1).count()
         if still:
             raise RequestRefused("a value to delete is still referenced by a product id column")
-    doomed_products = products.join(keys.select(F.col("key").alias(cfg.key)).distinct(), cfg.key, "left_semi").select("id")
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
     products.join(doomed_products, "id", "left_anti").write.parquet(f"{base}/product_data")
@@ -367,5 +395,6 @@ def cascade_delete(
             out.append(PublishedTable(t.table_name, t.kind, (path,), _count(spark, path)))
         else:
             out.append(t)
+    require_sound(spark, out, list(cfg.attributes))
     publish(spark, warehouse, run_id, out)
     return spark.createDataFrame([(t.table_name, int(t.row_count)) for t in out], "table_name string, rows_left bigint")

@@ -292,7 +292,6 @@ SELECT DISTINCT k.attribute, p.product_order AS product_id, k.value_id FROM (
 ) k JOIN products p ON p.{KEY} = k.key
 """
 
-LATE_VALUES_SQL = _LINK_CTES + "SELECT attribute, value, value_id FROM late"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -340,9 +339,10 @@ def denormalized_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_arrival(spark: SparkSession, folder: str):
-    """The default cut-off: the arrival time by which half of the deliveries had arrived."""
+    """The default cut-off: the median arrival time, the earlier one of two in the middle."""
     d = deliveries(spark, folder)
-    micros = d.agg(F.percentile(F.unix_micros("received_at"), 0.5).alias("m")).collect()[0]["m"]
+    median = "percentile_disc(0.5) within group (order by unix_micros(received_at))"
+    micros = d.agg(F.expr(median).alias("m")).collect()[0]["m"]
     return int(micros)
 
 

@@ -1,72 +1,44 @@
-"""Catalogue exports as CSV files on shared storage, read with Spark's CSV reader.
+"""Catalogue exports as CSV files on shared storage.
 
-Each file is headed UTF-8 CSV with doubled quotes and quoted fields that may span lines, so
-files are read whole (``multiLine``): a file is one split. Every cell stays text. The header
-line is checked as written, before Spark renames repeated or blank headers, and renamed to safe
-column names. Source order is (file, record): ``delivery_id`` numbers the files by path and
-``line_no`` numbers the records of each file.
+Each file has a header line of its own: exports may order their columns differently or lack some,
+so every header is checked and every cell is placed by the header of its own file. Source order is
+(file, record): ``delivery_id`` numbers the files by path, ``line_no`` the records of each file.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skuforge.config import MAX_IDENTIFIER
-
-BOM = "﻿"
+from skuforge.config import KEY
+from skuforge.sources.feed import catalogue_shaped, parse_records, split_headers, validate_files
 
 
-def safe_name(raw: str, max_length: int = MAX_IDENTIFIER) -> str:
-    """The column name a raw header becomes (same rule as ``functions.text.sanitize_identifier``)."""
-    name = re.sub(r"[^\w]", "_", raw.strip().lower())
-    if re.match(r"\d", name):
-        name = "col_" + name
-    return name[:max_length]
-
+def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files under ``path`` into text columns plus ``delivery_id, line_no``.
 
-def check_header(names: list[str]) -> None:
-    """Reject blank, repeated or reserved column names before anything is loaded."""
+    Columns are those of all files together; a file without one leaves it null, as do empty cells.
+    Fails when a header lacks the product key, is blank, repeated or reserved, or when a record is
+    longer than its header.
+    """
     from skuforge.plans.catalog import LoadError
 
-    if any(not n.strip() for n in names):
-        raise LoadError("blank header")
-    safe = [safe_name(n) for n in names]
-    repeated = sorted({n for n in safe if safe.count(n) > 1})
-    if repeated:
-        raise LoadError(f"headers that give the same column name: {repeated}")
-    if "id" in safe:
-        raise LoadError("a header becomes id, which the load reserves")
-
-
-def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files under ``path`` into text columns plus ``delivery_id, line_no``."""
-    first_line = spark.read.text(path).limit(1).collect()
-    if not first_line:
-        raise ValueError(f"no CSV records under {path}")
-    header = next(csv.reader(io.StringIO(first_line[0][0].lstrip(BOM))))
-    check_header(header)
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    texts = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
-    df = df.toDF(*[safe_name(h) for h in header])
-    with_pos = df.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    # One row per file; Spark broadcasts it when its measured size allows.
-    files = with_pos.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    files = files.select("_file", "_first", F.dense_rank().over(Window.orderBy("_file")).alias("_fno"))
-    j = with_pos.join(files, "_file")
-    return j.select(
-        F.col("_fno").cast("bigint").alias("delivery_id"),
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
-        *[F.col(c) for c in df.columns],
+    # One short row per file.
+    numbers = texts.select("file_name").withColumn("file_id", F.row_number().over(Window.orderBy("file_name")).cast("bigint"))
+    files = texts.join(numbers, "file_name").select("file_id", "body")
+    records = parse_records(files).checkpoint()
+    rejected = validate_files(records, files, required=(KEY,)).where("not accepted")
+    reasons = rejected.groupBy("reason").agg(F.count("*").alias("files"), F.min("file_id").alias("first")).collect()
+    if reasons:
+        raise LoadError(f"files rejected: {[(r['reason'], r['files'], r['first']) for r in reasons]}")
+    headers, _ = split_headers(records)
+    named = headers.select("file_id", F.posexplode("names")).groupBy("col").agg(F.min(F.struct("file_id", "pos")).alias("seen"))
+    columns = [r["col"] for r in named.orderBy("seen").collect()]
+    if not columns:
+        raise LoadError(f"no CSV records under {path}")
+    return catalogue_shaped(records, columns, tokens=("",)).select(
+        F.col("file_id").alias("delivery_id"), F.col("record_no").cast("int").alias("line_no"), *columns
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -21,17 +23,24 @@ from skuforge.config import CATALOGUE_COLUMNS, NULL_TOKENS, REQUIRED_COLUMNS
 from skuforge.functions.text import sanitize_identifier, strip_ws
 
 RECORD_SCHEMA = "file_id bigint, record_no bigint, cells array<string>"
+_LONE_CR = re.compile(r"\r(?!\n)")
+CHUNK_RECORDS = 10_000
 BOM = "﻿"
 
 
 def _records(body: str) -> Iterator[list[str]]:
     """Records of one CSV text: ',' delimits, '"' quotes (doubled inside), LF or CRLF ends a
-    record, a leading byte-order mark is dropped and empty lines are skipped."""
-    if body.startswith(BOM):
-        body = body[1:]
+    record, a leading byte-order mark is dropped and empty lines are skipped. A lone CR is text,
+    and cells may have any length."""
+    csv.field_size_limit(sys.maxsize)
+    body = body.removeprefix(BOM)
+    # The reader would end a record at a lone CR: a character that the text lacks stands for it.
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in body) if _LONE_CR.search(body) else ""
+    if mark:
+        body = _LONE_CR.sub(mark, body)
     for rec in csv.reader(io.StringIO(body, newline=""), delimiter=",", quotechar='"', doublequote=True):
         if rec:
-            yield rec
+            yield [cell.replace(mark, "\r") for cell in rec] if mark else rec
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,6 +53,9 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids.append(fid)
                 nos.append(no)
                 cells.append(rec)
+                if len(ids) == CHUNK_RECORDS:
+                    yield pd.DataFrame({"file_id": ids, "record_no": nos, "cells": cells})
+                    ids, nos, cells = [], [], []
         yield pd.DataFrame({"file_id": ids, "record_no": nos, "cells": cells})
 
 

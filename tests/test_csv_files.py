@@ -17,19 +17,19 @@ def test_csv_files_keep_text_and_order(spark, tmp_path):
         encoding="utf-8",
     )
     (folder / "b.csv").write_text(
-        "Product Quality Colour Number,Brand,Price (EUR),3D View\nP3,Solo,1,True\n", encoding="utf-8"
+        "Brand,3D View,Product Quality Colour Number,Stock\nSolo,True,P3,7\n", encoding="utf-8"
     )
     rows = read_catalogue_csv(spark, str(folder)).orderBy("delivery_id", "line_no").collect()
     assert [tuple(r) for r in rows] == [
-        (1, 1, "P1", 'Acme "Pro"', "19.99", "True"),
-        (1, 2, "P2", "two\nlines", "007", None),
-        (1, 3, "P1", "Other", None, "False"),
-        (2, 1, "P3", "Solo", "1", "True"),
+        (1, 1, "P1", 'Acme "Pro"', "19.99", "True", None),
+        (1, 2, "P2", "two\nlines", "007", None, None),
+        (1, 3, "P1", "Other", None, "False", None),
+        (2, 1, "P3", "Solo", None, "True", "7"),
     ]
-    assert rows[0].__fields__ == ["delivery_id", "line_no", "product_quality_colour_number", "brand", "price__eur_", "col_3d_view"]
+    assert rows[0].__fields__ == ["delivery_id", "line_no", "product_quality_colour_number", "brand", "price__eur_", "col_3d_view", "stock"]
 
 
-@pytest.mark.parametrize("header", ["a b,a-b", "Key,ID", "Key, ,x"])
+@pytest.mark.parametrize("header", ["a b,a-b", "Product Quality Colour Number,ID", "Product Quality Colour Number, ,x"])
 def test_bad_headers_fail_before_loading(spark, tmp_path, header):
     folder = tmp_path / "bad"
     folder.mkdir()

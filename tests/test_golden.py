@@ -96,16 +96,3 @@ def test_publication_and_missing_column(spark, model, tmp_path):
     with pytest.raises(LoadError):
         normalize_catalog(spark, df.withColumnRenamed("stock", "id"), str(tmp_path / "wh"), CFG)
     assert published_tables(spark, str(tmp_path / "wh"))["rawdata"].count() == 7
-
-
-def test_row_cap_loads_first_rows_and_links_all(spark):
-    df = spark.createDataFrame(ROWS, "delivery_id bigint, line_no int, " + ", ".join(f"{c} string" for c in COLUMNS[2:]))
-    capped = build_model(df, CatalogueConfig(attributes=CFG.attributes, size_columns=CFG.size_columns, limit=2))
-    assert capped.raw.count() == 2
-    assert [r["id"] for r in capped.products.orderBy("id").collect()] == [1, 2]
-    # Seeds stop at two values per attribute; later values arrive as late values while linking.
-    brands = [(r["value_id"], r["value"], r["embedding"] is None) for r in capped.dictionaries.where("attribute = 'brand'").orderBy("value_id").collect()]
-    assert [(b[0], b[1]) for b in brands] == [(1, "Acme"), (2, "Other"), (3, "O'Neil")]
-    # Sizes are not capped.
-    assert capped.sizes.count() == 9
-    assert {r["product_id"] for r in capped.bridges.collect()} <= {1, 2}
