@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 
 
-def sized(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+def sized(ids: DataFrame, weight: Column | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
     """Save a table of ids and count it; up to ``most`` rows (a few bytes each) it goes to every
-    executor, so the texts that it is joined with need not be shuffled. Beyond, Spark shuffles."""
+    executor, so the texts that it is joined with need not be shuffled. Beyond, Spark shuffles.
+    ``weight`` is for rows that hold lists: how many entries a row counts for."""
     saved = ids.checkpoint()
-    return F.broadcast(saved) if saved.count() <= most else saved
+    rows = saved.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0]
+    return F.broadcast(saved) if (rows or 0) <= most else saved

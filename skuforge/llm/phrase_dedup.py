@@ -5,11 +5,11 @@ earlier, in a document with a smaller id or before in the same one. Steps:
 
 1. Each window is represented by its smallest gram hash, its anchor. Neighbouring windows mostly
    share one, and equal windows always do, so only anchors are counted over the corpus.
-2. Around anchors that recur, the words of the windows are cut out as segments. Equal segments are
-   merged before they travel; only their first place matters.
+2. Around anchors that recur, the words of the windows are cut out as segments. Only the ranges of
+   these windows travel back to the texts. Equal segments are merged; only their first place matters.
 3. Segments are sharded by anchor. Each shard confirms which windows recur in it, compiles those
    into an Aho-Corasick automaton, and streams its segments through it to find every occurrence.
-4. The later occurrences go back to their documents, where their words are removed.
+4. The ranges of later occurrences go back to their documents, where their words are removed.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from skuforge.llm.joins import sized
 from skuforge.llm.textblocks import TextBlock, inside_one_text, text_blocks, window_hashes
 from skuforge.session import scratch_folder
 
@@ -75,34 +76,63 @@ def _texts(block: TextBlock) -> list[list[bytes]]:
     return [data[a:b].split() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each text, twice where windows may repeat in one run."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text; one where windows may repeat counts twice."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
-            text, _, _, anchor, repeats = anchor_runs(block)
-            times = 1 + repeats
-            ends = np.cumsum(np.bincount(text, times, len(block))) if len(text) else np.zeros(len(block))
-            anchors = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(np.repeat(anchor, times))
+            text, first, last, anchor, repeats = anchor_runs(block)
+            runs = pa.StructArray.from_arrays(
+                [pa.array(anchor), pa.array(first), pa.array(last), pa.array(1 + repeats.astype(np.int64))],
+                ["anchor", "first", "last", "times"],
             )
+            ends = np.searchsorted(text, np.arange(len(block) + 1)).astype(np.int32)
             key = batch.column(0).slice(block.first, len(block))
-            yield pa.RecordBatch.from_arrays([key, anchors], ["key", "anchors"])
+            yield pa.RecordBatch.from_arrays([key, pa.ListArray.from_arrays(pa.array(ends), runs)], ["key", "runs"])
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each row that touch or overlap."""
+    for batch in batches:
+        ranges = batch.column(1)
+        row = pc.list_parent_indices(ranges).to_numpy().astype(np.int64) << 32
+        first, last = (row + ranges.flatten().field(i).to_numpy() for i in (0, 1))
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], np.maximum.accumulate(last[order])
+        begin = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1)[: len(first)])
+        first, last = first[begin], last[np.append(begin[1:], len(last)) - 1]
+        ends = np.searchsorted(first >> 32, np.arange(len(batch) + 1)).astype(np.int32)
+        merged = pa.StructArray.from_arrays(
+            [pa.array(first & 0xFFFFFFFF), pa.array(last & 0xFFFFFFFF)], ["first", "last"]
+        )
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), merged)], ["key", "ranges"]
+        )
+
+
+def _by_text(ranges: DataFrame) -> DataFrame:
+    """Ranges of windows (``key``, ``first``, ``last``) as one list for each text, ready to join.
+
+    A passage of any length is one range, so the lists are short next to the texts.
+    """
+    lists = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    return sized(lists.mapInArrow(_merged, "key long, ranges array<struct<first:long,last:long>>"), F.size("ranges"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each recurring anchor of a text, between single spaces."""
+    """The words of each run inside the given ranges of a text, between single spaces."""
     for batch in batches:
         for block in text_blocks(batch.column(2)):
-            keys, ids, recurring = (batch.column(i).slice(block.first, len(block)) for i in (0, 1, 3))
+            keys, ids, ranges = (batch.column(i).slice(block.first, len(block)) for i in (0, 1, 3))
             text, first, last, anchor, _ = anchor_runs(block)
             bounds = np.searchsorted(text, np.arange(len(block) + 1))
             rows, segments = [], []
             for i, words in enumerate(_texts(block)):
-                a, b = bounds[i], bounds[i + 1]
-                known = np.asarray(recurring[i].values)
-                for run in a + np.flatnonzero(np.isin(anchor[a:b], known)):
-                    rows.append((i, run))
-                    segments.append(b" ".join([b"", *words[first[run] : last[run] + WINDOW], b""]).decode())
+                runs = first[bounds[i] : bounds[i + 1]]
+                begins, ends = (ranges[i].values.field(k).to_numpy() for k in (0, 1))
+                for run in bounds[i] + np.flatnonzero(runs <= ends[np.searchsorted(begins, runs, "right") - 1]):
+                    if first[run] >= begins[0]:
+                        rows.append((i, run))
+                        segments.append(b" ".join([b"", *words[first[run] : last[run] + WINDOW], b""]).decode())
             texts, runs = (np.array([row[k] for row in rows], np.int64) for k in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -168,53 +198,52 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of the windows that begin at the given places."""
+    """Texts without the words of the windows that begin in the given ranges."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
-            ids, places = (batch.column(i).slice(block.first, len(block)) for i in (0, 2))
-            kept, counts, sizes = [], [], []
-            for i, words in enumerate(_texts(block)):
-                steps = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(np.asarray(places[i].values)) if places[i].is_valid else np.empty(0, np.int64)
-                steps[starts] += 1
-                steps[starts + WINDOW] -= 1
-                covered = np.cumsum(steps[:-1]) > 0
+            ids, ranges = (batch.column(i).slice(block.first, len(block)) for i in (0, 2))
+            texts, counts, sizes = [], [], []
+            for words, gone in zip(_texts(block), ranges.to_pylist()):
+                kept, place = [], 0
+                for span in gone or ():
+                    kept += words[place : span["first"]]
+                    place = span["last"] + WINDOW
+                kept += words[place:]
                 sizes.append(len(words))
-                counts.append(int(covered.sum()))
-                kept.append(b" ".join([w for w, gone in zip(words, covered) if not gone]).decode())
+                counts.append(len(words) - len(kept))
+                texts.append(b" ".join(kept).decode())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.string())],
+                [ids, pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(texts, pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
 
+def _saved(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it from there."""
+    path = scratch_folder(table.sparkSession, purpose)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     ``kept_text`` has the words that stay, joined by one space. A null text has no words. Rows may
     share an id; a row without an id counts as earlier than all others.
     """
-    spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.select("key", "text").mapInArrow(_anchors, "key long, anchors array<long>")
-    recurring = (
-        anchors.select("key", F.explode("anchors").alias("anchor"))
-        .withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
-        .where("times > 1")
-        .groupBy("key")
-        .agg(F.collect_set("anchor").alias("recurring"))
-    )
+    run = "struct<anchor:long,first:long,last:long,times:long>"
+    runs = _saved(texts.select("key", "text").mapInArrow(_runs, f"key long, runs array<{run}>"), "runs")
+    runs = runs.select("key", F.inline("runs"))
+    recurring = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     cut = (
-        texts.dropDuplicates(["key"])
-        .join(recurring, "key")
-        .select("key", "doc_id", "text", "recurring")
+        texts.join(_by_text(runs.join(sized(recurring), "anchor")), "key")
+        .select("key", "doc_id", "text", "ranges")
         .mapInArrow(_segments, f"key long, doc_id {kind}, start long, last long, anchor long, segment string")
         .withColumn("segment_key", F.xxhash64("segment"))
     )
-    saved = scratch_folder(spark, "segments")
-    cut.write.option("compression", "zstd").parquet(saved)
-    places = spark.read.schema(cut.schema).parquet(saved)
+    places = _saved(cut, "segments")
     resolved = (
         places.groupBy("anchor", "segment_key")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.first("segment").alias("segment"))
@@ -226,16 +255,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     # All windows of a repeated segment begin earlier, where the segment first stands.
     is_first = F.struct("doc_id", "start").eqNullSafe(F.col("first"))
-    removed = (
+    own = F.transform("later", lambda x: F.struct((x + F.col("start")).alias("first"), (x + F.col("start")).alias("last")))
+    whole = F.array(F.struct(F.col("start").alias("first"), "last"))
+    gone = (
         places.drop("segment")
         .join(resolved, ["anchor", "segment_key"])
-        .withColumn(
-            "gone", F.when(is_first, F.transform("later", lambda x: x + F.col("start"))).otherwise(F.sequence("start", "last"))
-        )
-        .where(F.size("gone") > 0)
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list("gone")).alias("gone"))
+        .select("key", F.inline(F.when(is_first, own).otherwise(whole)))
     )
-    return texts.join(removed, "key", "left").select("doc_id", "text", "gone").mapInArrow(
+    return texts.join(_by_text(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         _removed, f"doc_id {kind}, n_words long, n_removed long, kept_text string"
     )
