@@ -44,8 +44,13 @@ def dictionary_rules(
     return out.select(F.lit(table_name).alias("table_name"), "rule", F.col("v").cast("bigint").alias("violations"))
 
 
-def dangling_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-null reference has no parent row."""
-    refs = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("_ref"))
-    keys = parent.select(F.col(parent_col).alias("_ref")).distinct()
-    return refs.join(keys, "_ref", "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("v"))
+def dangling_references(references: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``table_name`` of ``references``, the rows whose ``key`` no parent row has.
+
+    Equal references are counted before the join, so a value that most rows refer to stays small.
+    """
+    counted = references.groupBy("table_name", *key).agg(F.count(F.lit(1)).alias("rows"))
+    missing = counted.join(parents.select(*key), key, "left_anti")
+    return missing.groupBy("table_name").agg(F.sum("rows").alias("violations")).select(
+        "table_name", F.lit("dangling_reference").alias("rule"), "violations"
+    )

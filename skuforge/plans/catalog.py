@@ -9,13 +9,14 @@ row per column) and the attribute cardinalities (one row per attribute).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
 from skuforge.functions.text import WHITESPACE
-from skuforge.operators.audit import dangling_count, dictionary_rules
+from skuforge.operators.audit import dangling_references, dictionary_rules, repeated_count
 from skuforge.operators.cleaning import apply_null_markers, text_columns
 from skuforge.operators.consolidate import build_products
 from skuforge.operators.dictionary import distinct_first_seen, size_domain
@@ -252,38 +253,58 @@ def read_table(spark: SparkSession, table: PublishedTable) -> DataFrame:
 
 
 def audit_tables(spark: SparkSession, tables: list[PublishedTable], single: list[str]) -> DataFrame:
-    """Violations per (table, rule) over written tables: ids, values, vectors and references."""
+    """Violations per (table, rule) over written tables: ids, values, vectors and references.
+
+    The references of all attributes are checked together, in one join with the dictionaries and
+    one with the products. Tables whose references all resolve have no row for that rule.
+    """
     by_name = {t.table_name: t for t in tables}
-    parts = []
-    dict_paths = [t for t in tables if t.kind == "dictionary"]
-    base_dicts = None
-    if dict_paths:
-        root = dict_paths[0].paths[0].rsplit("/", 1)[0]
-        # With a declared schema, dictionaries that are all empty can be read too.
-        base_dicts = spark.read.schema(DICTIONARY_SCHEMA).parquet(root)
-        parts.append(dictionary_rules(base_dicts, "dictionaries", ["attribute"], "id", True))
-    sizes = read_table(spark, by_name["sizes"])
-    parts.append(dictionary_rules(sizes, "sizes", [], "id", False))
     products = read_table(spark, by_name["product_data"])
-    from skuforge.operators.audit import repeated_count
-
-    parts.append(repeated_count(products, [], "id").select(F.lit("product_data").alias("table_name"), F.lit("repeated_id").alias("rule"), F.col("v").cast("bigint").alias("violations")))
-    for t in tables:
-        if t.kind == "bridge":
-            attr = t.table_name[len("product_data_") : -len("_map")]
-            b = read_table(spark, t)
-            d = base_dicts.where(F.col("attribute") == attr)
-            refs = dangling_count(b, "cleaned_id", products, "id").unionByName(dangling_count(b, f"{attr}_id", d, "id"))
-            parts.append(refs.agg(F.sum("v").cast("bigint").alias("violations")).select(F.lit(t.table_name).alias("table_name"), F.lit("dangling_reference").alias("rule"), "violations"))
-    for a in single:
-        col = f"{a}_id"
-        if col in products.columns and base_dicts is not None:
-            d = base_dicts.where(F.col("attribute") == a)
-            parts.append(dangling_count(products, col, d, "id").select(F.lit(f"product_data.{col}").alias("table_name"), F.lit("dangling_reference").alias("rule"), F.col("v").alias("violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sizes = read_table(spark, by_name["sizes"])
+    product_ids = repeated_count(products, [], "id").select(
+        F.lit("product_data").alias("table_name"),
+        F.lit("repeated_id").alias("rule"),
+        F.col("v").cast("bigint").alias("violations"),
+    )
+    found = dictionary_rules(sizes, "sizes", [], "id", False).unionByName(product_ids)
+    dictionaries = [t for t in tables if t.kind == "dictionary"]
+    if not dictionaries:
+        return found
+    root = dictionaries[0].paths[0].rsplit("/", 1)[0]
+    # With a declared schema, dictionaries that are all empty can be read too.
+    values = spark.read.schema(DICTIONARY_SCHEMA).parquet(root)
+    found = found.unionByName(dictionary_rules(values, "dictionaries", ["attribute"], "id", True))
+
+    bridges = [
+        spark.read.schema("cleaned_id bigint, value_id bigint")
+        .parquet(*t.paths)
+        .select(
+            F.lit(t.table_name).alias("table_name"),
+            F.lit(t.table_name[len("product_data_") : -len("_map")]).alias("attribute"),
+            "cleaned_id",
+            F.col("value_id").alias("id"),
+        )
+        for t in tables
+        if t.kind == "bridge" and t.row_count
+    ]
+    linked = [a for a in single if f"{a}_id" in products.columns]
+    to_values = [b.drop("cleaned_id") for b in bridges]
+    if linked:
+        ids = [
+            F.struct(
+                F.lit(f"product_data.{a}_id").alias("table_name"),
+                F.lit(a).alias("attribute"),
+                F.col(f"{a}_id").cast("bigint").alias("id"),
+            )
+            for a in linked
+        ]
+        to_values.append(products.select(F.inline(F.array(*ids))).where("id is not null"))
+    if to_values:
+        found = found.unionByName(dangling_references(reduce(DataFrame.unionByName, to_values), values, ["attribute", "id"]))
+    if bridges:
+        to_products = reduce(DataFrame.unionByName, bridges).select("table_name", F.col("cleaned_id").alias("id"))
+        found = found.unionByName(dangling_references(to_products, products, ["id"]))
+    return found
 
 
 def require_sound(spark: SparkSession, tables: list[PublishedTable], single: list[str]) -> None:
