@@ -21,6 +21,10 @@ from skuforge.llm.sentencepiece_codec import encode_documents
 from skuforge.session import checkpoint_root, scratch_folder
 from skuforge.sources.tables import read_table
 
+# Near copies share this part of their shingles of so many words.
+COPY_PERCENT = 80
+COPY_WORDS = 5
+
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     listed = sized(ids.toDF("listed_id"))
@@ -36,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with nearly the same word shingles, keep the one with the smallest id."""
     checkpoint_root(spark)
-    groups = similar_groups(docs).select("doc_id", "component_id").checkpoint()
+    groups = similar_groups(docs, COPY_PERCENT, COPY_WORDS).select("doc_id", "component_id").checkpoint()
     dropped = groups.where("not doc_id <=> component_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").join(dropped, "doc_id", "left_anti")
     # Rows that share an id are rare, so only their texts are shuffled.

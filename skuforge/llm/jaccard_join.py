@@ -14,7 +14,7 @@ Two sets are linked when their Jaccard similarity reaches a threshold. The searc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import floor
 
 import numpy as np
@@ -106,51 +106,56 @@ class Parts:
         return np.concatenate(out) if out else shingles[:0]
 
 
-def _sketches(docs: DataFrame, percent: int) -> DataFrame:
-    """Per row its number of shingles, a key of the whole set, and the keys of its parts."""
+def _sketches(docs: DataFrame, words: int) -> DataFrame:
+    """Per row a hash of its text, its number of shingles, a key of the whole set and its parity."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                sets = list(shingle_sets(block))
+                sets = list(shingle_sets(block, words))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first, len(block)),
+                        batch.column(2).slice(block.first, len(block)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(map(set_key, sets), pa.int64()),
-                        pa.array([parts.keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                         pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "parts", "parity"],
+                    ["doc_id", "text_hash", "n_shingles", "set_key", "parity"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, set_key long, parts array<long>, parity array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        sketch, f"doc_id {kind}, text_hash long, n_shingles long, set_key long, parity array<long>"
     )
 
 
-def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The shingles of each class, taken from the text of its first document."""
+def _of_classes(
+    docs: DataFrame, classes: DataFrame, words: int, values: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """``set_key`` and ``values`` of the shingles of each class, taken from its first document.
+
+    A class comes more than once if rows repeat both the id and the text of that document.
+    """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 wanted = batch.column(0)[block.first : block.last].to_pylist()
-                # An id may stand for several texts: only the one with the right key counts.
-                found = [(key, s) for key, s in zip(wanted, shingle_sets(block)) if set_key(s) == key]
+                # Texts may share a hash: only the one with the right key counts.
+                found = [(key, s) for key, s in zip(wanted, shingle_sets(block, words)) if set_key(s) == key]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([key for key, _ in found], pa.int64()),
-                        pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64())),
+                        pa.array([values(s).view(np.int64) for _, s in found], pa.list_(pa.int64())),
                     ],
-                    ["set_key", "shingles"],
+                    ["set_key", "values"],
                 )
 
-    first = sized(classes.select(F.col("doc_id").alias("first_id"), "set_key"))
-    texts = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_key", "text")
-    return texts.mapInArrow(fill, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+    first = sized(classes.select("first", "set_key"))
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    texts = docs.join(first, own == F.col("first")).select("set_key", "text")
+    return texts.mapInArrow(fill, "set_key long, values array<long>")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +180,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([a, b, pa.array(counts)], ["a", "b", "shared"])
 
 
-def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) that reach the threshold."""
     size = sizes.select("set_key", "n_shingles")
     close = (
@@ -185,7 +190,8 @@ def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int) -
         .checkpoint()
     )
     needed = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = _sets_of(docs, sizes.join(needed, "set_key", "left_semi")).checkpoint()
+    sets = _of_classes(docs, sizes.join(needed, "set_key", "left_semi"), words, lambda shingles: shingles)
+    sets = sets.dropDuplicates(["set_key"]).checkpoint()
     counted = (
         close.select("a", "b")
         .join(sets.toDF("b", "b_shingles"), "b")
@@ -197,18 +203,24 @@ def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int) -
     return counted.join(close, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
+    Texts are linked when their sets of shingles of ``words`` words are similar to ``percent``.
     ``component_id`` is the smallest id that can be reached by links, the row's own included.
     Texts that are null or have no words are linked with nothing. Ids may repeat; a row without an
     id takes part in linking, and its group is named by the ids of the others.
     """
     texts = docs.select("doc_id", "text")
-    sketches = _sketches(texts, percent).checkpoint()
+    sketches = _sketches(texts, words).checkpoint()
     filled = sketches.where("n_shingles > 0")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
-    parts = filled.groupBy("set_key").agg(F.explode(F.any_value("parts")).alias("part"))
+    classes = filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min("n_shingles").alias("n_shingles"),
+        F.min(F.struct("doc_id", "text_hash")).alias("first"),
+    )
+    # There are many parts: they are made from the texts again rather than saved with the sketches.
+    parts = _of_classes(texts, classes, words, Parts(percent).keys).select("set_key", F.explode("values").alias("part"))
     same_part = Window.partitionBy("part")
     shared = (
         parts.withColumns({"pivot": F.min("set_key").over(same_part), "last": F.max("set_key").over(same_part)})
@@ -217,7 +229,7 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
         .checkpoint()
     )
     with_pivot = shared.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = _linked(with_pivot, classes, texts, percent).checkpoint()
+    links = _linked(with_pivot, classes, texts, percent, words).checkpoint()
 
     groups = connected_components(links)
     grouped = shared.join(groups, F.col("set_key") == F.col("node"), "left").select(
@@ -243,7 +255,7 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
         .distinct()
         .join(with_pivot, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.union(_linked(across, classes, texts, percent)))
+    groups = connected_components(links.union(_linked(across, classes, texts, percent, words)))
 
     own = Window.partitionBy("group")
     named = (

@@ -29,22 +29,23 @@ def near_copies() -> list[tuple]:
     return [*rows, (-1, None), (-2, ""), (-3, " \n")]
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int) -> frozenset:
     words = SPACED.findall((text or "").lower())
-    return frozenset(tuple(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1))))
+    return frozenset(tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1))))
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("percent, size", [(90, 3), (80, 5)])
+def test_groups_equal_brute_force(spark, percent, size):
     rows = near_copies()
-    sets = {i: shingles(text) for i, text in rows}
+    sets = {i: shingles(text, size) for i, text in rows}
     group = {i: i for i in sets}
     for _ in range(8):
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = min(group[a], group[b])
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 as component_id", "1 as n_shingles")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, percent, size).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
