@@ -8,7 +8,7 @@ data, and encode the rest. Run it with ``run(spark, folder)``, the folder holdin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.llm.decontamination import find_contamination
@@ -26,9 +26,13 @@ COPY_PERCENT = 80
 COPY_WORDS = 5
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    listed = sized(ids.toDF("listed_id"))
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("listed_id")), "left_anti")
+def row_key() -> Column:
+    """Tells documents apart whose id repeats or is missing; those without an id sort last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return docs.join(sized(keys.toDF("listed")), row_key() == F.col("listed"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,23 +42,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with nearly the same word shingles, keep the one with the smallest id."""
+    """Of documents with nearly the same word shingles, keep the one with the smallest id.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
     checkpoint_root(spark)
-    groups = similar_groups(docs, COPY_PERCENT, COPY_WORDS).select("doc_id", "component_id").checkpoint()
-    dropped = groups.where("not doc_id <=> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").join(dropped, "doc_id", "left_anti")
-    # Rows that share an id are rare, so only their texts are shuffled.
-    single = without_ids(docs, dropped.union(repeated))
-    again = sized(repeated.toDF("listed_id"))
-    copies = docs.join(again, F.col("doc_id").eqNullSafe(F.col("listed_id")), "left_semi")
-    return single.union(copies.dropDuplicates(["doc_id"]))
+    groups = similar_groups(docs.select(row_key().alias("doc_id"), "text"), COPY_PERCENT, COPY_WORDS)
+    in_group = groups.where("n_shingles > 0").select("doc_id", (F.col("doc_id") != F.col("component_id")).alias("copy"))
+    in_group = in_group.checkpoint()
+    dropped = in_group.where("copy").select("doc_id").distinct()
+    repeated = in_group.where("not copy").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Rows that share an id and a text are rare, so only their texts are shuffled.
+    single = without_rows(docs, dropped.union(repeated))
+    again = docs.withColumn("key", row_key()).join(sized(repeated.toDF("key")), "key", "left_semi")
+    return single.union(again.dropDuplicates(["key"]).select(docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, but no others of the same id."""
     checkpoint_root(spark)
-    found = find_contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-    return without_ids(docs, found.select("doc_id").distinct())
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = find_contamination(keyed, read_table(spark, folder, "benchmark")).where("n_hit > 0")
+    return without_rows(docs, found.select("doc_id").distinct())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,15 @@ def test_longer_copies_are_dropped(spark):
     rows = [(1, numbered(0, 300)), (2, numbered(0, 345)), (3, numbered(0, 400))]
     assert kept(corpus_pipeline.keep_one_of_each_group, spark, rows[:2]) == rows[:1]
     assert kept(corpus_pipeline.keep_one_of_each_group, spark, rows[::2]) == rows[::2]
+
+
+def test_texts_that_share_an_id_are_judged_on_their_own(spark, tmp_path):
+    a, b, c, d = (numbered(first, first + 50) for first in (0, 100, 200, 300))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, d), (None, a), (None, numbered(400, 450)), (None, numbered(500, 550))]
+    single = [rows[i] for i in (0, 2, 4, 5, 7, 8)]
+    assert kept(corpus_pipeline.keep_one_of_each_group, spark, rows) == sorted(single, key=str)
+
+    items = [(1, c), (2, rows[7][1])]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [rows[i] for i in (0, 2, 5, 8)]
+    assert kept(corpus_pipeline.drop_benchmark_texts, spark, single, str(tmp_path)) == sorted(clean, key=str)
