@@ -71,7 +71,7 @@ class LanguageModel:
     bits: np.ndarray
 
     def code_lengths(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per language for each text, and how many of its symbols are letters."""
+        """Bits per language for each text, and how many of its symbols are not 0."""
         symbols, packed = contexts(block)
         # After anything but a letter, further such symbols say nothing about the language.
         telling = (symbols > 0) | (packed & (SYMBOLS - 1) > 0)
@@ -182,20 +182,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
+        names = np.array(model.languages, object)
         for batch in batches:
             for block in text_blocks(batch.column(place)):
                 bits, letters = model.code_lengths(block)
-                best = np.where(letters > 0, bits.argmin(1), len(model.languages))
                 least = bits.min(1)
                 chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
                 found = [
-                    pa.array(names[best], pa.string()),
-                    pa.array(np.where(letters > 0, chance, 0.0)),
-                    pa.array(np.where(letters > 0, least / np.maximum(letters, 1), np.nan), from_pandas=True),
+                    pa.array(names[bits.argmin(1)], pa.string()),
+                    pa.array(chance),
+                    pa.array(least / np.maximum(letters, 1)),
                 ]
                 part = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays([*part.columns, *found], [*columns, *own])
 
     added = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_symbol", "double")
-    return kept.mapInArrow(identify, StructType([*kept.schema.fields, *added.fields]))
+    found = kept.mapInArrow(identify, StructType([*kept.schema.fields, *added.fields]))
+    # Symbols beyond ASCII include dashes, currency signs and emoji, which are in no language.
+    has_letter = F.col("text").rlike(r"\p{L}")
+    return found.withColumns(
+        {
+            "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
+            "score": F.when(has_letter, F.col("score")).otherwise(0.0),
+            "bits_per_symbol": F.when(has_letter, F.col("bits_per_symbol")),
+        }
+    )

@@ -50,7 +50,7 @@ def test_languages(spark):
     rng = random.Random(5)
     words = {"en": ["the", "of", "with", "thing"], "de": ["der", "und", "schön", "nicht"]}
     rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i in range(60) for lang in words]
-    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !?", "de")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !?", "de"), (902, "— 5 € • 😀", "de")], "doc_id long, text string, lang string")
     found = identify_languages(docs, learn_languages(docs.where("doc_id < 40"))).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") and 0 <= r.score <= 1 for r in found)
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs.where("false"))).collect()} == {"und"}
