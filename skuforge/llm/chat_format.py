@@ -2,8 +2,9 @@
 
 Every assistant turn becomes an example of its own: all turns before it are context, and only that
 reply is trained on. The examples of a conversation share their context, so the formatted
-conversation is stored once, and an example says how many of its characters it reads. Its size then
-grows with the conversation, not with the square of its length.
+conversation is stored once, and an example says how many of its characters it reads. What is
+shuffled and stored then grows with the conversation, not with the square of its length;
+``example_texts`` writes the examples out in full.
 
 A turn is written as ``<|role|>``, a new line, the text, ``<|end|>`` and a new line. Inside roles
 and texts the characters ``&``, ``<``, ``[`` and ``|`` are escaped, so no text can forge a mark of
@@ -100,12 +101,32 @@ def transcript_turns(transcript: Column) -> Column:
     )
 
 
+def example_texts(transcripts: DataFrame, examples: DataFrame) -> DataFrame:
+    """One row per example: ``conv_id``, ``position``, its whole ``text`` from the first turn on,
+    and the loss mask, the characters ``reply_start`` to ``reply_end`` (exclusive) of that text."""
+    context = F.substring("transcript", F.lit(1), F.col("context_chars"))
+    whole = transcripts.withColumnRenamed("conv_id", "_id")
+    return examples.join(whole, F.col("conv_id").eqNullSafe(F.col("_id"))).select(
+        "conv_id",
+        "position",
+        F.concat(context, "header", "reply", F.lit(TURN_END)).alias("text"),
+        "reply_start",
+        "reply_end",
+    )
+
+
 def read_back(transcripts: DataFrame, examples: DataFrame) -> DataFrame:
-    """Per conversation, what its formatted form holds: ``turns``, the trained ``loss_text`` (all
-    replies in order) and ``formatted_chars``, the length of all its examples together."""
-    trained = examples.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "reply"))).alias("replies"),
-        F.sum(F.col("reply_end") + len(TURN_END)).alias("formatted_chars"),
+    """Per conversation, what its formatted form holds: ``turns``, the ``loss_text`` under the masks
+    of its examples in order, and ``formatted_chars``, the length of all its examples together."""
+    masked = F.substring("text", F.col("reply_start") + 1, F.col("reply_end") - F.col("reply_start"))
+    trained = (
+        example_texts(transcripts, examples)
+        .select("conv_id", "position", masked.alias("reply"), F.length("text").cast("long").alias("chars"))
+        .groupBy("conv_id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("position", "reply"))).alias("replies"),
+            F.sum("chars").alias("formatted_chars"),
+        )
     )
     joined = transcripts.withColumnRenamed("conv_id", "_id").join(
         trained, F.col("_id").eqNullSafe(F.col("conv_id")), "left"

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 import sentencepiece
 
-from skuforge.llm.chat_format import conversation_digests, format_conversations, read_back, reply_examples
+from skuforge.llm.chat_format import conversation_digests, example_texts, format_conversations, read_back, reply_examples
 from skuforge.llm.language_id import identify_languages, learn_languages
 from skuforge.llm.pii import detect_pii, find_spans
 from skuforge.llm.quality_rules import binomial_tail
@@ -78,6 +78,11 @@ def test_conversations_read_back(spark):
     assert (back[1].loss_text, back[2].loss_text) == (forged + "b", "")
     whole = {r.conv_id: r.transcript for r in transcripts.collect()}
     assert all(whole[r.conv_id][r.reply_start : r.reply_end] == r.reply for r in examples.collect())
+    texts = {(r.conv_id, r.position): r for r in example_texts(transcripts, examples).collect()}
+    assert sorted(texts) == [(1, 2), (1, 4)]
+    assert texts[1, 4].text == whole[1] and whole[1].startswith(texts[1, 2].text)
+    assert texts[1, 4].text[texts[1, 4].reply_start : texts[1, 4].reply_end] == "b"
+    assert back[1].formatted_chars == sum(len(r.text) for r in texts.values())
     assert conversation_digests(talks.where("false")).count() == 0
 
 
