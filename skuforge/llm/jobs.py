@@ -11,11 +11,13 @@ from skuforge.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    lexical_search,
     phrase_dedup,
     pii,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
+    whitening,
 )
 from skuforge.llm.text_stats import BASE_COUNTS, document_stats
 from skuforge.session import checkpoint_root
@@ -121,3 +123,17 @@ def phrase_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words repeat an earlier passage, and a digest of the rest."""
     cleaned = phrase_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def lexical_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark text."""
+    checkpoint_root(spark)
+    return lexical_search.rank_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four main components, each scaled to unit variance."""
+    vectors = whitening.grid_vectors(read_table(spark, folder, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
