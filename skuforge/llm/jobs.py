@@ -17,6 +17,7 @@ from skuforge.llm import (
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
+    suffix_dedup,
     whitening,
 )
 from skuforge.llm.text_stats import BASE_COUNTS, document_stats
@@ -137,3 +138,9 @@ def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable embedding along the four main components, each scaled to unit variance."""
     vectors = whitening.grid_vectors(read_table(spark, folder, "embeddings"))
     return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
+def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its bytes lie in recurring passages, and a digest of the others."""
+    cleaned = suffix_dedup.remove_recurring_strings(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +20,31 @@ def sized(ids: DataFrame, weight: Column | None = None, most: int = BROADCAST_RO
     saved = ids.checkpoint()
     rows = saved.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0]
     return F.broadcast(saved) if (rows or 0) <= most else saved
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each row that touch or overlap."""
+    for batch in batches:
+        ranges = batch.column(1)
+        row = pc.list_parent_indices(ranges).to_numpy().astype(np.int64) << 32
+        first, last = (row + ranges.flatten().field(i).to_numpy() for i in (0, 1))
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], np.maximum.accumulate(last[order])
+        begin = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1)[: len(first)])
+        first, last = first[begin], last[np.append(begin[1:], len(last)) - 1]
+        ends = np.searchsorted(first >> 32, np.arange(len(batch) + 1)).astype(np.int32)
+        merged = pa.StructArray.from_arrays(
+            [pa.array(first & 0xFFFFFFFF), pa.array(last & 0xFFFFFFFF)], ["first", "last"]
+        )
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), merged)], ["key", "ranges"]
+        )
+
+
+def range_lists(ranges: DataFrame) -> DataFrame:
+    """Ranges in texts (``key``, ``first``, ``last``) as one list for each text, ready to join.
+
+    A passage of any length is one range, so the lists are short next to the texts.
+    """
+    lists = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    return sized(lists.mapInArrow(_merged, "key long, ranges array<struct<first:long,last:long>>"), F.size("ranges"))

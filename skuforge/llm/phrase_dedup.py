@@ -20,12 +20,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuforge.llm.joins import sized
-from skuforge.llm.textblocks import TextBlock, inside_one_text, text_blocks, window_hashes
+from skuforge.llm.joins import range_lists, sized
+from skuforge.llm.textblocks import TextBlock, inside_one_text, least_over, text_blocks, window_hashes
 from skuforge.session import scratch_folder
 
 WINDOW = 20
@@ -35,16 +34,6 @@ REACH = WINDOW - GRAM + 1
 SHARD_SEGMENTS = 4_000
 
 
-def _least_over(values: np.ndarray, size: int) -> np.ndarray:
-    """Smallest of every ``size`` consecutive values."""
-    reach = 1
-    while reach < size:
-        shift = min(reach, size - reach)
-        values = np.minimum(values[:-shift], values[shift:])
-        reach += shift
-    return values
-
-
 def anchor_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share an anchor: text, first window, last window, anchor, and whether
     windows may repeat inside the run. Windows are numbered from the first word of their text."""
@@ -54,7 +43,7 @@ def anchor_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         empty = np.empty(0, np.int64)
         return empty, empty, empty, empty, empty.astype(bool)
     grams = window_hashes(block.hashes(words), GRAM)
-    least = _least_over(grams, REACH)[windows]
+    least = least_over(grams, REACH)[windows]
     text = words.text_of[windows]
     place = windows - words.bounds[text]
     new = np.ones(len(windows), bool)
@@ -90,34 +79,6 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([key, pa.ListArray.from_arrays(pa.array(ends), runs)], ["key", "runs"])
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ranges of each row that touch or overlap."""
-    for batch in batches:
-        ranges = batch.column(1)
-        row = pc.list_parent_indices(ranges).to_numpy().astype(np.int64) << 32
-        first, last = (row + ranges.flatten().field(i).to_numpy() for i in (0, 1))
-        order = np.argsort(first, kind="stable")
-        first, last = first[order], np.maximum.accumulate(last[order])
-        begin = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1)[: len(first)])
-        first, last = first[begin], last[np.append(begin[1:], len(last)) - 1]
-        ends = np.searchsorted(first >> 32, np.arange(len(batch) + 1)).astype(np.int32)
-        merged = pa.StructArray.from_arrays(
-            [pa.array(first & 0xFFFFFFFF), pa.array(last & 0xFFFFFFFF)], ["first", "last"]
-        )
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), merged)], ["key", "ranges"]
-        )
-
-
-def _by_text(ranges: DataFrame) -> DataFrame:
-    """Ranges of windows (``key``, ``first``, ``last``) as one list for each text, ready to join.
-
-    A passage of any length is one range, so the lists are short next to the texts.
-    """
-    lists = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return sized(lists.mapInArrow(_merged, "key long, ranges array<struct<first:long,last:long>>"), F.size("ranges"))
-
-
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each run inside the given ranges of a text, between single spaces."""
     for batch in batches:
@@ -238,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = runs.select("key", F.inline("runs"))
     recurring = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     cut = (
-        texts.join(_by_text(runs.join(sized(recurring), "anchor")), "key")
+        texts.join(range_lists(runs.join(sized(recurring), "anchor")), "key")
         .select("key", "doc_id", "text", "ranges")
         .mapInArrow(_segments, f"key long, doc_id {kind}, start long, last long, anchor long, segment string")
         .withColumn("segment_key", F.xxhash64("segment"))
@@ -262,6 +223,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .join(resolved, ["anchor", "segment_key"])
         .select("key", F.inline(F.when(is_first, own).otherwise(whole)))
     )
-    return texts.join(_by_text(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return texts.join(range_lists(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         _removed, f"doc_id {kind}, n_words long, n_removed long, kept_text string"
     )

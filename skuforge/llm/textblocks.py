@@ -138,6 +138,16 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def least_over(values: np.ndarray, size: int) -> np.ndarray:
+    """Smallest of every ``size`` consecutive values."""
+    reach = 1
+    while reach < size:
+        shift = min(reach, size - reach)
+        values = np.minimum(values[:-shift], values[shift:])
+        reach += shift
+    return values
+
+
 def inside_one_text(words: Words, size: int) -> np.ndarray:
     """For each run of ``size`` consecutive words of the block, whether it lies in one text."""
     n = len(words.starts) - size + 1
