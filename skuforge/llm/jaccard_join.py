@@ -3,33 +3,37 @@
 Two sets are linked when their Jaccard similarity reaches a threshold. The search is exact:
 
 1. Documents with equal sets form one class; from then on each class counts once.
-2. Sizes and threshold bound how many shingles two linked sets can differ in. Cut into one part
-   more than that, the sets must agree on a whole part, so only classes that share a part are
-   candidates. Parts hold several shingles, which unrelated texts do not share.
-3. Of each part, every class is first compared with one pivot. The overlap is the product of the
-   pivot's row and a block of the incidence matrix of documents by shingles.
-4. Classes that share a part but are in different groups after that are compared one by one,
-   except where the parities of their shingle counts show that they differ in too many.
+2. All classes put their shingles in the same order, from rare to common. Two linked sets differ in
+   so few shingles that they share one of their first ones, so only these are keys of the join.
+3. Of the classes with a key, each is first compared with one pivot. Candidates whose sizes or
+   shingle parities rule out a link are dropped before any set is moved.
+4. The overlaps of a pivot with its candidates are a product of its row and a block of the incidence
+   matrix of documents by shingles. Each set is sent once for each block.
+5. Classes that share a key but are in different groups after that are compared in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import floor
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from skuforge.llm.joins import sized
 from skuforge.llm.textblocks import TextBlock, lower_table, mix, text_blocks, window_hashes
 from skuforge.operators.components import connected_components
+from skuforge.session import scratch_folder
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
 PARITY_BITS = 512
+# Hash buckets in which shingles are counted, and parts in which the counts are added up.
+COUNTERS = 1 << 21
+COUNTER_PARTS = 64
+# Candidates that a pivot is compared with in one task.
+BLOCK_SETS = 2_000
 
 _LOWER = lower_table()
 
@@ -64,46 +68,40 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-class Parts:
-    """Cuts sets into parts of which two linked sets share at least one.
+def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """For each of ``COUNTERS`` hash buckets how many documents hold a shingle of it, as a level
+    that rises by four whenever the count doubles."""
 
-    Sizes are split into steps so wide that linked sets lie in the same or in neighbouring steps.
-    Each set is cut once for each such pair of steps, by ranges of the hash.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                for shingles in shingle_sets(block, words):
+                    total[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)] += 1
+        parts = total.astype(np.uint32).reshape(COUNTER_PARTS, -1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([part.tobytes() for part in parts])], ["part", "counts"]
+        )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        levels = [np.floor(4 * np.log2(counts + 1)).astype(np.uint8).tobytes() for counts in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
-        self.steps = [1]
-
-    def _step(self, size: int) -> int:
-        while self.steps[-1] <= size or len(self.steps) < 3:
-            self.steps.append(floor(self.steps[-1] * 100 / self.percent) + 1)
-        return int(np.searchsorted(self.steps, size, "right")) - 1
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """A key for each part; equal keys mean equal parts."""
-        step = self._step(len(shingles))
-        self._step(self.steps[step + 1] if step + 1 < len(self.steps) else len(shingles) * 2)
-        self._step(self.steps[step + 1])
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
-        out = []
-        for pair in (step - 1, step):
-            largest = self.steps[pair + 2] - 1
-            differ = floor(2 * largest * (100 - self.percent) / (100 + self.percent))
-            if pair < 0 or not differ:
-                continue  # linked sets of these sizes are equal
-            count = differ + 1
-            edges = np.arange(count, dtype=np.uint64) * np.uint64((1 << 64) // count)
-            cuts = np.append(np.searchsorted(shingles, edges), len(shingles))
-            own = mix(np.arange(count, dtype=np.uint64) + np.uint64(pair << 32))
-            filled = cuts[1:] > cuts[:-1]
-            out.append(mix(total[cuts[1:]] - total[cuts[:-1]] + own)[filled])
-            if not filled.all():
-                # Two sets may agree on an empty part only. The lowest shingles of such sets then
-                # serve as keys: linked sets share one of those.
-                lowest = len(shingles) - -(-len(shingles) * self.percent // 100) + 1
-                out.append(shingles[:lowest])
-        return np.concatenate(out) if out else shingles[:0]
+    schema = "part int, {} binary"
+    counted = docs.select("text").mapInArrow(count, schema.format("counts")).repartition("part")
+    rows = sorted(counted.mapInArrow(add, schema.format("levels")).collect())
+    return np.frombuffer(b"".join(row.levels for row in rows), np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
+
+
+def rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, of which a set linked with it must have one."""
+    shared = -(-len(shingles) * percent // 100)
+    order = np.lexsort((shingles, levels[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]))
+    return shingles[order[: len(shingles) - shared + 1]]
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -159,48 +157,61 @@ def _of_classes(
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared shingles of each pair: the row of ``a`` times the incidence of a block of ``b``."""
+    """Shared shingles of each pivot and its candidates, which follow it in the input."""
+    pivot, block, key = np.empty(0, np.int64), None, None
     for batch in batches:
-        for first in range(0, len(batch), 512):
-            block = batch.slice(first, 512)
-            a, b = (block.column(name) for name in ("a", "b"))
-            left, right = (block.column(name) for name in ("a_shingles", "b_shingles"))
-            columns, place = np.unique(np.asarray(right.flatten()), return_inverse=True)
-            rows = np.concatenate(([0], np.cumsum(right.value_lengths().to_numpy())))
-            in_pivot = np.zeros(len(columns), bool)
-            counts, last = np.zeros(len(block), np.int64), None
-            for i, key in enumerate(a.to_pylist()):
-                if key != last:
-                    in_pivot[:] = False
-                    pivot = np.asarray(left[i].values)
-                    at = np.minimum(np.searchsorted(columns, pivot), len(columns) - 1)
-                    in_pivot[at[columns[at] == pivot]] = True
-                    last = key
-                counts[i] = in_pivot[place[rows[i] : rows[i + 1]]].sum()
-            yield pa.RecordBatch.from_arrays([a, b, pa.array(counts)], ["a", "b", "shared"])
-
-
-def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (``a``, ``b``) that reach the threshold."""
-    size = sizes.select("set_key", "n_shingles")
-    close = (
-        pairs.join(size.toDF("a", "a_size"), "a")
-        .join(size.toDF("b", "b_size"), "b")
+        of, share, node, sets = (batch.column(name) for name in ("a", "share", "b", "shingles"))
+        values, rows = sets.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
+        blocks = list(zip(of.to_pylist(), share.to_pylist()))
+        heads = [i for i, own in enumerate(blocks) if own != (blocks[i - 1] if i else block)]
+        counts = np.zeros(len(batch), np.int64)
+        for begin, end in zip([0, *heads], [*heads, len(batch)]):
+            if begin in heads:
+                pivot = values[rows[begin] : rows[begin + 1]]
+            if end > begin and len(pivot):
+                part = values[rows[begin] : rows[end]]
+                at = np.minimum(np.searchsorted(pivot, part), len(pivot) - 1)
+                found = np.concatenate(([0], np.cumsum(pivot[at] == part)))
+                counts[begin:end] = np.diff(found[rows[begin : end + 1] - rows[begin]])
+        block = blocks[-1] if blocks else block
+        yield pa.RecordBatch.from_arrays([of, node, pa.array(counts)], ["a", "b", "shared"])
+
+
+def _possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes (``a``, ``b``) whose sizes and parities allow a link, with their sizes."""
+    left, right = (known.toDF(side, f"{side}_size", f"{side}_parity") for side in ("a", "b"))
+    differ = sum(
+        F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i))))
+        for i in range(PARITY_BITS // 64)
+    )
+    return (
+        pairs.join(right, "b")
+        .join(left, "a")
         .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        .checkpoint()
+        .where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
+        .select("a", "b", "a_size", "b_size")
     )
-    needed = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = _of_classes(docs, sizes.join(needed, "set_key", "left_semi"), words, lambda shingles: shingles)
-    sets = sets.dropDuplicates(["set_key"]).checkpoint()
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Those of the possible pairs that reach the threshold."""
+    pairs = pairs.checkpoint()
+    # A pivot of very many candidates is sent to several tasks with a share of them each.
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("shares"))
+    own = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
+    pivots = blocks.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.col("a").alias("b"))
+    wanted = own.union(pivots)
+    needed = classes.join(wanted.select(F.col("b").alias("set_key")).distinct(), "set_key", "left_semi")
+    sets = _of_classes(docs, needed, words, lambda shingles: np.sort(shingles.view(np.int64))).toDF("b", "shingles")
     counted = (
-        close.select("a", "b")
-        .join(sets.toDF("b", "b_shingles"), "b")
-        .join(sets.toDF("a", "a_shingles"), "a")
-        .select("a", "b", "a_shingles", "b_shingles")
+        wanted.join(sets, "b")
+        .repartition("a", "share")
+        .sortWithinPartitions("a", "share", F.col("a") != F.col("b"))
+        .select("a", "share", "b", "shingles")
         .mapInArrow(_overlaps, "a long, b long, shared long")
     )
     union = F.col("a_size") + F.col("b_size") - F.col("shared")
-    return counted.join(close, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return counted.join(pairs, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -211,6 +222,7 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: in
     Texts that are null or have no words are linked with nothing. Ids may repeat; a row without an
     id takes part in linking, and its group is named by the ids of the others.
     """
+    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     sketches = _sketches(texts, words).checkpoint()
     filled = sketches.where("n_shingles > 0")
@@ -219,50 +231,37 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: in
         F.min("n_shingles").alias("n_shingles"),
         F.min(F.struct("doc_id", "text_hash")).alias("first"),
     )
-    # There are many parts: they are made from the texts again rather than saved with the sketches.
-    parts = _of_classes(texts, classes, words, Parts(percent).keys).select("set_key", F.explode("values").alias("part"))
-    same_part = Window.partitionBy("part")
-    shared = (
-        parts.withColumns({"pivot": F.min("set_key").over(same_part), "last": F.max("set_key").over(same_part)})
-        .where("pivot != last")
-        .select("set_key", "part", "pivot")
-        .checkpoint()
-    )
-    with_pivot = shared.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = _linked(with_pivot, classes, texts, percent, words).checkpoint()
-
-    groups = connected_components(links)
-    grouped = shared.join(groups, F.col("set_key") == F.col("node"), "left").select(
-        "part", "set_key", F.coalesce("component", "set_key").alias("group")
-    )
-    apart = (
-        grouped.withColumns({"low": F.min("group").over(same_part), "high": F.max("group").over(same_part)})
-        .where("low != high")
-        .select("part", "set_key", "group")
-    )
     known = filled.groupBy("set_key").agg(F.min("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
-    apart = apart.join(known, "set_key").select("part", "set_key", "group", "size", "parity").checkpoint()
-    differ = sum(
-        F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i))))
-        for i in range(PARITY_BITS // 64)
+    levels = spark.sparkContext.broadcast(shingle_counts(texts, words))
+    path = scratch_folder(spark, "rare-shingles")
+    _of_classes(texts, classes, words, lambda shingles: rarest(shingles, levels.value, percent)).write.parquet(path)
+    keys = spark.read.parquet(path).select("set_key", F.explode("values").alias("key"))
+    several = keys.groupBy("key").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
+    members = keys.join(several.where("pivot != last"), "key").select("key", "set_key", "pivot").checkpoint()
+
+    with_pivot = members.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    links = _linked(_possible(with_pivot, known, percent), classes, texts, percent, words).checkpoint()
+    groups = connected_components(links)
+    grouped = members.join(groups, F.col("set_key") == F.col("node"), "left").select(
+        "key", "set_key", F.coalesce("component", "set_key").alias("group")
     )
+    split = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    apart = grouped.join(split.select("key"), "key").checkpoint()
     across = (
-        apart.toDF("part", "a", "a_group", "a_size", "a_parity")
-        .join(apart.toDF("part", "b", "b_group", "b_size", "b_parity"), "part")
+        apart.toDF("key", "a", "a_group")
+        .join(apart.toDF("key", "b", "b_group"), "key")
         .where("a < b and a_group != b_group")
-        .where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
         .select("a", "b")
         .distinct()
         .join(with_pivot, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.union(_linked(across, classes, texts, percent, words)))
+    groups = connected_components(links.union(_linked(_possible(across, known, percent), classes, texts, percent, words)))
 
-    own = Window.partitionBy("group")
-    named = (
-        classes.join(groups, F.col("set_key") == F.col("node"), "left")
-        .withColumn("group", F.coalesce("component", "set_key"))
-        .select("set_key", F.min("doc_id").over(own).alias("component_id"))
+    grouped = classes.join(groups, F.col("set_key") == F.col("node"), "left").select(
+        "set_key", "doc_id", F.coalesce("component", "set_key").alias("group")
     )
+    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named = grouped.join(least, "group").select("set_key", "component_id")
     return sketches.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
