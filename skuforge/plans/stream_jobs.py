@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skuforge.session import scratch_folder
 from skuforge.sources.tables import deliveries
 from skuforge.streaming import jobs as SJ
+from skuforge.streaming.completeness import incomplete_deliveries, stream_deliveries_in_time
+from skuforge.streaming.offers import current_offers, stream_current_offers
 from skuforge.streaming.sources import folder_table_stream
 
 
@@ -56,3 +58,22 @@ def streaming_catalogue_load_job(spark: SparkSession, folder: str) -> DataFrame:
         encoder_dir=encoder_folder(spark),
     )
     return row_counts(spark, current_manifest(spark, f"{base}/warehouse"))
+
+
+def current_offers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest price and stock of every size variant after all lines have streamed in."""
+    base = scratch_folder(spark, "current-offers")
+    stream_current_offers(folder_table_stream(spark, folder, "catalogue_rows"), f"{base}/out", f"{base}/checkpoint")
+    return current_offers(spark, f"{base}/out")
+
+
+def delivery_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose declared lines have not all arrived in time, both tables read as streams."""
+    base = scratch_folder(spark, "completeness")
+    stream_deliveries_in_time(
+        folder_table_stream(spark, folder, "deliveries"),
+        folder_table_stream(spark, folder, "catalogue_rows"),
+        f"{base}/out",
+        f"{base}/checkpoint",
+    )
+    return incomplete_deliveries(spark, f"{base}/out")
