@@ -78,6 +78,6 @@ def sanitize_identifier(c: Column | str, max_length: int = 63) -> Column:
     (one for one), put ``col_`` before a leading digit, then keep the first ``max_length``
     characters.
     """
-    base = F.regexp_replace(F.lower(strip_ws(c)), r"(?U)[^\w]", "_")
+    base = F.regexp_replace(F.lower(strip_ws(c)), r"[^\p{L}\p{Nd}_]", "_")
     prefixed = F.when(base.rlike(r"(?U)^\d"), F.concat(F.lit("col_"), base)).otherwise(base)
     return F.substring(prefixed, 1, max_length)

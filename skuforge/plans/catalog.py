@@ -261,12 +261,15 @@ def audit_tables(spark: SparkSession, tables: list[PublishedTable], single: list
     by_name = {t.table_name: t for t in tables}
     products = read_table(spark, by_name["product_data"])
     sizes = read_table(spark, by_name["sizes"])
-    product_ids = repeated_count(products, [], "id").select(
-        F.lit("product_data").alias("table_name"),
-        F.lit("repeated_id").alias("rule"),
-        F.col("v").cast("bigint").alias("violations"),
-    )
-    found = dictionary_rules(sizes, "sizes", [], "id", False).unionByName(product_ids)
+    found = dictionary_rules(sizes, "sizes", [], "id", False)
+    for name, table in (("product_data", products), ("rawdata", read_table(spark, by_name["rawdata"]))):
+        found = found.unionByName(
+            repeated_count(table, [], "id").select(
+                F.lit(name).alias("table_name"),
+                F.lit("repeated_id").alias("rule"),
+                F.col("v").cast("bigint").alias("violations"),
+            )
+        )
     dictionaries = [t for t in tables if t.kind == "dictionary"]
     if not dictionaries:
         return found

@@ -39,7 +39,8 @@ from skuforge.plans.catalog import (
 from skuforge.plans.publication import PublishedTable, current_manifest, new_run_id, publish, run_folder
 
 
-def _long_dictionary(spark: SparkSession, tables: list[PublishedTable]) -> DataFrame:
+def long_dictionary(spark: SparkSession, tables: list[PublishedTable]) -> DataFrame:
+    """All published dictionaries in one table: ``attribute, value_id, value, embedding``."""
     parts = [
         read_table(spark, t).select(F.lit(t.table_name).alias("attribute"), F.col("id").alias("value_id"), "value", "embedding")
         for t in tables
@@ -51,6 +52,20 @@ def _long_dictionary(spark: SparkSession, tables: list[PublishedTable]) -> DataF
     return out
 
 
+def long_bridges(spark: SparkSession, tables: list[PublishedTable]) -> DataFrame:
+    """All published bridges in one table: ``attribute, product_id, value_id``."""
+    out = spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
+    for t in tables:
+        if t.kind == "bridge":
+            attribute = t.table_name[len("product_data_") : -len("_map")]
+            out = out.unionByName(
+                read_table(spark, t).select(
+                    F.lit(attribute).alias("attribute"), F.col("cleaned_id").alias("product_id"), F.col(f"{attribute}_id").alias("value_id")
+                )
+            )
+    return out
+
+
 def _align(old: DataFrame, new_text: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Give the earlier table and the new text rows one schema.
 
@@ -89,6 +104,35 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def bridge_attributes(tables: list[PublishedTable]) -> list[str]:
+    """Attributes that have a bridge table."""
+    return [t.table_name[len("product_data_") : -len("_map")] for t in tables if t.kind == "bridge"]
+
+
+def _with_raw_rows(spark: SparkSession, table: PublishedTable, new_rows: DataFrame, base: str, cfg: CatalogueConfig) -> PublishedTable:
+    """``rawdata`` after appending rows, with ids after the largest one. Earlier files stay, unless a
+    column has to change its type."""
+    old = read_table(spark, table)
+    numbered = with_source_ids(new_rows, list(cfg.order_columns), start=_max(old, "id") + 1)
+    old, new, rewritten = _align(old, numbered)
+    path = f"{base}/rawdata"
+    rows = write_counted(old.unionByName(new) if rewritten else new, path)["rows"]
+    if rewritten:
+        return PublishedTable("rawdata", "raw", (path,), rows)
+    return PublishedTable("rawdata", "raw", (*table.paths, path) if rows else tuple(table.paths), table.row_count + rows)
+
+
+def _with_sizes(spark: SparkSession, table: PublishedTable, new_rows: DataFrame, base: str, cfg: CatalogueConfig) -> PublishedTable:
+    """``sizes`` after adding the sizes of new rows that it lacks, in order of first appearance."""
+    old = read_table(spark, table).select(F.col("id").alias("size_id"), "value")
+    lines = new_rows.withColumn("_line", F.struct(*cfg.order_columns))
+    wanted = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line").select(F.col("size_id").alias("_req"), "value")
+    added = append_new_values(old, wanted, ["_req"], group_cols=(), id_col="size_id")
+    path = f"{base}/sizes"
+    rows = write_counted(old.unionByName(added.select("size_id", "value")).withColumnRenamed("size_id", "id"), path)["rows"]
+    return PublishedTable("sizes", "sizes", (path,), rows)
+
+
 def incremental_load(
     spark: SparkSession,
     warehouse: str,
@@ -102,31 +146,30 @@ def incremental_load(
     Raw and product rows are appended with ids after the existing maxima (a key in both
     batches gives two products). Dictionaries and sizes gain only absent values, after their
     maxima. Bridges gain only new pairs. Every product whose stored key the new batch links
-    takes the new id in each single-valued attribute; an attribute that turns multi-valued gains
-    a bridge table and keeps its id column.
+    takes the new id in each single-valued attribute. An attribute that turns multi-valued gains a
+    bridge table and keeps its id column; one that has a bridge keeps getting its links there.
     """
     tables = current_manifest(spark, warehouse)
     if not tables:
         raise LoadError("no earlier publication to load onto")
     validate_columns(new_rows, cfg)
     by_name = {t.table_name: t for t in tables}
-    raw_old = read_table(spark, by_name["rawdata"])
     products_old = read_table(spark, by_name["product_data"])
-    sizes_old = read_table(spark, by_name["sizes"])
-    dict_old = _long_dictionary(spark, tables)
+    dict_old = long_dictionary(spark, tables)
     order = list(cfg.order_columns)
 
     cat = apply_null_markers(new_rows, cfg.null_tokens)
-    raw_base = _max(raw_old, "id")
-    with_ids = with_source_ids(cat, order, start=raw_base + 1)
-    raw_old, raw_new, raw_rewritten = _align(raw_old, with_ids)
+    lines = cat.withColumn("_line", F.struct(*order))
 
     prod_base = _max(products_old, "id")
     products_new = build_products(cat, cfg).withColumn("product_order", F.col("product_order") + F.lit(prod_base))
     attributes = [a for a in cfg.attributes if a in products_new.columns]
     single, multi = split_cardinality(detect_cardinality(products_new, attributes))
+    # Readers of a bridge find all links of its attribute there, also those of single values.
+    multi = [a for a in attributes if a in multi or a in bridge_attributes(tables)]
+    single = [a for a in single if a not in multi]
 
-    seeds = distinct_first_seen(dictionary_tokens(with_ids, cfg)).select("attribute", "value", "first_seen_rank")
+    seeds = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line").select("attribute", "value", "first_seen_rank")
     seeded_added = append_new_values(dict_old, seeds, ["first_seen_rank"])
     seeded_added = embed_values(seeded_added, known_vectors, encoder_dir, cfg.embedding_dim)
     dict_mid = dict_old.unionByName(seeded_added.select("attribute", "value_id", "value", "embedding"))
@@ -162,56 +205,25 @@ def incremental_load(
         pairs = bridge_links(products_new, dict_new, multi, cfg, targets=targets)
     else:
         pairs = spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
-    old_bridge = [t for t in tables if t.kind == "bridge"]
-    existing_pairs = spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
-    for t in old_bridge:
-        attr = t.table_name[len("product_data_") : -len("_map")]
-        existing_pairs = existing_pairs.unionByName(
-            read_table(spark, t).select(F.lit(attr).alias("attribute"), F.col("cleaned_id").alias("product_id"), F.col(f"{attr}_id").alias("value_id"))
-        )
+    existing_pairs = long_bridges(spark, tables)
     new_pairs = pairs.join(existing_pairs, ["attribute", "product_id", "value_id"], "left_anti")
 
-    sizes_req = size_domain(size_tokens(with_ids, cfg))
-    sizes_added = append_new_values(
-        sizes_old.select(F.col("id").alias("size_id"), "value"),
-        sizes_req.select(F.col("size_id").alias("_req"), "value"),
-        ["_req"],
-        group_cols=(),
-        id_col="size_id",
-    )
-
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
-    if raw_rewritten:
-        raw_old.unionByName(raw_new).write.parquet(f"{base}/rawdata")
-    else:
-        raw_new.write.parquet(f"{base}/rawdata")
+    raw = _with_raw_rows(spark, by_name["rawdata"], cat, base, cfg)
+    sizes = _with_sizes(spark, by_name["sizes"], cat, base, cfg)
     product_data.write.parquet(f"{base}/product_data")
-    sizes_old.unionByName(sizes_added.select(F.col("size_id").alias("id"), "value")).write.parquet(f"{base}/sizes")
     dict_counts, pair_counts = _write_values_and_pairs(dict_new, new_pairs, base, list(cfg.attributes))
 
-    written_raw = _count(spark, f"{base}/rawdata")
-    added_raw = written_raw - (by_name["rawdata"].row_count if raw_rewritten else 0)
     old_dict_counts = {t.table_name: t.row_count for t in tables if t.kind == "dictionary"}
-    sizes_total = _count(spark, f"{base}/sizes")
-    products_total = _count(spark, f"{base}/product_data")
-
-    out_tables = [
-        PublishedTable(
-            "rawdata",
-            "raw",
-            (f"{base}/rawdata",) if raw_rewritten else tuple(by_name["rawdata"].paths) + ((f"{base}/rawdata",) if added_raw else ()),
-            by_name["rawdata"].row_count + added_raw,
-        ),
-        PublishedTable("product_data", "product", (f"{base}/product_data",), products_total),
-        PublishedTable("sizes", "sizes", (f"{base}/sizes",), sizes_total),
-    ]
-    added = {"rawdata": added_raw, "product_data": products_total - by_name["product_data"].row_count, "sizes": sizes_total - by_name["sizes"].row_count}
+    products = PublishedTable("product_data", "product", (f"{base}/product_data",), _count(spark, f"{base}/product_data"))
+    out_tables = [raw, products, sizes]
+    added = {t.table_name: t.row_count - by_name[t.table_name].row_count for t in out_tables}
     attrs_all = [a for a in cfg.attributes if dict_counts.get(a) or a in old_dict_counts]
     for a in attrs_all:
         out_tables.append(PublishedTable(a, "dictionary", (f"{base}/dictionaries/attribute={a}",), dict_counts.get(a, 0)))
         added[a] = dict_counts.get(a, 0) - old_dict_counts.get(a, 0)
-    bridge_attrs = sorted({t.table_name[len("product_data_") : -len("_map")] for t in old_bridge} | set(multi), key=list(cfg.attributes).index)
+    bridge_attrs = sorted({*bridge_attributes(tables), *multi}, key=list(cfg.attributes).index)
     for a in bridge_attrs:
         name = bridge_table_name(a)
         old = by_name.get(name)
@@ -266,7 +278,8 @@ def upsert_products_by_key(
     An existing product whose stored key is a usable stripped key K of the new batch keeps its
     id and non-size columns; its sizes become the merge of all old and new rows with stripped
     key K. A key without a product adds one, built from the new rows of K, with the next id.
-    Id columns are recomputed by key over both batches. Returns the merged product_data.
+    Id columns and bridges are set anew over the merged products, the new rows join ``rawdata`` and
+    their sizes ``sizes``. Returns the merged product_data.
     """
     from skuforge.operators.consolidate import _merged_size
     from skuforge.operators.dictionary import distinct_first_seen as dfs
@@ -283,7 +296,8 @@ def upsert_products_by_key(
     new_keys = new.where(is_link_value(sk)).select(sk.alias("_sk")).distinct()
     both = old.unionByName(new).withColumn("_sk", sk)
     sizes = [c for c in cfg.size_columns if c in existing.columns]
-    merged = both.join(new_keys, "_sk", "left_semi").groupBy("_sk").agg(*[_merged_size(c).alias(c) for c in sizes])
+    # Aggregated before the join, so a key with very many rows shrinks in every task.
+    merged = both.groupBy("_sk").agg(*[_merged_size(c).alias(c) for c in sizes]).join(new_keys, "_sk", "left_semi")
     merged = merged.select("_sk", *[normalize_delimiter(c, ";").alias(f"_m_{c}") for c in sizes])
     upd = existing.join(merged, existing[cfg.key] == merged["_sk"], "left")
     kept = upd.select(
@@ -301,13 +315,12 @@ def upsert_products_by_key(
     kept, fresh_aligned, _ = _align(kept, fresh.select(*[c for c in base_cols if c in fresh.columns]))
     products = kept.unionByName(fresh_aligned)
     # Id columns by key over both batches, last product row in id order winning.
-    attrs = [c[:-3] for c in fk_cols]
-    with_ids = ordered_ids(both.drop("_sk"), list(cfg.order_columns))
-    seeded = dfs(dictionary_tokens(with_ids, cfg)).select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     keyed = products.withColumnRenamed("id", "product_order")
-    multi = [t.table_name[len("product_data_") : -len("_map")] for t in tables if t.kind == "bridge"]
+    attrs, multi = split_cardinality(detect_cardinality(keyed, [a for a in cfg.attributes if a in products.columns]))
+    lines = both.drop("_sk").withColumn("_line", F.struct(*cfg.order_columns))
+    seeded = dfs(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line").select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     late = late_values(seeded, link_requests(keyed, attrs, multi, cfg))
-    vectors = _long_dictionary(spark, tables).select("attribute", "value", "embedding")
+    vectors = long_dictionary(spark, tables).select("attribute", "value", "embedding")
     values = seeded.unionByName(late).join(vectors, ["attribute", "value"], "left").checkpoint()
     links = fk_links(keyed, values, attrs, cfg) if attrs else None
     out = products
@@ -324,16 +337,13 @@ def upsert_products_by_key(
     else:
         pairs = spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
     value_counts, pair_counts = _write_values_and_pairs(values, pairs, base_path, list(cfg.attributes))
-    new_tables = []
-    for t in tables:
-        if t.kind == "product":
-            t = PublishedTable(t.table_name, t.kind, (path,), _count(spark, path))
-        elif t.kind == "dictionary":
-            t = PublishedTable(t.table_name, t.kind, (f"{base_path}/dictionaries/attribute={t.table_name}",), value_counts[t.table_name])
-        elif t.kind == "bridge":
-            attribute = t.table_name[len("product_data_") : -len("_map")]
-            t = PublishedTable(t.table_name, t.kind, (f"{base_path}/bridges/attribute={attribute}",), pair_counts[attribute])
-        new_tables.append(t)
+    new_tables = [
+        _with_raw_rows(spark, by_name["rawdata"], new, base_path, cfg),
+        PublishedTable("product_data", "product", (path,), _count(spark, path)),
+        _with_sizes(spark, by_name["sizes"], new, base_path, cfg),
+    ]
+    new_tables += [PublishedTable(a, "dictionary", (f"{base_path}/dictionaries/attribute={a}",), n) for a, n in value_counts.items() if a in cfg.attributes]
+    new_tables += [PublishedTable(bridge_table_name(a), "bridge", (f"{base_path}/bridges/attribute={a}",), pair_counts[a]) for a in multi]
     require_sound(spark, new_tables, attrs)
     publish(spark, warehouse, run_id, new_tables)
     return spark.read.parquet(path)
@@ -358,7 +368,7 @@ def cascade_delete(
     tables = current_manifest(spark, warehouse)
     by_name = {t.table_name: t for t in tables}
     products = read_table(spark, by_name["product_data"])
-    dicts = _long_dictionary(spark, tables)
+    dicts = long_dictionary(spark, tables)
     doomed_values = dicts.join(values.select("attribute", "value").distinct(), ["attribute", "value"], "left_semi")
     fk_cols = [c for c in products.columns if c.endswith("_id") and c[:-3] in cfg.attributes]
     doomed_products = products.join(keys.select(F.col("key").alias(cfg.key)).distinct(), cfg.key, "left_semi").select("id")
@@ -373,11 +383,12 @@ def cascade_delete(
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
     products.join(doomed_products, "id", "left_anti").write.parquet(f"{base}/product_data")
-    dicts.join(doomed_values.select("attribute", "value_id"), ["attribute", "value_id"], "left_anti").select(
-        "attribute", F.col("value_id").alias("id"), "value", "embedding"
-    ).write.partitionBy("attribute").parquet(f"{base}/dictionaries")
+    left = dicts.join(doomed_values.select("attribute", "value_id"), ["attribute", "value_id"], "left_anti")
+    # Counted while writing: a dictionary may be left empty and then could not be read back.
+    dict_counts = write_counted(
+        left.select("attribute", F.col("value_id").alias("id"), "value", "embedding"), f"{base}/dictionaries", list(cfg.attributes)
+    )
     out = []
-    dict_counts = {r[0]: r[1] for r in spark.read.parquet(f"{base}/dictionaries").groupBy("attribute").count().collect()}
     for t in tables:
         if t.kind == "product":
             out.append(PublishedTable(t.table_name, t.kind, (f"{base}/product_data",), _count(spark, f"{base}/product_data")))

@@ -46,6 +46,7 @@ from skuforge.plans.catalogue_jobs import (
     catalogue_with_ids,
     nulled_catalogue,
 )
+from skuforge.plans.dictionary_merge import consolidate_dictionaries
 from skuforge.plans.publication import current_manifest, new_run_id, run_folder
 from skuforge.plans.sql_parts import sql_strip
 from skuforge.session import scratch_folder
@@ -402,6 +403,12 @@ def product_upsert_by_key_job(spark: SparkSession, folder: str, cutoff_micros: i
     return INC.upsert_products_by_key(spark, warehouse, old, new, CFG)
 
 
+def dictionary_consolidation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary values that stay after merging those that differ in case or white space only."""
+    warehouse, _, _ = _full_load(spark, folder)
+    return consolidate_dictionaries(spark, warehouse)
+
+
 def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the products of the key with most rows and the placeholder values none and nan,
     with their bridge rows; rows left per table."""
@@ -411,7 +418,7 @@ def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("count").desc(), F.col(KEY)
     ).limit(1)
     keys = hot.join(pub["product_data"].select(KEY), KEY).select(F.col(KEY).alias("key"))
-    values = INC._long_dictionary(spark, current_manifest(spark, warehouse)).where(
+    values = INC.long_dictionary(spark, current_manifest(spark, warehouse)).where(
         F.lower(F.col("value")).isin("none", "nan")
     ).select("attribute", "value")
     return INC.cascade_delete(spark, warehouse, keys, values, CFG)

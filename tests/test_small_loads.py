@@ -7,6 +7,7 @@ from skuforge.operators.profile import profile_types, schema_profile
 from skuforge.operators.reports import multi_value_census
 from skuforge.plans import incremental as INC
 from skuforge.plans.catalog import normalize_catalog, published_tables
+from skuforge.plans.dictionary_merge import consolidate_dictionaries
 from skuforge.sources import feed
 
 SCHEMA = "delivery_id bigint, line_no int, " + ", ".join(f"`{c}` string" for c in CATALOGUE_COLUMNS)
@@ -88,3 +89,72 @@ def test_a_trailing_newline_is_no_number(spark, cell, kind):
 def test_attribute_without_values_is_counted(spark):
     products = spark.createDataFrame([("a | b", None), (None, None)], "x string, y string")
     assert sorted(map(tuple, multi_value_census(products, ["x", "y"]).collect())) == [("x", 1, 1, 2, 0), ("y", 0, 0, 0, 0)]
+
+
+def test_deleting_the_last_value_leaves_an_empty_dictionary(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    normalize_catalog(spark, catalogue(spark, (1, 1, {KEY: "P1", "brand": "Acme"})), warehouse)
+    left = INC.cascade_delete(
+        spark,
+        warehouse,
+        spark.createDataFrame([("P1",)], "key string"),
+        spark.createDataFrame([("brand", "Acme")], "attribute string, value string"),
+    )
+    counts = {r["table_name"]: r["rows_left"] for r in left.collect()}
+    assert counts["product_data"] == 0 and counts["brand"] == 0
+    assert published_tables(spark, warehouse)["brand"].collect() == []
+
+
+def test_upsert_makes_an_attribute_multi_valued(spark, tmp_path):
+    old = catalogue(spark, (1, 1, {KEY: "P1", "segments": "x", "eu_size": "40"}))
+    new = catalogue(spark, (2, 1, {KEY: "P2", "segments": "x; y", "eu_size": "41"}))
+    warehouse = str(tmp_path / "wh")
+    normalize_catalog(spark, old, warehouse)
+    INC.upsert_products_by_key(spark, warehouse, old, new)
+    tables = published_tables(spark, warehouse)
+    assert references(tables) == {("P1", "segments"): {"x"}, ("P2", "segments"): {"x", "y"}}
+    assert {r["value"] for r in tables["segments"].collect()} == {"x", "y"}
+    assert {r["value"] for r in tables["sizes"].collect()} == {"40", "41"}
+    assert sorted(r["id"] for r in tables["rawdata"].collect()) == [1, 2]
+
+
+def test_later_single_values_join_the_bridge(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    normalize_catalog(spark, catalogue(spark, (1, 1, {KEY: "P1", "segments": "x; y"})), warehouse)
+    INC.incremental_load(spark, warehouse, catalogue(spark, (2, 1, {KEY: "P2", "segments": "z"})))
+    tables = published_tables(spark, warehouse)
+    assert "segments_id" not in tables["product_data"].columns
+    assert references(tables) == {("P1", "segments"): {"x", "y"}, ("P2", "segments"): {"z"}}
+
+
+def test_consolidation_points_products_to_the_value_that_stays(spark, tmp_path):
+    rows = catalogue(
+        spark,
+        (1, 1, {KEY: "P1", "brand": "Straße  No 1", "segments": "Kids; KIDS; men"}),
+        (1, 2, {KEY: "P2", "brand": "STRASSE no 1", "segments": "men"}),
+        (1, 3, {KEY: "P3", "brand": "Other", "segments": "kids"}),
+        (1, 4, {KEY: "P3", "brand": "unused"}),
+    )
+    warehouse = str(tmp_path / "wh")
+    normalize_catalog(spark, rows, warehouse)
+    first = {(r["attribute"], r["value"]): (len(r["merged_ids"]), r["products"]) for r in consolidate_dictionaries(spark, warehouse).collect()}
+    assert first == {
+        ("brand", "Straße  No 1"): (1, 2),
+        ("brand", "Other"): (0, 1),
+        ("brand", "unused"): (0, 0),
+        ("segments", "Kids"): (2, 2),
+        ("segments", "men"): (0, 2),
+    }
+    tables = published_tables(spark, warehouse)
+    assert references(tables) == {
+        ("P1", "brand"): {"Straße  No 1"},
+        ("P2", "brand"): {"Straße  No 1"},
+        ("P3", "brand"): {"Other"},
+        ("P1", "segments"): {"Kids", "men"},
+        ("P2", "segments"): {"men"},
+        ("P3", "segments"): {"Kids"},
+    }
+    again = consolidate_dictionaries(spark, warehouse)
+    assert {(r["attribute"], r["value"]): (len(r["merged_ids"]), r["products"]) for r in again.collect()} == {
+        key: (0, products) for key, (_, products) in first.items()
+    }
