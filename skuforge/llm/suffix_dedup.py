@@ -11,7 +11,8 @@ bytes deep. To do so without moving all suffixes of a corpus:
    to the task of the bucket. There, suffixes are sorted by their own bucket and that of the suffix
    ``depth`` bytes later. The new buckets are twice as deep, and the next step reuses them.
 4. Very large buckets are dealt over several tasks. Strings that do not recur in one of them are
-   then counted by their hash over all.
+   compared by their hash over all. Neighbouring strings have a core in common, so only those are
+   looked at one by one whose core recurs.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ from skuforge.session import scratch_folder
 
 LENGTH = 400
 GRAM = 50
-# Bytes looked at in one go; longer texts are cut into overlapping pieces.
+# Bytes of short texts looked at in one go; texts above the second size are cut into pieces.
+BLOCK_BYTES = 1 << 18
 PIECE_BYTES = 1 << 20
 # Different runs of one bucket that a task compares at once.
 SHARD_RUNS = 1_000
+# Neighbouring strings that are told of together.
+NEIGHBOURS = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 21) - 1)
@@ -46,6 +50,9 @@ def _powers(count: int, base: int) -> np.ndarray:
     return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(count, base, np.uint64))), dtype=np.uint64)
 
 
+STRINGS = pa.list_(pa.struct([("start", pa.int64()), ("name", pa.int64()), ("recurs", pa.bool_())]))
+
+
 class SubstringHashes:
     """Hashes of any substrings of a byte array, from one pass over it."""
 
@@ -102,7 +109,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of each text as a list."""
     fields = ["bucket", "name", "first", "last", "unit"]
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(1), BLOCK_BYTES):
             pieces = []
             for begin, data, offsets in _pieces(block):
                 runs = bucket_runs(data, offsets)
@@ -167,26 +174,51 @@ def _refined(rows: list[dict]) -> pa.RecordBatch:
     at, recurs = at[order], sizes[order] > 1
     row = np.searchsorted(offsets, at, "right") - 1
     start = at - offsets[row] + np.array([r["first"] for r in rows])[row]
-    key = np.array([r["key"] for r in rows])[row]
 
     begin, end = (np.flatnonzero(recurs)[side] for side in _stretches(start[recurs], row[recurs]))
+    key_of, first, last = (np.array([r["key"] for r in rows])[row[begin]], start[begin], start[end])
+    told = _told(rows, row, at, recurs, start, hashes)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.concat_arrays([pa.array(key_of, pa.int64()), told.field("key")]),
+            pa.array([*first, *[None] * len(told)], pa.int64()),
+            pa.array([*last, *[None] * len(told)], pa.int64()),
+            pa.concat_arrays([pa.nulls(len(begin), pa.int64()), told.field("core")]),
+            pa.concat_arrays([pa.nulls(len(begin), STRINGS), told.field("strings")]),
+        ],
+        ["key", "first", "last", "core", "strings"],
+    )
+
+
+def _told(
+    rows: list[dict], row: np.ndarray, at: np.ndarray, recurs: np.ndarray, start: np.ndarray, hashes: SubstringHashes
+) -> pa.StructArray:
+    """The strings of runs whose bucket has more shares, each once for a share, by their core.
+
+    Neighbours are grouped by their distance from the q-gram of the bucket, which is the same for
+    equal strings. The core is what all strings at such distances cover.
+    """
     shares = [(r["bucket"], r["share"]) for r in rows]
     number = np.cumsum([a != b for a, b in zip(shares, [None, *shares])])
     told = np.flatnonzero(np.array([r["shares"] > 1 for r in rows])[row])
     names = hashes.of(at[told], at[told] + LENGTH).view(np.int64)
-    # Each share tells of a string once.
     _, once = np.unique(np.stack((number[row[told]], names)), axis=1, return_index=True)
+    once.sort()
     told, names = told[once], names[once]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate((key[begin], key[told]))),
-            pa.array(np.concatenate((start[begin], start[told]))),
-            pa.array(np.concatenate((start[end], start[told]))),
-            pa.array(np.concatenate((np.ones(len(begin), bool), recurs[told]))),
-            pa.array([*[None] * len(begin), *names.tolist()], pa.int64()),
-        ],
-        ["key", "first", "last", "recurs", "name"],
-    )
+
+    begins = np.cumsum([0, *(len(r["bytes"]) for r in rows)])
+    place = np.zeros(len(rows), np.int64)
+    for i in np.unique(row[told]):
+        grams = np.arange(begins[i], begins[i + 1] - GRAM + 1)
+        place[i] = grams[np.argmax(hashes.of(grams, grams + GRAM).view(np.int64) == rows[i]["bucket"])]
+    group = (place[row[told]] - at[told]) // NEIGHBOURS
+    first = np.flatnonzero(np.append(True, (np.diff(group) != 0) | (np.diff(row[told]) != 0))[: len(told)])
+    inner = place[row[told[first]]] - group[first] * NEIGHBOURS
+    cores = hashes.of(inner, inner - NEIGHBOURS + 1 + LENGTH).view(np.int64)
+    strings = pa.StructArray.from_arrays([pa.array(start[told]), pa.array(names), pa.array(recurs[told])], fields=list(STRINGS.value_type))
+    lists = pa.ListArray.from_arrays(pa.array([*first, len(told)], pa.int32()), strings)
+    keys = pa.array([rows[i]["key"] for i in row[told[first]]], pa.int64())
+    return pa.StructArray.from_arrays([keys, pa.array(cores), lists.cast(STRINGS)], ["key", "core", "strings"])
 
 
 def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,13 +312,17 @@ def remove_recurring_strings(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> D
         .mapInArrow(_cut, "key long, first long, bucket long, share long, shares long, bytes binary")
         .repartition("bucket", "share")
         .sortWithinPartitions("bucket", "share")
-        .mapInArrow(_refine, "key long, first long, last long, recurs boolean, name long")
+        .mapInArrow(_refine, "key long, first long, last long, core long, strings array<struct<start:long,name:long,recurs:boolean>>")
         .checkpoint()
     )
-    told = refined.where("name is not null")
-    elsewhere = told.groupBy("name").count().where("count > 1").select("name")
-    recurring = refined.where("recurs and name is null").unionByName(told.where("not recurs").join(elsewhere, "name", "left_semi"))
-    gone = _whole_runs(runs, names).union(recurring.select("key", "first", "last"))
+    told = refined.where("core is not null").select("key", "core", "strings")
+    cores = told.groupBy("core").count().where("count > 1").select("core")
+    strings = told.join(sized(cores), "core").select("key", F.inline("strings"))
+    elsewhere = strings.groupBy("name").count().where("count > 1").select("name")
+    recurring = refined.where("core is null").select("key", "first", "last").union(
+        strings.where("not recurs").join(elsewhere, "name").select("key", "start", "start")
+    )
+    gone = _whole_runs(runs, names).union(recurring)
     return texts.join(range_lists(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         _removed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
