@@ -5,8 +5,9 @@ Two sets are linked when their Jaccard similarity reaches a threshold. The searc
 1. Documents with equal sets form one class; from then on each class counts once.
 2. All classes put their shingles in the same order, from rare to common. Two linked sets differ in
    so few shingles that they share one of their first ones, so only these are keys of the join.
-3. Of the classes with a key, each is first compared with one pivot. Candidates whose sizes or
-   shingle parities rule out a link are dropped before any set is moved.
+3. Of the classes with a key, each is first compared with a pivot, and those in other groups after
+   that with further ones, each time the class with most links. Candidates whose sizes or shingle
+   parities rule out a link are dropped before any set is moved.
 4. The overlaps of a pivot with its candidates are a product of its row and a block of the incidence
    matrix of documents by shingles. Each set is sent once for each block.
 5. Classes that share a key but are in different groups after that are compared in the same way.
@@ -34,6 +35,8 @@ COUNTERS = 1 << 21
 COUNTER_PARTS = 64
 # Candidates that a pivot is compared with in one task.
 BLOCK_SETS = 2_000
+PIVOT_ROUNDS = 3
+BLOCKS = "array<struct<a:long,share:long>>"
 
 _LOWER = lower_table()
 
@@ -129,9 +132,10 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _of_classes(
-    docs: DataFrame, classes: DataFrame, words: int, values: Callable[[np.ndarray], np.ndarray]
+    docs: DataFrame, classes: DataFrame, words: int, values: Callable[[np.ndarray], np.ndarray], weight: str = "1"
 ) -> DataFrame:
-    """``set_key`` and ``values`` of the shingles of each class, taken from its first document.
+    """``set_key``, ``values`` of the shingles of each class, taken from its first document, and the
+    list ``blocks`` given with the class.
 
     A class comes more than once if rows repeat both the id and the text of that document.
     """
@@ -139,27 +143,24 @@ def _of_classes(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                wanted = batch.column(0)[block.first : block.last].to_pylist()
+                keys, blocks = (batch.column(i).slice(block.first, len(block)) for i in (0, 2))
                 # Texts may share a hash: only the one with the right key counts.
-                found = [(key, s) for key, s in zip(wanted, shingle_sets(block, words)) if set_key(s) == key]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([key for key, _ in found], pa.int64()),
-                        pa.array([values(s).view(np.int64) for _, s in found], pa.list_(pa.int64())),
-                    ],
-                    ["set_key", "values"],
-                )
+                found = [(i, s) for i, (key, s) in enumerate(zip(keys.to_pylist(), shingle_sets(block, words))) if set_key(s) == key]
+                rows = pa.array([i for i, _ in found], pa.int64())
+                own = pa.array([values(s).view(np.int64) for _, s in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([keys.take(rows), own, blocks.take(rows)], ["set_key", "values", "blocks"])
 
-    first = sized(classes.select("first", "set_key"))
+    first = sized(classes.select("first", "set_key", "blocks"), F.expr(weight))
     own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = docs.join(first, own == F.col("first")).select("set_key", "text")
-    return texts.mapInArrow(fill, "set_key long, values array<long>")
+    texts = docs.join(first, own == F.col("first")).select("set_key", "text", "blocks")
+    return texts.mapInArrow(fill, f"set_key long, values array<long>, blocks {BLOCKS}")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shared shingles of each pivot and its candidates, which follow it in the input."""
     pivot, block, key = np.empty(0, np.int64), None, None
-    for batch in batches:
+    # Sets may be long, so few are worked on at once.
+    for batch in (batch.slice(first, 256) for batch in batches for first in range(0, len(batch), 256)):
         of, share, node, sets = (batch.column(name) for name in ("a", "share", "b", "shingles"))
         values, rows = sets.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
         blocks = list(zip(of.to_pylist(), share.to_pylist()))
@@ -195,25 +196,37 @@ def _possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Those of the possible pairs that reach the threshold."""
-    pairs = pairs.checkpoint()
     # A pivot of very many candidates is sent to several tasks with a share of them each.
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("shares"))
     own = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
     pivots = blocks.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.col("a").alias("b"))
-    wanted = own.union(pivots)
-    needed = classes.join(wanted.select(F.col("b").alias("set_key")).distinct(), "set_key", "left_semi")
-    sets = _of_classes(docs, needed, words, lambda shingles: np.sort(shingles.view(np.int64))).toDF("b", "shingles")
+    # Texts meet the list of blocks that need them, so each set moves once, straight to its blocks.
+    lists = own.union(pivots).groupBy(F.col("b").alias("set_key")).agg(F.collect_list(F.struct("a", "share")).alias("blocks"))
+    wanted = classes.select("set_key", "first").join(lists, "set_key")
+    sets = _of_classes(docs, wanted, words, lambda shingles: np.sort(shingles.view(np.int64)), "size(blocks)")
     counted = (
-        wanted.join(sets, "b")
+        sets.select(F.inline("blocks"), F.col("set_key").alias("b"), F.col("values").alias("shingles"))
         .repartition("a", "share")
         .sortWithinPartitions("a", "share", F.col("a") != F.col("b"))
-        .select("a", "share", "b", "shingles")
         .mapInArrow(_overlaps, "a long, b long, shared long")
     )
     union = F.col("a_size") + F.col("b_size") - F.col("shared")
     return counted.join(pairs, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
+def _apart(members: DataFrame, links: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of keys whose classes are still in several groups: ``key, set_key, group`` and the
+    number of ``links`` of the class."""
+    if groups is None:
+        return members.select("key", "set_key", F.col("set_key").alias("group"), F.lit(0).cast("long").alias("links"))
+    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    own = members.join(groups.join(counted, "node"), F.col("set_key") == F.col("node"), "left").select(
+        "key", "set_key", F.coalesce("component", "set_key").alias("group"), F.coalesce("links", F.lit(0)).alias("links")
+    )
+    split = own.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return own.join(split.select("key"), "key").checkpoint()
+
+
 def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -234,28 +247,31 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: in
     known = filled.groupBy("set_key").agg(F.min("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
     levels = spark.sparkContext.broadcast(shingle_counts(texts, words))
     path = scratch_folder(spark, "rare-shingles")
+    classes = classes.withColumn("blocks", F.lit(None).cast(BLOCKS))
     _of_classes(texts, classes, words, lambda shingles: rarest(shingles, levels.value, percent)).write.parquet(path)
     keys = spark.read.parquet(path).select("set_key", F.explode("values").alias("key"))
-    several = keys.groupBy("key").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
-    members = keys.join(several.where("pivot != last"), "key").select("key", "set_key", "pivot").checkpoint()
-
-    with_pivot = members.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = _linked(_possible(with_pivot, known, percent), classes, texts, percent, words).checkpoint()
-    groups = connected_components(links)
-    grouped = members.join(groups, F.col("set_key") == F.col("node"), "left").select(
-        "key", "set_key", F.coalesce("component", "set_key").alias("group")
-    )
-    split = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    apart = grouped.join(split.select("key"), "key").checkpoint()
-    across = (
-        apart.toDF("key", "a", "a_group")
-        .join(apart.toDF("key", "b", "b_group"), "key")
-        .where("a < b and a_group != b_group")
-        .select("a", "b")
-        .distinct()
-        .join(with_pivot, ["a", "b"], "left_anti")
-    )
-    groups = connected_components(links.union(_linked(_possible(across, known, percent), classes, texts, percent, words)))
+    several = keys.groupBy("key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
+    members = keys.join(several.select("key"), "key").checkpoint()
+
+    none = "a long, b long"
+    links, compared, groups = spark.createDataFrame([], none), spark.createDataFrame([], none), None
+    for number in range(PIVOT_ROUNDS + 1):
+        apart = _apart(members, links, groups)
+        if number < PIVOT_ROUNDS:
+            order = F.struct("links", F.xxhash64("set_key", F.lit(number)))
+            pivots = apart.groupBy("key").agg(F.max_by(F.struct("set_key", "group"), order).alias("pivot"))
+            pairs = apart.join(pivots, "key").where("group != pivot.group").select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b"))
+        else:
+            left, right = (apart.select("key", F.col("set_key").alias(side), F.col("group").alias(f"{side}_group")) for side in ("a", "b"))
+            pairs = left.join(right, "key").where("a < b and a_group != b_group").select("a", "b")
+        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
+        possible = _possible(pairs, known, percent).checkpoint()
+        if not possible.limit(1).count():
+            continue
+        links = links.union(_linked(possible, classes, texts, percent, words)).checkpoint()
+        compared = compared.union(possible.select("a", "b")).union(possible.select("b", "a"))
+        groups = connected_components(links)
+    groups = groups if groups is not None else spark.createDataFrame([], "node long, component long")
 
     grouped = classes.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("component", "set_key").alias("group")
