@@ -66,7 +66,7 @@ def long_bridges(spark: SparkSession, tables: list[PublishedTable]) -> DataFrame
     return out
 
 
-def _align(old: DataFrame, new_text: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+def align(old: DataFrame, new_text: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Give the earlier table and the new text rows one schema.
 
     A column keeps its earlier type when the new rows, profiled alone, get the same type;
@@ -114,7 +114,7 @@ def _with_raw_rows(spark: SparkSession, table: PublishedTable, new_rows: DataFra
     column has to change its type."""
     old = read_table(spark, table)
     numbered = with_source_ids(new_rows, list(cfg.order_columns), start=_max(old, "id") + 1)
-    old, new, rewritten = _align(old, numbered)
+    old, new, rewritten = align(old, numbered)
     path = f"{base}/rawdata"
     rows = write_counted(old.unionByName(new) if rewritten else new, path)["rows"]
     if rewritten:
@@ -181,7 +181,7 @@ def incremental_load(
     fk_old = [c for c in products_old.columns if c.endswith("_id") and c[:-3] in cfg.attributes]
     fk_all = sorted(set(fk_old) | {f"{a}_id" for a in single}, key=lambda c: list(cfg.attributes).index(c[:-3]))
     schema_cols = [c for c in products_old.columns if c not in fk_old]
-    old_base, base_new, _ = _align(products_old.select(*schema_cols), new_rows_typed.select(*[c for c in schema_cols if c in new_rows_typed.columns]))
+    old_base, base_new, _ = align(products_old.select(*schema_cols), new_rows_typed.select(*[c for c in schema_cols if c in new_rows_typed.columns]))
     products_old = old_base.join(products_old.select("id", *fk_old), "id") if fk_old else old_base
     stacked = products_old.select(*schema_cols, *[F.col(c) if c in products_old.columns else F.lit(None).cast("bigint").alias(c) for c in fk_all]).unionByName(
         base_new.select(*schema_cols, *[F.lit(None).cast("bigint").alias(c) for c in fk_all])
@@ -312,7 +312,7 @@ def upsert_products_by_key(
     from skuforge.operators.cleaning import normalize_delimiters
 
     fresh = normalize_delimiters(fresh, cfg)
-    kept, fresh_aligned, _ = _align(kept, fresh.select(*[c for c in base_cols if c in fresh.columns]))
+    kept, fresh_aligned, _ = align(kept, fresh.select(*[c for c in base_cols if c in fresh.columns]))
     products = kept.unionByName(fresh_aligned)
     # Id columns by key over both batches, last product row in id order winning.
     keyed = products.withColumnRenamed("id", "product_order")

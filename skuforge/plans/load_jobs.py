@@ -29,6 +29,7 @@ from skuforge.operators.profile import profile_types, schema_profile, spark_type
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
 from skuforge.operators.usage import links_long, resolved_products, top_values, value_frequency
 from skuforge.plans import incremental as INC
+from skuforge.plans import withdrawal as WD
 from skuforge.plans.catalog import (
     bridge_table_name,
     build_model,
@@ -409,6 +410,23 @@ def dictionary_consolidation_job(spark: SparkSession, folder: str) -> DataFrame:
     return consolidate_dictionaries(spark, warehouse)
 
 
+def delivery_withdrawal_job(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
+    """The products left after taking back one delivery (default: that with most lines) from the
+    published tables, under the ids they had before."""
+    rows = catalogue_rows(spark, folder)
+    if delivery_id is None:
+        largest = rows.groupBy("delivery_id").count().orderBy(F.desc("count"), "delivery_id").first()
+        delivery_id = largest["delivery_id"] if largest else -1
+    warehouse, _, _ = _full_load(spark, folder)
+    lines = nulled_catalogue(spark, folder)
+    ids = WD.product_ids(lines, published_tables(spark, warehouse)["product_data"]).checkpoint()
+    WD.withdraw_delivery(spark, warehouse, rows, delivery_id)
+    # Ids come from the publication; cells are given as text, as before their types were set.
+    left = published_tables(spark, warehouse)["product_data"].select("id")
+    products = WD.with_product_ids(lines.where(F.col("delivery_id") != delivery_id), ids).join(left, "id", "left_semi")
+    return products.withColumnRenamed("id", "product_id")
+
+
 def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the products of the key with most rows and the placeholder values none and nan,
     with their bridge rows; rows left per table."""

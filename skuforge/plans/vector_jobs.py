@@ -1,16 +1,23 @@
 """Similarity jobs over the earlier run's dictionary vectors.
 
-Each job takes ``(spark, folder)`` with ``folder`` holding ``attribute_dictionary``.
+Each job takes ``(spark, folder)`` with ``folder`` holding ``attribute_dictionary``; searching for
+products also reads ``catalogue_rows`` and ``search_queries``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skuforge.config import EMBEDDING_DIM
+from skuforge.config import ATTRIBUTES, EMBEDDING_DIM, KEY
+from skuforge.functions.text import is_link_value, strip_ws
 from skuforge.operators import similarity as S
+from skuforge.operators.consolidate import build_products
 from skuforge.operators.embed import embed_values, encoder_folder, known_vectors
-from skuforge.sources.tables import attribute_dictionary
+from skuforge.operators.link import bridge_tokens, detect_cardinality, fk_values, link_rows, split_cardinality
+from skuforge.operators.product_search import search_products
+from skuforge.plans.catalogue_jobs import nulled_catalogue
+from skuforge.sources.tables import attribute_dictionary, read_table
 
 
 def value_nearest_neighbours_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -41,6 +48,17 @@ def value_search(spark: SparkSession, folder: str, texts: list[str], k: int = 10
     return S.search_by_vectors(S.vector_nodes(d), queries, k)
 
 
+def product_search_by_text_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` products that come closest to each stored search text, by the vectors of their values."""
+    products = build_products(nulled_catalogue(spark, folder)).checkpoint()
+    single, multi = split_cardinality(detect_cardinality(products, ATTRIBUTES))
+    names = ["key", "attribute", "value"]
+    values = fk_values(link_rows(products, single)).select(*names).union(bridge_tokens(link_rows(products, multi)).select(*names))
+    keys = products.select(F.col(KEY).alias("key")).where(is_link_value(strip_ws(KEY))).distinct()
+    linked = keys.join(values.distinct(), "key", "left").withColumnRenamed("key", "product_key")
+    return search_products(linked, attribute_dictionary(spark, folder), read_table(spark, folder, "search_queries"), k)
+
+
 _NODES = f"SELECT attribute, value_id, list_transform(embedding, lambda x: x::DOUBLE) AS e FROM attribute_dictionary WHERE embedding IS NOT NULL AND len(embedding) = {EMBEDDING_DIM}"
 
 NEAREST_NEIGHBOURS_SQL = f"""
