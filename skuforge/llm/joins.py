@@ -48,3 +48,15 @@ def range_lists(ranges: DataFrame) -> DataFrame:
     """
     lists = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     return sized(lists.mapInArrow(_merged, "key long, ranges array<struct<first:long,last:long>>"), F.size("ranges"))
+
+
+def join_common(rows: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` with one row per key, ``counted``, that tells how many ``rows`` have the key.
+
+    Keys with more than a thousandth of all rows are fewer than a thousand, so they are broadcast; no
+    other key is common enough to burden one task.
+    """
+    common = rows.count() // 1000 + 1
+    hot = F.broadcast(counted.where(F.col("rows") > common).drop("rows"))
+    others = rows.join(hot.select(*keys), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(others.join(counted.where(F.col("rows") <= common).drop("rows"), keys))

@@ -4,11 +4,12 @@ A word goes when it lies in a window of ``WINDOW`` consecutive words whose seque
 earlier, in a document with a smaller id or before in the same one. Steps:
 
 1. Each window is represented by its smallest gram hash, its anchor. Neighbouring windows mostly
-   share one, and equal windows always do, so only anchors are counted over the corpus.
-2. Around anchors that recur, the words of the windows are cut out as segments. Only the ranges of
-   these windows travel back to the texts. Equal segments are merged; only their first place matters.
-3. Segments are sharded by anchor. Each shard confirms which windows recur in it, compiles those
-   into an Aho-Corasick automaton, and streams its segments through it to find every occurrence.
+   share one and form a run; equal windows always do, so only anchors are counted over the corpus.
+2. Runs at anchors that recur are named by a hash of their words. Of equal runs only the first keeps
+   its words, and only anchors with different runs are looked at further.
+3. One copy of each such run is cut out of the texts, sharded by anchor. Each shard confirms which
+   windows recur in it, compiles those into an Aho-Corasick automaton, and streams its runs through
+   it to find every occurrence.
 4. The ranges of later occurrences go back to their documents, where their words are removed.
 """
 
@@ -20,11 +21,12 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuforge.llm.joins import range_lists, sized
-from skuforge.llm.textblocks import TextBlock, inside_one_text, least_over, text_blocks, window_hashes
+from skuforge.llm.joins import join_common, range_lists, sized
+from skuforge.llm.textblocks import TextBlock, inside_one_text, least_over, mix, text_blocks, window_hashes
 from skuforge.session import scratch_folder
 
 WINDOW = 20
@@ -79,35 +81,50 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([key, pa.ListArray.from_arrays(pa.array(ends), runs)], ["key", "runs"])
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each run inside the given ranges of a text, between single spaces."""
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs inside the given ranges of each text, with a hash of their words."""
     for batch in batches:
         for block in text_blocks(batch.column(2)):
             keys, ids, ranges = (batch.column(i).slice(block.first, len(block)) for i in (0, 1, 3))
-            text, first, last, anchor, _ = anchor_runs(block)
-            bounds = np.searchsorted(text, np.arange(len(block) + 1))
-            rows, segments = [], []
-            for i, words in enumerate(_texts(block)):
-                runs = first[bounds[i] : bounds[i + 1]]
-                begins, ends = (ranges[i].values.field(k).to_numpy() for k in (0, 1))
-                for run in bounds[i] + np.flatnonzero(runs <= ends[np.searchsorted(begins, runs, "right") - 1]):
-                    if first[run] >= begins[0]:
-                        rows.append((i, run))
-                        segments.append(b" ".join([b"", *words[first[run] : last[run] + WINDOW], b""]).decode())
-            texts, runs = (np.array([row[k] for row in rows], np.int64) for k in (0, 1))
+            text, first, last, anchor, repeats = anchor_runs(block)
+            row = pc.list_parent_indices(ranges).to_numpy().astype(np.int64) << 32
+            begins, ends = (row + ranges.flatten().field(i).to_numpy() for i in (0, 1))
+            place = (text << 32) + first
+            at = np.searchsorted(begins, place, "right") - 1
+            inside = np.flatnonzero((at >= 0) & (place <= ends[at]))
+            text, first, last = text[inside], first[inside], last[inside]
+            words = block.words()
+            # Sums of word hashes times a weight of their place in the run name it.
+            begin, size = words.bounds[text] + first, last - first + WINDOW
+            offset = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+            weighted = block.hashes(words)[np.repeat(begin, size) + offset] * mix(offset.astype(np.uint64))
+            name = mix(np.add.reduceat(weighted, np.cumsum(size) - size) + size.astype(np.uint64)) if len(size) else weighted
             yield pa.RecordBatch.from_arrays(
                 [
-                    keys.take(pa.array(texts)),
-                    ids.take(pa.array(texts)),
-                    pa.array(first[runs]),
-                    pa.array(last[runs]),
-                    pa.array(anchor[runs]),
-                    pa.array(segments, pa.string()),
+                    keys.take(pa.array(text)),
+                    ids.take(pa.array(text)),
+                    pa.array(first),
+                    pa.array(last),
+                    pa.array(anchor[inside]),
+                    pa.array(name.view(np.int64)),
+                    pa.array(repeats[inside]),
                 ],
-                ["key", "doc_id", "start", "last", "anchor", "segment"],
+                ["key", "doc_id", "start", "last", "anchor", "name", "repeats"],
             )
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the runs asked for in each text, between single spaces."""
+    for batch in batches:
+        for block in text_blocks(batch.column(1)):
+            keys, asked = (batch.column(i).slice(block.first, len(block)) for i in (0, 2))
+            runs, segments = asked.flatten(), []
+            for words, own in zip(_texts(block), asked.to_pylist()):
+                segments += [b" ".join([b"", *words[run["start"] : run["last"] + WINDOW], b""]).decode() for run in own]
+            columns = [keys.take(pc.list_parent_indices(asked)), *(runs.field(name) for name in ("doc_id", "start", "anchor"))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(segments, pa.string())], ["key", "doc_id", "start", "anchor", "segment"])
+
+
 def _later_windows(segments: list[str], places: list[tuple]) -> list[list[int]]:
     """For segments and where each first begins, the windows that begin earlier elsewhere."""
     windows = []
@@ -137,18 +154,15 @@ def _later_windows(segments: list[str], places: list[tuple]) -> list[list[int]]:
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Resolve segments that come sorted by anchor, in shards that hold all segments of an anchor."""
-    names = ["anchor", "segment_key", "first", "later"]
 
     def resolved(shard: list[dict]) -> pa.RecordBatch:
-        places = [(row["first"]["doc_id"], row["first"]["start"]) for row in shard]
-        later = _later_windows([row["segment"] for row in shard], places)
-        rows = [{**row, "later": own} for row, own in zip(shard, later)]
-        return pa.RecordBatch.from_pylist(rows, pa.schema([*kinds, ("later", pa.list_(pa.int64()))])).select(names)
+        later = _later_windows([row["segment"] for row in shard], [(row["doc_id"], row["start"]) for row in shard])
+        places = [(row["key"], row["start"] + offset) for row, own in zip(shard, later) for offset in own]
+        columns = [pa.array([place[i] for place in places], pa.int64()) for i in (0, 1, 1)]
+        return pa.RecordBatch.from_arrays(columns, ["key", "first", "last"])
 
     shard: list[dict] = []
-    kinds: list[pa.Field] = []
     for batch in batches:
-        kinds = list(batch.schema)
         for row in batch.to_pylist():
             if len(shard) >= SHARD_SEGMENTS and row["anchor"] != shard[-1]["anchor"]:
                 yield resolved(shard)
@@ -198,31 +212,32 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = _saved(texts.select("key", "text").mapInArrow(_runs, f"key long, runs array<{run}>"), "runs")
     runs = runs.select("key", F.inline("runs"))
     recurring = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    cut = (
+    named = _saved(
         texts.join(range_lists(runs.join(sized(recurring), "anchor")), "key")
         .select("key", "doc_id", "text", "ranges")
-        .mapInArrow(_segments, f"key long, doc_id {kind}, start long, last long, anchor long, segment string")
-        .withColumn("segment_key", F.xxhash64("segment"))
+        .mapInArrow(
+            _named, f"key long, doc_id {kind}, start long, last long, anchor long, name long, repeats boolean"
+        ),
+        "named-runs",
+    )
+    place = F.struct("doc_id", "start", "key", "last")
+    names = named.groupBy("anchor", "name").agg(
+        F.min(place).alias("place"), F.count("*").alias("rows"), F.bool_or("repeats").alias("repeats")
     )
-    places = _saved(cut, "segments")
-    resolved = (
-        places.groupBy("anchor", "segment_key")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.first("segment").alias("segment"))
+    open_anchors = names.groupBy("anchor").agg(F.count("*").alias("names"), F.bool_or("repeats").alias("repeats"))
+    asked = names.join(open_anchors.where("names > 1 or repeats").select("anchor"), "anchor").select("place.*", "anchor")
+    lists = asked.groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "last", "anchor")).alias("asked"))
+    later = (
+        texts.join(sized(lists, F.size("asked")), "key")
+        .select("key", "text", "asked")
+        .mapInArrow(_segments, f"key long, doc_id {kind}, start long, anchor long, segment string")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(
-            _resolve, f"anchor long, segment_key long, first struct<doc_id:{kind},start:long>, later array<long>"
-        )
-    )
-    # All windows of a repeated segment begin earlier, where the segment first stands.
-    is_first = F.struct("doc_id", "start").eqNullSafe(F.col("first"))
-    own = F.transform("later", lambda x: F.struct((x + F.col("start")).alias("first"), (x + F.col("start")).alias("last")))
-    whole = F.array(F.struct(F.col("start").alias("first"), "last"))
-    gone = (
-        places.drop("segment")
-        .join(resolved, ["anchor", "segment_key"])
-        .select("key", F.inline(F.when(is_first, own).otherwise(whole)))
+        .mapInArrow(_resolve, "key long, first long, last long")
     )
+    # All windows of a run begin earlier where the same run stands first.
+    again = join_common(named, names.where("rows > 1").drop("repeats"), ["anchor", "name"]).where(~place.eqNullSafe(F.col("place")))
+    gone = again.select("key", F.col("start").alias("first"), "last").union(later)
     return texts.join(range_lists(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         _removed, f"doc_id {kind}, n_words long, n_removed long, kept_text string"
     )

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuforge.llm.joins import range_lists, sized
+from skuforge.llm.joins import join_common, range_lists, sized
 from skuforge.llm.textblocks import TextBlock, least_over, mix, text_blocks
 from skuforge.session import scratch_folder
 
@@ -262,23 +262,6 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _whole_runs(runs: DataFrame, names: DataFrame) -> DataFrame:
-    """The ranges of all runs that occur more than once.
-
-    Runs with more than a thousandth of all rows are fewer than a thousand, so they are broadcast;
-    no other run is common enough to burden one task.
-    """
-    common = runs.count() // 1000 + 1
-    repeated = names.where("n > 1").select("bucket", "name", "rows")
-    hot = F.broadcast(repeated.where(F.col("rows") > common).select("bucket", "name"))
-    found = runs.join(hot, ["bucket", "name"]).union(
-        runs.join(hot, ["bucket", "name"], "left_anti").join(
-            repeated.where(F.col("rows") <= common).select("bucket", "name"), ["bucket", "name"]
-        )
-    )
-    return found.select("key", "first", "last")
-
-
 def remove_recurring_strings(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
@@ -322,7 +305,9 @@ def remove_recurring_strings(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> D
     recurring = refined.where("core is null").select("key", "first", "last").union(
         strings.where("not recurs").join(elsewhere, "name").select("key", "start", "start")
     )
-    gone = _whole_runs(runs, names).union(recurring)
+    # All strings of a run that occurs twice recur.
+    whole = join_common(runs, names.where("n > 1").select("bucket", "name", "rows"), ["bucket", "name"])
+    gone = whole.select("key", "first", "last").union(recurring)
     return texts.join(range_lists(gone), "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         _removed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
