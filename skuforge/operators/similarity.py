@@ -1,6 +1,6 @@
 """Similarity between dictionary values: nearest neighbours and near-synonym groups.
 
-Nodes of one group (an attribute, or an LSH bucket of one) are cut into blocks of at most
+Nodes of one group (an attribute, or a cell of one) are cut into blocks of at most
 ``block_size`` nodes. Every (query block, data block) pair of a group meets in one task, where
 numpy computes the block's cosine matrix and keeps only the best ``k`` per query node (or the
 pairs above a threshold). Rows for all pairs are never emitted, and no task holds more than two
@@ -9,8 +9,7 @@ blocks, however large an attribute grows.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -42,7 +41,7 @@ def _with_blocks(nodes: DataFrame, group_cols: Sequence[str], block_size: int) -
     return j.withColumn("_blk", F.pmod(F.xxhash64("value_id"), F.col("_nb")).cast("int"))
 
 
-def _block_pairs(nodes: DataFrame, group_cols: Sequence[str], block_size: int):
+def block_pairs(nodes: DataFrame, group_cols: Sequence[str], block_size: int):
     b = _with_blocks(nodes, group_cols, block_size)
     q = b.select(*group_cols, F.col("_blk").alias("_qb"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_db"), "value_id", "embedding")
     d = _data_side(
@@ -60,20 +59,21 @@ def _data_side(d: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return d.select(*[F.col(c).alias(f"d_{c}") for c in keys], F.col("value_id").alias("nid"), F.col("embedding").alias("nemb"))
 
 
-def _unit(m: np.ndarray) -> np.ndarray:
+def unit_rows(m: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     return m / np.where(norms == 0, 1.0, norms)
 
 
-def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
+def vector_matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[col]]) if len(pdf) else np.zeros((0, 1))
 
 
-def _topk_fn(k: int, attr_col: str, exclude_self: bool = True):
+def topk_function(k: int, exclude_self: bool = True):
+    """A function that keeps the ``k`` most similar data nodes of each query node of a block pair."""
     def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({"attribute": [], "value_id": [], "neighbour_id": [], "similarity": []})
-        sims = _unit(_matrix(q, "embedding")) @ _unit(_matrix(d, "nemb")).T
+        sims = unit_rows(vector_matrix(q, "embedding")) @ unit_rows(vector_matrix(d, "nemb")).T
         qid = q["value_id"].to_numpy()
         did = d["nid"].to_numpy()
         if exclude_self:
@@ -84,13 +84,13 @@ def _topk_fn(k: int, attr_col: str, exclude_self: bool = True):
             order = np.lexsort((did, -np.round(sims[i], TIE_DECIMALS)))[:kk]
             for j in order:
                 if np.isfinite(sims[i, j]):
-                    rows.append((q[attr_col].iloc[0], int(qid[i]), int(did[j]), float(sims[i, j])))
+                    rows.append((q["attribute"].iloc[0], int(qid[i]), int(did[j]), float(sims[i, j])))
         return pd.DataFrame(rows, columns=["attribute", "value_id", "neighbour_id", "similarity"])
 
     return run
 
 
-def _rank(pairs: DataFrame, k: int) -> DataFrame:
+def ranked(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("attribute", "value_id").orderBy(
         F.round("similarity", TIE_DECIMALS).desc(), F.col("neighbour_id").asc()
     )
@@ -101,62 +101,15 @@ def _rank(pairs: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbours(nodes: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
     """Exact ``k`` most similar other nodes of the same attribute, ties by smaller id."""
-    pairs = _block_pairs(nodes, ["attribute"], block_size).applyInPandas(_topk_fn(k, "attribute"), PAIR_SCHEMA)
-    return _rank(pairs, k)
-
-
-def _lsh_buckets(nodes: DataFrame, tables: int, bits: int, dim: int, seed: int) -> DataFrame:
-    """Nodes repeated once per hash table with the sign pattern of random hyperplanes."""
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
-    cols = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            w = [float(x) for x in planes[t, b]]
-            dot = F.aggregate(
-                F.zip_with("embedding", F.array(*[F.lit(x) for x in w]), lambda a, c: a.cast("double") * c),
-                F.lit(0.0),
-                lambda acc, x: acc + x,
-            )
-            code = code + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        cols.append(F.struct(F.lit(t).alias("t"), code.alias("bucket")))
-    return nodes.select("attribute", "value_id", "embedding", F.explode(F.array(*cols)).alias("_h")).select(
-        "attribute", "value_id", "embedding", F.col("_h.t").alias("lsh_table"), F.col("_h.bucket").alias("lsh_bucket")
-    )
-
-
-def approx_nearest_neighbours(
-    nodes: DataFrame,
-    k: int = 5,
-    tables: int = 6,
-    bucket_target: int = 512,
-    block_size: int = 2048,
-    dim: int = EMBEDDING_DIM,
-    seed: int = 17,
-) -> DataFrame:
-    """Approximate ``k`` nearest nodes: candidates share a random-hyperplane bucket in at least
-    one of ``tables`` hash tables; similarities of returned pairs are exact.
-
-    The number of hyperplanes grows with the largest attribute so buckets hold about
-    ``bucket_target`` nodes; attributes up to that size are searched exactly.
-    """
-    largest = nodes.groupBy("attribute").count().agg(F.max("count")).collect()[0][0] or 0
-    bits = max(0, int(math.floor(math.log2(max(largest, 1) / bucket_target)))) if largest > bucket_target else 0
-    if bits == 0:
-        return nearest_neighbours(nodes, k, block_size)
-    hashed = _lsh_buckets(nodes, tables, bits, dim, seed)
-    groups = ["attribute", "lsh_table", "lsh_bucket"]
-    pairs = _block_pairs(hashed, groups, block_size).applyInPandas(_topk_fn(k, "attribute"), PAIR_SCHEMA)
-    best = pairs.groupBy("attribute", "value_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-    return _rank(best, k)
+    pairs = block_pairs(nodes, ["attribute"], block_size).applyInPandas(topk_function(k), PAIR_SCHEMA)
+    return ranked(pairs, k)
 
 
 def _edges_fn(threshold: float):
     def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({"attribute": [], "src": [], "dst": []})
-        sims = _unit(_matrix(q, "embedding")) @ _unit(_matrix(d, "nemb")).T
+        sims = unit_rows(vector_matrix(q, "embedding")) @ unit_rows(vector_matrix(d, "nemb")).T
         qid = q["value_id"].to_numpy()
         did = d["nid"].to_numpy()
         i, j = np.nonzero((sims >= threshold) & (qid[:, None] < did[None, :]))
@@ -167,7 +120,7 @@ def _edges_fn(threshold: float):
 
 def similarity_edges(nodes: DataFrame, threshold: float, block_size: int = 2048) -> DataFrame:
     """Pairs of same-attribute nodes with cosine at least ``threshold`` (each pair once, src < dst)."""
-    return _block_pairs(nodes, ["attribute"], block_size).applyInPandas(
+    return block_pairs(nodes, ["attribute"], block_size).applyInPandas(
         _edges_fn(threshold), "attribute string, src bigint, dst bigint"
     )
 
@@ -218,28 +171,29 @@ def search_by_vectors(nodes: DataFrame, queries: DataFrame, k: int = 10, block_s
     qb = q.withColumn("_qk", F.xxhash64("query"))
     ids = qb.select("attribute", "query", "_qk").distinct()
     as_nodes = qb.select("attribute", F.col("_qk").alias("value_id"), "embedding")
-    pairs = _block_pairs_two(as_nodes, nodes, block_size).applyInPandas(
-        _topk_fn(k, "attribute", exclude_self=False), PAIR_SCHEMA
+    pairs = block_pairs_between(as_nodes, nodes, ["attribute"], block_size).applyInPandas(
+        topk_function(k, exclude_self=False), PAIR_SCHEMA
     )
-    ranked = _rank(pairs, k).withColumnRenamed("value_id", "_qk")
+    ranked = ranked(pairs, k).withColumnRenamed("value_id", "_qk")
     return ranked.join(ids, ["attribute", "_qk"]).select(
         "query", "attribute", "rank", F.col("neighbour_id").alias("value_id"), "similarity"
     )
 
 
-def _block_pairs_two(left: DataFrame, right: DataFrame, block_size: int):
-    lb = _with_blocks(left, ["attribute"], block_size)
-    rb = _with_blocks(right, ["attribute"], block_size)
-    lnb = lb.groupBy("attribute").agg(F.max("_nb").alias("_lnb"))
-    rnb = rb.groupBy("attribute").agg(F.max("_nb").alias("_rnb"))
-    q = lb.join(F.broadcast(rnb), "attribute").select(
-        "attribute", F.col("_blk").alias("_qb"), F.explode(F.sequence(F.lit(0), F.col("_rnb") - 1)).alias("_db"), "value_id", "embedding"
+def block_pairs_between(left: DataFrame, right: DataFrame, group_cols: Sequence[str], block_size: int):
+    """Block pairs of query nodes and data nodes of the same group."""
+    groups = list(group_cols)
+    lb, rb = _with_blocks(left, groups, block_size), _with_blocks(right, groups, block_size)
+    lnb = lb.groupBy(*groups).agg(F.max("_nb").alias("_lnb"))
+    rnb = rb.groupBy(*groups).agg(F.max("_nb").alias("_rnb"))
+    q = lb.join(rnb, groups).select(
+        *groups, F.col("_blk").alias("_qb"), F.explode(F.sequence(F.lit(0), F.col("_rnb") - 1)).alias("_db"), "value_id", "embedding"
     )
     d = _data_side(
-        rb.join(F.broadcast(lnb), "attribute").select(
-            "attribute", F.explode(F.sequence(F.lit(0), F.col("_lnb") - 1)).alias("_qb"), F.col("_blk").alias("_db"), "value_id", "embedding"
+        rb.join(lnb, groups).select(
+            *groups, F.explode(F.sequence(F.lit(0), F.col("_lnb") - 1)).alias("_qb"), F.col("_blk").alias("_db"), "value_id", "embedding"
         ),
-        ["attribute"],
+        groups,
     )
-    keys = ["attribute", "_qb", "_db"]
+    keys = [*groups, "_qb", "_db"]
     return q.groupBy(*keys).cogroup(d.groupBy(*[f"d_{c}" for c in keys]))

@@ -16,6 +16,7 @@ from skuforge.operators.consolidate import build_products
 from skuforge.operators.embed import embed_values, encoder_folder, known_vectors
 from skuforge.operators.link import bridge_tokens, detect_cardinality, fk_values, link_rows, split_cardinality
 from skuforge.operators.product_search import search_products
+from skuforge.operators.vector_index import approx_nearest_neighbours
 from skuforge.plans.catalogue_jobs import nulled_catalogue
 from skuforge.sources.tables import attribute_dictionary, read_table
 
@@ -26,8 +27,8 @@ def value_nearest_neighbours_job(spark: SparkSession, folder: str, k: int = 5) -
 
 
 def approx_nearest_values_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Approximate nearest values by random-hyperplane buckets, exact similarities."""
-    return S.approx_nearest_neighbours(S.vector_nodes(attribute_dictionary(spark, folder)), k)
+    """Approximate nearest values by an index of cells around learned centroids, exact similarities."""
+    return approx_nearest_neighbours(S.vector_nodes(attribute_dictionary(spark, folder)), k)
 
 
 def value_synonym_groups_job(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
