@@ -6,8 +6,9 @@ Two sets are linked when their Jaccard similarity reaches a threshold. The searc
 2. All classes put their shingles in the same order, from rare to common. Two linked sets differ in
    so few shingles that they share one of their first ones, so only these are keys of the join.
 3. Of the classes with a key, each is first compared with a pivot, and those in other groups after
-   that with further ones, each time the class with most links. Candidates whose sizes or shingle
-   parities rule out a link are dropped before any set is moved.
+   that with another. The pivot is the class that shares most keys with others: an original shares
+   more with its copies than they do with each other. Candidates whose sizes or shingle parities
+   rule out a link are dropped before any set is moved.
 4. The overlaps of a pivot with its candidates are a product of its row and a block of the incidence
    matrix of documents by shingles. Each set is sent once for each block.
 5. Classes that share a key but are in different groups after that are compared in the same way.
@@ -35,7 +36,7 @@ COUNTERS = 1 << 21
 COUNTER_PARTS = 64
 # Candidates that a pivot is compared with in one task.
 BLOCK_SETS = 2_000
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 BLOCKS = "array<struct<a:long,share:long>>"
 
 _LOWER = lower_table()
@@ -214,14 +215,12 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
     return counted.join(pairs, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def _apart(members: DataFrame, links: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The members of keys whose classes are still in several groups: ``key, set_key, group`` and the
-    number of ``links`` of the class."""
+def _apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of keys whose classes are still in several groups, with the ``group`` of each."""
     if groups is None:
-        return members.select("key", "set_key", F.col("set_key").alias("group"), F.lit(0).cast("long").alias("links"))
-    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    own = members.join(groups.join(counted, "node"), F.col("set_key") == F.col("node"), "left").select(
-        "key", "set_key", F.coalesce("component", "set_key").alias("group"), F.coalesce("links", F.lit(0)).alias("links")
+        return members.withColumn("group", F.col("set_key"))
+    own = members.join(groups, F.col("set_key") == F.col("node"), "left").select(
+        "key", "set_key", "sharing", F.coalesce("component", "set_key").alias("group")
     )
     split = own.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     return own.join(split.select("key"), "key").checkpoint()
@@ -250,26 +249,34 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: in
     classes = classes.withColumn("blocks", F.lit(None).cast(BLOCKS))
     _of_classes(texts, classes, words, lambda shingles: rarest(shingles, levels.value, percent)).write.parquet(path)
     keys = spark.read.parquet(path).select("set_key", F.explode("values").alias("key"))
-    several = keys.groupBy("key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
-    members = keys.join(several.select("key"), "key").checkpoint()
+    holders = F.count("*").alias("holders")
+    several = keys.groupBy("key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), holders).where("low != high")
+    shared = keys.join(several.select("key", "holders"), "key").checkpoint()
+    sharing = shared.groupBy("set_key").agg(F.sum("holders").alias("sharing"))
+    members = shared.drop("holders").join(sharing, "set_key").select("key", "set_key", "sharing").checkpoint()
 
     none = "a long, b long"
     links, compared, groups = spark.createDataFrame([], none), spark.createDataFrame([], none), None
     for number in range(PIVOT_ROUNDS + 1):
-        apart = _apart(members, links, groups)
+        apart = _apart(members, groups)
         if number < PIVOT_ROUNDS:
-            order = F.struct("links", F.xxhash64("set_key", F.lit(number)))
+            # A class that was a pivot before has its turn last.
+            used = compared.select(F.col("a").alias("set_key")).distinct().withColumn("used", F.lit(True))
+            apart = apart.join(used, "set_key", "left") if number else apart.withColumn("used", F.lit(None).cast("boolean"))
+            order = F.struct(F.col("used").isNull(), "sharing", "set_key")
             pivots = apart.groupBy("key").agg(F.max_by(F.struct("set_key", "group"), order).alias("pivot"))
             pairs = apart.join(pivots, "key").where("group != pivot.group").select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b"))
         else:
             left, right = (apart.select("key", F.col("set_key").alias(side), F.col("group").alias(f"{side}_group")) for side in ("a", "b"))
             pairs = left.join(right, "key").where("a < b and a_group != b_group").select("a", "b")
-        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
+        pairs = pairs.distinct()
+        if number:
+            pairs = pairs.join(compared.union(compared.select("b", "a")), ["a", "b"], "left_anti")
         possible = _possible(pairs, known, percent).checkpoint()
         if not possible.limit(1).count():
             continue
         links = links.union(_linked(possible, classes, texts, percent, words)).checkpoint()
-        compared = compared.union(possible.select("a", "b")).union(possible.select("b", "a"))
+        compared = compared.union(possible.select("a", "b"))
         groups = connected_components(links)
     groups = groups if groups is not None else spark.createDataFrame([], "node long, component long")
 
