@@ -1,14 +1,13 @@
 """Personal data in texts: patterns propose spans, checksums and context words decide.
 
 Addresses, card numbers and international phone numbers that pass their check always count.
-Weaker candidates (account numbers, local phone numbers, identity numbers) start from a score that
-words nearby raise, and count from ``MIN_SCORE`` on.
+Weaker candidates (account numbers, local phone numbers, identity numbers, access keys) start from a
+score that words nearby raise, and count from ``MIN_SCORE`` on.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "identity_number")
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "identity_number", "secret")
 CERTAIN_KINDS = KINDS[:4]
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
@@ -45,10 +44,13 @@ _ANY_DIGIT = re.compile(r"[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+# Access keys: long runs of letters and digits that hold at least one digit.
+_SECRET = re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,200}+(?![\w+/-])")
 _WEAK = (
     ("iban", _IBAN, 0.9, re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I)),
     ("local_phone", _LOCAL_PHONE, 0.4, re.compile(r"\b(?:phone|tel|call|mobile|fax|telefon|téléphone)\b", re.I)),
     ("identity_number", _IDENTITY, 0.4, re.compile(r"\b(?:ssn|social security|identity|insurance)\b", re.I)),
+    ("secret", _SECRET, 0.4, re.compile(r"(?:token|secret|password|passwd|api[ _-]?key|access[ _-]?key|bearer)\b", re.I)),
 )
 
 
@@ -106,7 +108,9 @@ def find_spans(text: str) -> list[Span]:
     spans = certain_spans(text)
     if not _ANY_DIGIT.search(text):
         return spans
-    taken = sorted((s.start, s.end) for s in spans)
+    taken = bytearray(len(text))
+    for span in spans:
+        taken[span.start : span.end] = b"\1" * (span.end - span.start)
     for kind, pattern, score, context in _WEAK:
         for m in pattern.finditer(text):
             start, end = m.span()
@@ -118,11 +122,8 @@ def find_spans(text: str) -> list[Span]:
             near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
             if score + 0.3 * bool(context.search(near)) < MIN_SCORE:
                 continue
-            place = bisect_right(taken, (start, end))
-            if (not place or max(e for _, e in taken[max(0, place - 3) : place]) <= start) and (
-                place == len(taken) or taken[place][0] >= end
-            ):
-                taken.insert(place, (start, end))
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
                 spans.append(Span(kind, start, end))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

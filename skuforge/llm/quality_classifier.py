@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skuforge.llm.text_stats import COUNTS
 
@@ -136,4 +137,5 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
         for frame in frames:
             yield frame.assign(score=model.score(features(frame)))
 
-    return stats.mapInPandas(score, stats.drop("score").schema.simpleString()[7:-1] + ", score:double")
+    kept = stats.drop("score")
+    return kept.mapInPandas(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skuforge.llm.joins import join_common
+
 
 def url_host(url: str) -> Column:
     """Lower-case host of a URL without user, port and final dot; empty if there is none."""
@@ -74,16 +76,19 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         lambda i: (i["valid_from"] <= F.col("fetched_at"))
         & (i["valid_to"].isNull() | (F.col("fetched_at") < i["valid_to"])),
     )
-    capture = ["page_id", "url", "fetched_at"]
+    capture = ["page_id", "url", "fetched_at", "host"]
+    known = captures.select(*capture[:3], url_host("url").alias("host"))
+    endings = known.select(*capture, F.explode(host_endings(F.col("host"))).alias("domain"))
+    # Endings such as a top-level domain are very common: they must not all meet in one task.
+    counted = endings.groupBy("domain").agg(F.count("*").alias("rows")).join(entries, "domain", "left")
+    listed = join_common(endings, counted, ["domain"]).withColumn("lists", active["list"]).where(F.size("lists") > 0)
     return (
-        captures.select(*capture, url_host("url").alias("host"))
-        .withColumn("domain", F.explode_outer(host_endings(F.col("host"))))
-        .join(entries, "domain", "left")
-        .withColumn("lists", F.coalesce(active["list"], F.array().cast("array<string>")))
-        .groupBy(*capture, "host")
+        listed.select(*capture, "domain", "lists")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*capture)
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("lists")))).alias("blocked_by"),
-            F.max_by("domain", F.when(F.size("lists") > 0, F.length("domain"))).alias("entry"),
+            F.max_by("domain", F.length("domain")).alias("entry"),
         )
         .withColumn("blocked", F.size("blocked_by") > 0)
     )

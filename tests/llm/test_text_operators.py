@@ -10,7 +10,8 @@ import sentencepiece
 from skuforge.llm.chat_format import conversation_digests, example_texts, format_conversations, read_back, reply_examples
 from skuforge.llm.language_id import identify_languages, learn_languages
 from skuforge.llm.pii import detect_pii, find_spans
-from skuforge.llm.quality_rules import binomial_tail
+from skuforge.llm.quality_classifier import learn_quality, score_quality
+from skuforge.llm.quality_rules import apply_rules, binomial_tail, choose_cutoffs
 from skuforge.llm.sentencepiece_codec import Codec, read_vocabulary
 from skuforge.llm.text_stats import document_stats
 from skuforge.llm.url_filter import filter_captures
@@ -26,6 +27,10 @@ def test_personal_data():
     assert kinds("GB82 WEST 1234 5698 7654 32 IS it") == ["iban:GB82 WEST 1234 5698 7654 32"]
     assert kinds("call 555-123-4567") == ["local_phone:555-123-4567"]
     assert kinds("part 555-123-4567") == []
+    assert kinds("call 555-123-4567@x.example.com 1.2.3.4") == ["email:555-123-4567@x.example.com", "ip:1.2.3.4"]
+    key = "0a1b2c3d4e5f" * 3
+    assert kinds(f'token = "{key}"') == [f"secret:{key}"]
+    assert kinds(f"digest {key}") == []
     assert kinds("1" * 100_000 + " @" + "a" * 100_000) == []
 
 
@@ -86,6 +91,64 @@ def test_conversations_read_back(spark):
     assert conversation_digests(talks.where("false")).count() == 0
 
 
+def test_good_texts_score_higher(spark):
+    # Made-up counts: good texts have long words and no symbols, bad ones the reverse.
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        good, words = i % 2, rng.randrange(80, 400)
+        counts = (words, words * (6 if good else 3), 0 if good else words // 3, 0 if good else 5, 0 if good else words // 2)
+        rows.append((i, good, " ".join(["x" * (counts[1] // words)] * 2 + [f"{rng.random():.{4 if good else 1}f}" for _ in range(words)]) + "$ " * counts[2]))
+    docs = spark.createDataFrame(rows, "doc_id long, quality int, text string")
+    stats = document_stats(docs.select("doc_id", "text", docs["quality"].alias("odd name")))
+    # Only good texts are trusted: the others are unlabelled.
+    labels = docs.select("doc_id", "quality").where("doc_id < 400")
+    scored = {r.doc_id: r.score for r in score_quality(stats, learn_quality(stats.where("doc_id < 400"), labels)).collect()}
+    held = sorted((scored[i], i % 2) for i in range(400, 600))
+    assert sum(good for _, good in held[100:]) >= 95 and all(0 <= score <= 1 for score, _ in held)
+    nothing = learn_quality(stats.where("false"), labels)
+    assert {0 <= r.score <= 1 for r in score_quality(stats, nothing).collect()} == {True}
+    assert score_quality(stats.where("false"), nothing).count() == 0
+
+
+def test_cutoffs_reject_only_what_is_proven(spark):
+    # Made-up texts of one length: bad ones are full of symbols, good ones hold none.
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(i, text if i % 2 else text.replace("w", "$")) for i in range(4000)]
+    stats = document_stats(spark.createDataFrame(rows, "doc_id long, text string")).checkpoint()
+    labels = stats.select("doc_id", (stats["doc_id"] % 2).cast("int").alias("quality"))
+    cutoffs = choose_cutoffs(stats, labels)
+    assert len(cutoffs) == 1
+    kept = {r.doc_id % 2: r.kept for r in apply_rules(stats, cutoffs).collect()}
+    assert kept == {0: False, 1: True}
+    # Few labels prove nothing, and then only the fixed rules act.
+    assert choose_cutoffs(stats, labels.where("doc_id < 20")) == []
+    assert choose_cutoffs(stats.where("false"), labels) == []
+
+
+def test_common_endings_and_repeated_changes(spark):
+    # Made-up captures: most hosts lie under one domain, which no list names.
+    day = lambda n: datetime(2024, 1, n)
+    rng = random.Random(8)
+    changes = [(rng.choice(["ads", "abuse"]), f"h{rng.randrange(40)}.example", rng.choice(["add", "remove"]), day(rng.randrange(1, 28))) for _ in range(200)]
+    changes += [("ads", "www.h1.example", "add", day(3)), ("abuse", "other", "add", day(2))]
+    captures = [(i, f"http://www.h{rng.randrange(50)}.{rng.choice(['example'] * 9 + ['other'])}/", day(rng.randrange(1, 28))) for i in range(800)]
+    expected = {}
+    for page, url, at in captures:
+        host, found = url[7:-1], {}
+        for ending in (host, host.split(".", 1)[1], host.rsplit(".", 1)[1]):
+            for name in ("ads", "abuse"):
+                own = [(when, action == "add") for listed, domain, action, when in changes if (listed, domain) == (name, ending) and when <= at]
+                if own and min(active for when, active in own if when == max(own)[0]):
+                    found.setdefault(ending, set()).add(name)
+        expected[page] = (sorted(set().union(*found.values())), max(found, key=len, default=None))
+    got = filter_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "list string, domain string, action string, changed_at timestamp"),
+    )
+    assert {r.page_id: (r.blocked_by, r.entry) for r in got.collect()} == expected
+
+
 def test_captures_are_judged_at_their_own_time(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = [("ads", "bad.example", "add", day(5)), ("ads", "BAD.example", "remove", day(9)), ("ads", None, "add", day(1))]
