@@ -121,6 +121,21 @@ def validate_files(records: DataFrame, files: DataFrame, required: Sequence[str]
     return out.select("file_id", final.isNull().alias("accepted"), final.alias("reason"))
 
 
+def ingest_files(files: DataFrame, out: str) -> DataFrame:
+    """Parse and check feed files once; returns the records of the accepted ones.
+
+    All parsed records are written to ``out/records`` and read from there, so no file is parsed
+    again. Rejected files are written to ``out/quarantine`` with their text and the reason.
+    """
+    spark = files.sparkSession
+    parse_records(files).write.parquet(f"{out}/records")
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
+    validate_files(records, files).write.parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    files.join(verdicts.where("not accepted").select("file_id", "reason"), "file_id").write.parquet(f"{out}/quarantine")
+    return accepted_records(records, verdicts)
+
+
 def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return records.join(verdicts.where("accepted").select("file_id"), "file_id", "left_semi")
 
