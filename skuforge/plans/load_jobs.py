@@ -6,6 +6,9 @@ Jobs that publish write under a new folder inside the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +76,10 @@ def link_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("product_id", "key", "attribute", "value")
 
 
-def _seeded(spark: SparkSession, folder: str, with_vectors: bool) -> DataFrame:
-    lines = catalogue_lines(spark, folder, list(ATTRIBUTES))
-    seeded = distinct_first_seen(dictionary_tokens(lines, CFG, id_col="_line"), id_col="_line").select(
+def _seeded(spark: SparkSession, folder: str, with_vectors: bool, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    lines = catalogue_lines(spark, folder, list(attributes))
+    cfg = replace(CFG, attributes=tuple(attributes))
+    seeded = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line").select(
         "attribute", F.col("first_seen_rank").alias("value_id"), "value"
     )
     if not with_vectors:
@@ -89,30 +93,33 @@ def attribute_dictionaries_job(spark: SparkSession, folder: str) -> DataFrame:
     return _seeded(spark, folder, True).select("attribute", "value_id", "value", "embedding")
 
 
-def _linked_dictionary(spark: SparkSession, folder: str):
+def _with_dictionary(spark: SparkSession, folder: str, multi_valued: bool) -> tuple[DataFrame, list[str], DataFrame | None]:
+    """The products, the attributes that hold several values (or one), and the dictionaries of only
+    these, with the values that linking adds."""
     products = _products(spark, folder)
-    attrs = [a for a in ATTRIBUTES if a in products.columns]
-    single, multi = split_cardinality(detect_cardinality(products, attrs))
-    seeded = _seeded(spark, folder, False)
+    single, multi = split_cardinality(detect_cardinality(products, [a for a in ATTRIBUTES if a in products.columns]))
+    single, multi = ([], multi) if multi_valued else (single, [])
+    if not single + multi:
+        return products, [], None
+    seeded = _seeded(spark, folder, False, single + multi)
     late = late_values(seeded, link_requests(products, single, multi, CFG))
-    full = seeded.select("attribute", "value_id", "value").unionByName(late)
-    return products, single, multi, full
+    return products, single + multi, seeded.select("attribute", "value_id", "value").unionByName(late)
 
 
 def fk_link_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (product, single-valued attribute) with the linked value id or null."""
-    products, single, multi, full = _linked_dictionary(spark, folder)
-    if not single:
+    products, single, values = _with_dictionary(spark, folder, False)
+    if values is None:
         return spark.createDataFrame([], "product_id bigint, attribute string, value_id bigint")
-    return fk_links(products, full, single, CFG)
+    return fk_links(products, values, single, CFG)
 
 
 def bridge_link_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (attribute, product, value) pairs of the multi-valued attributes."""
-    products, single, multi, full = _linked_dictionary(spark, folder)
-    if not multi:
+    products, multi, values = _with_dictionary(spark, folder, True)
+    if values is None:
         return spark.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
-    return bridge_links(products, full, multi, CFG)
+    return bridge_links(products, values, multi, CFG)
 
 
 def schema_profile_job(spark: SparkSession, folder: str) -> DataFrame:
