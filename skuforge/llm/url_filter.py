@@ -81,14 +81,17 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     endings = known.select(*capture, F.explode(host_endings(F.col("host"))).alias("domain"))
     # Endings such as a top-level domain are very common: they must not all meet in one task.
     counted = endings.groupBy("domain").agg(F.count("*").alias("rows")).join(entries, "domain", "left")
-    listed = join_common(endings, counted, ["domain"]).withColumn("lists", active["list"]).where(F.size("lists") > 0)
+    met = join_common(endings, counted, ["domain"]).where("intervals is not null")
+    # Times are compared in a column, not a filter: in the first query of a session Spark moved such
+    # a filter below the join, where the fetch time is missing.
+    listed = met.withColumn("lists", active["list"])
     return (
         listed.select(*capture, "domain", "lists")
         .unionByName(known, allowMissingColumns=True)
         .groupBy(*capture)
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("lists")))).alias("blocked_by"),
-            F.max_by("domain", F.length("domain")).alias("entry"),
+            F.max_by("domain", F.when(F.size("lists") > 0, F.length("domain"))).alias("entry"),
         )
         .withColumn("blocked", F.size("blocked_by") > 0)
     )

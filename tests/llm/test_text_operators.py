@@ -1,8 +1,12 @@
 """Operators that read one text at a time. All texts and personal data are made up for the tests."""
 
+import ast
 import os
 import random
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -158,3 +162,33 @@ def test_captures_are_judged_at_their_own_time(spark):
     found = filter_captures(captures, changes).collect()
     assert sorted(r.page_id for r in found if r.blocked) == [5, 8]
     assert len(found) == 6
+
+
+FIRST_QUERY = """
+from pyspark.sql import SparkSession, functions as F
+from skuforge.llm.url_filter import filter_captures, url_host
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", 2).getOrCreate()
+pages = spark.createDataFrame([(n, f"https://www.h{n}.example/", "") for n in range(1, 6)], "page_id long, url string, html string")
+day = lambda n: F.date_add(F.lit("2024-01-01").cast("date"), n)
+captures = pages.select("page_id", "url", day(F.col("page_id").cast("int")).cast("timestamp").alias("fetched_at"))
+entry = lambda name, domain, action, n: pages.select(F.lit(name), domain, F.lit(action), day(F.lit(n)))
+host, whole = url_host("url"), F.lit("example")
+changes = entry("ads", host, "add", 2).union(entry("ads", host, "remove", 4)).union(entry("abuse", whole, "add", 3))
+found = filter_captures(captures, changes.toDF("list", "domain", "action", "changed_at"))
+print([(r.page_id, r.blocked_by, r.entry) for r in found.orderBy("page_id").collect()])
+"""
+
+
+def test_captures_are_judged_in_the_first_query_of_a_session():
+    # Only there do column ids start at 0, which once led Spark to move a filter to the wrong place.
+    root = Path(__file__).parents[2]
+    run = subprocess.run([sys.executable, "-c", FIRST_QUERY], cwd=root, capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-3000:]
+    assert ast.literal_eval(run.stdout.strip().splitlines()[-1]) == [
+        (1, [], None),
+        (2, ["ads"], "www.h2.example"),
+        (3, ["abuse", "ads"], "www.h3.example"),
+        (4, ["abuse"], "example"),
+        (5, ["abuse"], "example"),
+    ]
