@@ -63,3 +63,23 @@ def test_source_ids_split_a_hot_copy_group(spark, monkeypatch):
     assert sorted(r["id"] for r in out.collect()) == list(range(1, 8001))
     assert tuple(out.where("d = 1").agg(F.min("id"), F.max("id")).collect()[0]) == (1, 5000)
     assert out.where("d = 2 and l = 0").collect()[0]["id"] == 5001
+
+
+def _lines(spark):
+    # Made-up lines: whole deliveries, one with gaps, one loaded twice, one with only every second line.
+    rows = [(d, n, f"v{d}-{n}") for d in range(1, 6) for n in range(1, 201)]
+    rows += [(6, n, f"v6-{n}") for n in (3, 4, 5, 9, 10, 12)] + [(7, 1, "v7-1")] + [(7, 2, "v7-2")] * 2 + [(7, 4, "v7-4")]
+    rows += [(8, n, f"v8-{n}") for n in range(1, 51)] * 2 + [(9, 2 * n, f"v9-{2 * n}") for n in range(50)]
+    return rows, spark.createDataFrame(rows, "delivery_id bigint, line_no int, v string").repartition(5)
+
+
+def test_source_ids_with_gaps_and_copies(spark):
+    from skuforge.operators.ids import source_lines, with_source_ids
+
+    rows, df = _lines(spark)
+    keys = ["delivery_id", "line_no"]
+    ids = with_source_ids(df, keys, start=11)
+    assert sorted(tuple(r) for r in ids.collect()) == [(i, *r) for i, r in enumerate(sorted(rows), 11)]
+    # Only copies and scattered lines are shuffled.
+    others = source_lines(df, keys).split(df)[1]
+    assert {r.delivery_id for r in others.select("delivery_id").distinct().collect()} == {7, 8, 9}
