@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skuforge.config import DEFAULT_CONFIG, NULL_TOKENS, SIZE_SYSTEMS, CatalogueConfig
 from skuforge.functions.text import WHITESPACE, is_link_value, split_pipe_stripped, strip_ws
 from skuforge.operators.cleaning import text_columns
+from skuforge.operators.ids import source_lines
 
 DAY_SECONDS = 86400
 
@@ -101,8 +102,14 @@ def delivery_reconciliation(deliveries: DataFrame, rows: DataFrame) -> DataFrame
 
 
 def drop_reloaded_lines(rows: DataFrame) -> DataFrame:
-    """One row per (delivery_id, line_no): copies left by deliveries loaded twice are removed."""
-    return rows.dropDuplicates(["delivery_id", "line_no"])
+    """One row per (delivery_id, line_no): copies left by deliveries loaded twice are removed.
+
+    Rows in runs of lines without copies stay where they are; only the others are shuffled.
+    """
+    keys = ["delivery_id", "line_no"]
+    in_runs, others = source_lines(rows, keys).split(rows)
+    distinct = others.dropDuplicates(keys)
+    return distinct if in_runs is None else in_runs.select(*rows.columns).unionByName(distinct)
 
 
 def late_lines(rows: DataFrame, deliveries: DataFrame, late_days: int = 7) -> DataFrame:

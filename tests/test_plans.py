@@ -83,3 +83,12 @@ def test_source_ids_with_gaps_and_copies(spark):
     # Only copies and scattered lines are shuffled.
     others = source_lines(df, keys).split(df)[1]
     assert {r.delivery_id for r in others.select("delivery_id").distinct().collect()} == {7, 8, 9}
+
+
+def test_reloaded_lines_are_removed_without_moving_the_others(spark):
+    from skuforge.operators.reports import drop_reloaded_lines
+
+    rows, df = _lines(spark)
+    left = drop_reloaded_lines(df)
+    assert sorted(tuple(r) for r in left.collect()) == sorted(set(rows))
+    assert left._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
