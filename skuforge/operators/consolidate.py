@@ -18,6 +18,7 @@ from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
 from skuforge.functions.text import strip_ws
 from skuforge.operators.cleaning import normalize_delimiters
 from skuforge.operators.ids import ordered_ids
+from skuforge.session import scratch_folder
 
 
 def _first_row_struct(df: DataFrame, order_cols: Sequence[str], exclude: Sequence[str] = ()):
@@ -52,25 +53,44 @@ def first_rows_with_sizes(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG)
     """
     sizes = [c for c in df.columns if c in cfg.size_columns]
     rest = [c for c in df.columns if c not in sizes]
-    first = _first_row_struct(df.select(*rest), cfg.order_columns)
+    first = _first_row_struct(df.select(*rest), cfg.order_columns, [cfg.key])
     key = F.col(cfg.key)
     agg = df.groupBy(cfg.key).agg(
         F.min(first).alias("_first"), *[_merged_size(c).alias(f"_m_{c}") for c in sizes]
     )
     return agg.select(
-        *[F.col(f"_first.{c}").alias(c) for c in rest],
+        *[key if c == cfg.key else F.col(f"_first.{c}").alias(c) for c in rest],
         *[F.when(key.isNotNull(), F.col(f"_m_{c}")).alias(c) for c in sizes],
     )
 
 
+def product_numbers(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``given_key, product_order``: the keys as given, numbered by the source order of their first rows."""
+    firsts = df.groupBy(F.col(cfg.key).alias("given_key")).agg(F.min(F.struct(*cfg.order_columns)).alias("_first"))
+    numbered = ordered_ids(firsts.select("given_key", "_first.*"), list(cfg.order_columns), id_col="product_order")
+    return numbered.select("given_key", "product_order")
+
+
+def with_ids_by_key(products: DataFrame, ids: DataFrame, cfg: CatalogueConfig, id_col: str) -> DataFrame:
+    """The rows of ``products``, just grouped by the key as given, whose key has an id in ``ids``
+    (``given_key``, ``id_col``). The ids go to the products, so whole rows are not shuffled again."""
+    key = F.col(cfg.key)
+    # A join by key misses the one product without a key.
+    without_key = ids.where("given_key is null").agg(F.max(id_col)).first()[0]
+    joined = products.join(ids.hint("shuffle_hash"), key == F.col("given_key"), "left").drop("given_key")
+    own = F.when(key.isNull(), F.lit(without_key).cast("bigint")).otherwise(F.col(id_col))
+    return joined.withColumn(id_col, own).where(F.col(id_col).isNotNull())
+
+
 def build_products(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per key as given, numbered ``product_order`` by the source order of its first
     row, with merged sizes and every text column delimiter-normalised.
 
-    ``df`` is the catalogue after missing-value tokens were nulled.
+    ``df`` is the catalogue after missing-value tokens were nulled. Whole rows are shuffled once, by
+    key; their numbers are worked out from the keys alone and follow them there. The products are
+    kept in a scratch folder, as most callers read them several times.
     """
-    merged = first_rows_with_sizes(df, cfg)
-    numbered = ordered_ids(merged, list(cfg.order_columns), id_col="product_order")
-    normal = normalize_delimiters(numbered, cfg)
-    order = ["product_order", *[c for c in df.columns]]
-    return normal.select(*order)
+    numbered = with_ids_by_key(first_rows_with_sizes(df, cfg), product_numbers(df, cfg), cfg, "product_order")
+    path = scratch_folder(df.sparkSession, "products")
+    normalize_delimiters(numbered.select("product_order", *df.columns), cfg).write.parquet(path)
+    return df.sparkSession.read.parquet(path)

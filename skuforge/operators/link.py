@@ -4,6 +4,9 @@ An attribute is single-valued when no product cell packs several values; its pro
 an ``<attribute>_id`` column. Otherwise each (product, value) pair goes to a bridge table.
 Links are made by the stored product key, so products whose keys differ only in padding share
 their links. Values met while linking that the dictionary lacks are appended as late values.
+
+Nearly every product is the only one with its key. Its links are its own values, so they are found
+where its row is; only products that share a key are shuffled to meet each other.
 """
 
 from __future__ import annotations
@@ -98,32 +101,85 @@ def fk_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy("attribute", "key").agg(F.max_by("value", "product_id").alias("value"))
 
 
-def fk_links(
+# Lookup tables up to this size go to every executor.
+BROADCAST_BYTES = 50_000_000
+
+
+def _fits_everywhere(rows: DataFrame, text: str) -> bool:
+    """Whether a table of ids with the column ``text`` is small enough to go to every executor."""
+    size = rows.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(50))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def short_list(rows: DataFrame, text: str) -> DataFrame:
+    """Save a table with the text column ``text``. If it is short it goes to every executor, so what it
+    is joined with need not be shuffled."""
+    saved = rows.checkpoint()
+    return F.broadcast(saved) if _fits_everywhere(saved, text) else saved
+
+
+def shared_keys(products: DataFrame, targets: DataFrame, cfg: CatalogueConfig, id_col: str) -> DataFrame:
+    """The stripped keys of ``products`` whose links do not simply go to the product itself: another
+    product has the key too, or none stores it in this form."""
+    linking = products.select(strip_ws(cfg.key).alias("shared_key"), F.col(id_col).alias("id"), F.lit(False).alias("stored"))
+    stored = targets.select(F.col(cfg.key).alias("shared_key"), F.col(id_col).alias("id"), F.lit(True).alias("stored"))
+    keys = linking.unionByName(stored).where(is_link_value("shared_key")).groupBy("shared_key").agg(
+        F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("stored").alias("stored")
+    )
+    return short_list(keys.where("least != most or not stored").select("shared_key"), "shared_key")
+
+
+def _fk_by_key(
+    products: DataFrame, dictionary: DataFrame, single: Sequence[str], cfg: CatalogueConfig, id_col: str
+) -> DataFrame:
+    chosen = fk_values(link_rows(products, single, cfg, id_col)).join(
+        dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
+    )
+    wide = chosen.groupBy("key").pivot("attribute", list(single)).agg(F.first("value_id"))
+    wide = wide.select(F.col("key").alias("_fk_key"), *[F.col(a).cast("bigint").alias(f"{a}_id") for a in single])
+    return products.join(wide, F.col(cfg.key) == F.col("_fk_key"), "left").drop("_fk_key")
+
+
+def fk_columns(
     products: DataFrame,
     dictionary: DataFrame,
     single: Sequence[str],
     cfg: CatalogueConfig = DEFAULT_CONFIG,
     id_col: str = "product_order",
-    late: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per (product, single-valued attribute): ``product_id, attribute, value_id``,
-    null when the product's stored key is never linked for that attribute.
+    """Products with one ``<attribute>_id`` column per single-valued attribute, set by stored key:
+    null when the key is never linked for that attribute.
 
     ``dictionary`` must already hold the late values (see ``late_values``).
     """
-    rows = link_rows(products, single, cfg, id_col)
-    chosen = fk_values(rows).join(
-        dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
-    )
-    keys = stored_keys(products, cfg, id_col)
-    per_attr = keys.select(
-        "product_id", "stored_key", F.explode(F.array(*[F.lit(a) for a in single])).alias("attribute")
-    )
-    return per_attr.join(
-        chosen.select("attribute", F.col("key").alias("stored_key"), "value_id"),
-        ["attribute", "stored_key"],
-        "left",
-    ).select("product_id", "attribute", "value_id")
+    if not single:
+        return products
+    values = dictionary.where(F.col("attribute").isin(list(single)))
+    if not _fits_everywhere(values, "value"):
+        return _fk_by_key(products, dictionary, single, cfg, id_col)
+    shared = shared_keys(products, products, cfg, id_col)
+    key = strip_ws(cfg.key)
+    alone = products.join(shared, key == F.col("shared_key"), "left_anti")
+    for a in single:
+        ids = values.where(F.col("attribute") == a).select(F.col("value").alias("_value"), F.col("value_id").cast("bigint").alias(f"{a}_id"))
+        own = F.when(is_link_value(key) & is_link_value(strip_ws(a)), strip_ws(a))
+        alone = alone.join(F.broadcast(ids), own == F.col("_value"), "left").drop("_value")
+    together = products.join(shared, key == F.col("shared_key"), "left_semi")
+    return alone.unionByName(_fk_by_key(together, dictionary, single, cfg, id_col))
+
+
+def fk_links(
+    products: DataFrame,
+    dictionary: DataFrame,
+    single: Sequence[str],
+    cfg: CatalogueConfig = DEFAULT_CONFIG,
+    id_col: str = "product_order",
+) -> DataFrame:
+    """One row per (product, single-valued attribute): ``product_id, attribute, value_id``, the id
+    columns of ``fk_columns`` in long form."""
+    wide = fk_columns(products.select(id_col, cfg.key, *single), dictionary, single, cfg, id_col)
+    ids = [F.struct(F.lit(a).alias("attribute"), F.col(f"{a}_id").alias("value_id")) for a in single]
+    return wide.select(F.col(id_col).alias("product_id"), F.inline(F.array(*ids)))
 
 
 def bridge_links(
@@ -139,14 +195,22 @@ def bridge_links(
 
     Links come from ``products``; ``targets`` (default: the same products) are paired with them.
     """
-    toks = bridge_tokens(link_rows(products, multi, cfg, id_col))
-    by_key = toks.select("attribute", "key", "value").distinct().join(
-        dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
-    ).select("attribute", "key", "value_id").distinct()
-    keys = stored_keys(products if targets is None else targets, cfg, id_col)
-    return by_key.join(keys, by_key["key"] == keys["stored_key"]).select(
-        "attribute", "product_id", "value_id"
-    ).distinct()
+    targets = products if targets is None else targets
+    values = dictionary.where(F.col("attribute").isin(list(multi))).select("attribute", "value", "value_id")
+    if _fits_everywhere(values, "value"):
+        values = F.broadcast(values)
+    shared = shared_keys(products, targets, cfg, id_col)
+    key = strip_ws(cfg.key)
+
+    alone = link_rows(products.join(shared, key == F.col("shared_key"), "left_anti"), multi, cfg, id_col)
+    pieces = F.explode(F.array_distinct(split_pipe_stripped("value"))).alias("value")
+    own = alone.select("attribute", "product_id", pieces).where(is_link_value("value")).join(values, ["attribute", "value"])
+
+    together = link_rows(products.join(shared, key == F.col("shared_key"), "left_semi"), multi, cfg, id_col)
+    by_key = bridge_tokens(together).select("attribute", "key", "value").distinct().join(values, ["attribute", "value"])
+    stored = stored_keys(targets.join(shared, F.col(cfg.key) == F.col("shared_key"), "left_semi"), cfg, id_col)
+    paired = by_key.join(stored, F.col("key") == F.col("stored_key"))
+    return own.select("attribute", "product_id", "value_id").unionByName(paired.select("attribute", "product_id", "value_id"))
 
 
 def link_requests(

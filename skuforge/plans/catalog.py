@@ -25,10 +25,9 @@ from skuforge.operators.ids import with_source_ids
 from skuforge.operators.link import (
     bridge_links,
     detect_cardinality,
-    fk_values,
+    fk_columns,
     late_values,
     link_requests,
-    link_rows,
     split_cardinality,
 )
 from skuforge.operators.profile import profile_types, schema_profile, typed_cast
@@ -87,30 +86,6 @@ class CatalogueModel:
     cached: list[DataFrame] = field(default_factory=list)
 
 
-def fk_columns(
-    products: DataFrame,
-    dictionary: DataFrame,
-    single: list[str],
-    cfg: CatalogueConfig,
-    id_col: str,
-    links_from: DataFrame | None = None,
-) -> DataFrame:
-    """Products with one ``<attribute>_id`` column per single-valued attribute, set by stored key.
-
-    Links come from ``links_from`` (default: the same products)."""
-    if not single:
-        return products
-    source = products if links_from is None else links_from
-    chosen = fk_values(link_rows(source, single, cfg, id_col)).join(
-        dictionary.select("attribute", "value", "value_id"), ["attribute", "value"]
-    )
-    wide = chosen.groupBy("key").pivot("attribute", single).agg(F.first("value_id"))
-    wide = wide.select(
-        F.col("key").alias("_fk_key"), *[F.col(a).cast("bigint").alias(f"{a}_id") for a in single]
-    )
-    return products.join(wide, products[cfg.key] == wide["_fk_key"], "left").drop("_fk_key")
-
-
 def build_model(
     catalogue: DataFrame,
     cfg: CatalogueConfig = DEFAULT_CONFIG,
@@ -142,23 +117,21 @@ def build_model(
         late.select("attribute", "value_id", "value", F.lit(None).cast("array<float>").alias("embedding"))
     )
 
-    # Reused by the profile, the write and the audit: keep them instead of recomputing.
+    # Reused by every link and by the write: keep them instead of recomputing.
     dictionaries = dictionaries.persist()
-    linked = fk_columns(products, dictionaries, single, cfg, "product_order")
-    product_rows = linked.withColumnRenamed("product_order", "id").persist()
-    ptexts = [c for c in text_columns(product_rows)]
-    product_types = {**profile_types(schema_profile(product_rows, ptexts))}
+    product_types = profile_types(schema_profile(products, text_columns(products)))
     for c in cfg.size_columns:
         if c in product_types and not product_types[c].startswith(("VARCHAR", "TEXT")):
             product_types[c] = "VARCHAR(10)"
-    product_data = typed_cast(product_rows, product_types)
+    linked = fk_columns(products, dictionaries, single, cfg)
+    product_data = typed_cast(linked.withColumnRenamed("product_order", "id"), product_types)
 
     bridges = bridge_links(products, dictionaries, multi, cfg) if multi else None
     if bridges is None:
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
     sizes = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line")
     return CatalogueModel(
-        cached=[dictionaries, product_rows],
+        cached=[dictionaries],
         raw=raw,
         products=product_data,
         sizes=sizes,

@@ -22,10 +22,10 @@ from skuforge.operators.cleaning import apply_null_markers, normalize_delimiters
 from skuforge.operators.dictionary import append_new_values, distinct_first_seen, size_domain
 from skuforge.operators.embed import embed_values
 from skuforge.operators.ids import ordered_ids, with_source_ids
-from skuforge.operators.link import bridge_links, detect_cardinality, late_values, link_requests, split_cardinality
+from skuforge.operators.link import bridge_links, detect_cardinality, fk_columns, late_values, link_requests, split_cardinality
 from skuforge.operators.profile import profile_types, schema_profile, typed_cast
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
-from skuforge.plans.catalog import CatalogueModel, fk_columns, write_model
+from skuforge.plans.catalog import CatalogueModel, write_model
 from skuforge.streaming.sinks import batch_path, run_available
 
 DICT_SCHEMA = "attribute string, value_id bigint, value string, embedding array<float>"

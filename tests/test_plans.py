@@ -92,3 +92,52 @@ def test_reloaded_lines_are_removed_without_moving_the_others(spark):
     left = drop_reloaded_lines(df)
     assert sorted(tuple(r) for r in left.collect()) == sorted(set(rows))
     assert left._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
+def _keyed(spark):
+    # Made-up products: most alone with their key, some told apart only by padding, some without a key.
+    keys = [f"P{i}" for i in range(20)] + ["P3 ", " P3", "P4\t", None, "nan", "Q;", " none "]
+    rows = [(1, i, k, f"b{i % 7}", f"x{i % 5}; y{i % 3};x{i % 5}", f"text {i}", str(i % 4)) for i, k in enumerate(keys)]
+    rows += [(2, i, k, None, "", f"more {i}", str(i % 6)) for i, k in enumerate(keys)]
+    schema = "delivery_id bigint, line_no int, product_quality_colour_number string, brand string, segments string, about string, eu_size string"
+    return spark.createDataFrame(rows, schema).repartition(4)
+
+
+def test_products_are_shuffled_once(spark):
+    from skuforge.config import CatalogueConfig
+    from skuforge.operators.consolidate import first_rows_with_sizes, product_numbers, with_ids_by_key
+
+    cfg = CatalogueConfig(attributes=("brand", "segments"), size_columns=("eu_size",))
+    df = _keyed(spark)
+    numbered = with_ids_by_key(first_rows_with_sizes(df, cfg), product_numbers(df, cfg), cfg, "product_order")
+    found = {r["product_order"]: r["about"] for r in numbered.collect()}
+    assert found == {i + 1: f"text {i}" for i in range(27)}
+    # Whole rows are brought together by key, and the numbers follow them there.
+    plan = _plan(numbered).split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(product_quality_colour_number") == 1 and "rangepartitioning" not in plan
+
+
+def test_links_of_shared_keys_and_large_dictionaries(spark, monkeypatch):
+    from skuforge.config import CatalogueConfig
+    from skuforge.operators import link
+    from skuforge.operators.consolidate import build_products
+
+    cfg = CatalogueConfig(attributes=("brand", "segments"), size_columns=("eu_size",))
+    products = build_products(_keyed(spark), cfg)
+    values = [("brand", i, f"b{i}") for i in range(7)] + [("segments", i, f"x{i}") for i in range(5)]
+    values = spark.createDataFrame(values + [("segments", 10 + i, f"y{i}") for i in range(3)], "attribute string, value_id bigint, value string")
+
+    def links():
+        ids = {r["product_order"]: r["brand_id"] for r in link.fk_columns(products, values, ["brand"], cfg).collect()}
+        return ids, sorted(tuple(r) for r in link.bridge_links(products, values, ["segments"], cfg).collect())
+
+    ids, pairs = links()
+    # Products 4, 21 and 22 are stored under one key: the last one's brand counts, and all segments.
+    assert [ids[i] for i in (1, 2, 4, 21, 22, 5, 23)] == [0, 1, 0, 0, 0, 1, 1]
+    assert [ids[i] for i in (24, 25, 27)] == [None] * 3
+    assert [v for _, p, v in pairs if p == 21] == [0, 1, 3, 10, 12]
+    assert len(pairs) == len(set(pairs))
+    shared = link.shared_keys(products, products, cfg, "product_order")
+    assert {r[0] for r in shared.collect()} >= {"P3", "P4"} and shared.count() <= 3
+    monkeypatch.setattr(link, "BROADCAST_BYTES", -1)
+    assert links() == (ids, pairs)
