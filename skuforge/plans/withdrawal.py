@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
 from skuforge.operators.cleaning import apply_null_markers, normalize_delimiters
-from skuforge.operators.consolidate import first_rows_with_sizes
-from skuforge.operators.link import bridge_links, detect_cardinality, late_values, link_requests, split_cardinality
+from skuforge.operators.consolidate import first_rows_with_sizes, with_ids_by_key
+from skuforge.operators.link import (
+    bridge_links,
+    detect_cardinality,
+    fk_columns,
+    late_values,
+    link_requests,
+    short_list,
+    split_cardinality,
+)
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
-from skuforge.plans.catalog import LoadError, bridge_table_name, fk_columns, read_table, require_sound, write_counted
+from skuforge.plans.catalog import LoadError, bridge_table_name, read_table, require_sound, write_counted
 from skuforge.plans.incremental import align, bridge_attributes, long_dictionary
 from skuforge.plans.publication import PublishedTable, current_manifest, new_run_id, publish, run_folder
 
@@ -28,8 +36,7 @@ def product_ids(rows: DataFrame, products: DataFrame, cfg: CatalogueConfig = DEF
 
 def with_product_ids(rows: DataFrame, ids: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per product of the lines in ``rows``, built as a full load does, under its known id."""
-    merged = first_rows_with_sizes(rows, cfg)
-    known = merged.join(ids, merged[cfg.key].eqNullSafe(ids["given_key"])).drop("given_key")
+    known = with_ids_by_key(first_rows_with_sizes(rows, cfg), ids, cfg, "id")
     return normalize_delimiters(known, cfg).select("id", *rows.columns)
 
 
@@ -87,12 +94,12 @@ def _publish_without(
     published = published.select(*fixed)
 
     # Products: those of keys in the delivery are built again from the lines that remain.
-    keys = gone.select(F.col(cfg.key).alias("touched_key")).distinct().checkpoint()
+    keys = short_list(gone.select(F.col(cfg.key).alias("touched_key")).distinct(), "touched_key")
 
     def touched(df: DataFrame) -> DataFrame:
         return df.join(keys, df[cfg.key].eqNullSafe(keys["touched_key"]), "left_semi").drop("_line")
 
-    ids = product_ids(touched(gone.unionByName(left)), published, cfg).checkpoint()
+    ids = short_list(product_ids(touched(gone.unionByName(left)), published, cfg), "given_key")
     before = published.join(ids, "id", "left_semi")
     rebuilt = with_product_ids(touched(left), ids, cfg).select(*fixed)
     kept, rebuilt, _ = align(published.join(ids, "id", "left_anti"), rebuilt)
@@ -105,7 +112,7 @@ def _publish_without(
     packed = bridge_attributes(tables)
     whole = [a for a in cfg.attributes if a in fixed and a not in packed]
     tokens = dictionary_tokens(gone, cfg, id_col="_line").select("attribute", F.col("token").alias("value"))
-    doubted = tokens.union(link_requests(before, whole, packed, cfg, "id").select(*names)).distinct()
+    doubted = short_list(tokens.union(link_requests(before, whole, packed, cfg, "id").select(*names)).distinct(), "value")
     requests = link_requests(products, single, multi, cfg, "id").checkpoint()
     supports = dictionary_tokens(left, cfg, id_col="_line").select("attribute", F.col("token").alias("value"))
     dropped = _unsupported(doubted, supports.union(requests.select(*names)), names)
@@ -114,7 +121,7 @@ def _publish_without(
     values = values.checkpoint()
 
     sizes = read_table(spark, by_name["sizes"])
-    worn = size_tokens(gone, cfg, id_col="_line").select(F.col("token").alias("value")).distinct()
+    worn = short_list(size_tokens(gone, cfg, id_col="_line").select(F.col("token").alias("value")).distinct(), "value")
     worn = _unsupported(worn, size_tokens(left, cfg, id_col="_line").select(F.col("token").alias("value")), ["value"])
 
     run_id = new_run_id()
