@@ -21,6 +21,7 @@ from skuforge.operators.ids import ordered_ids, with_source_ids
 from skuforge.operators.link import (
     bridge_links,
     detect_cardinality,
+    fk_columns,
     fk_values,
     late_values,
     link_requests,
@@ -283,7 +284,6 @@ def upsert_products_by_key(
     """
     from skuforge.operators.consolidate import _merged_size
     from skuforge.operators.dictionary import distinct_first_seen as dfs
-    from skuforge.operators.link import fk_links
 
     tables = current_manifest(spark, warehouse)
     by_name = {t.table_name: t for t in tables}
@@ -322,12 +322,7 @@ def upsert_products_by_key(
     late = late_values(seeded, link_requests(keyed, attrs, multi, cfg))
     vectors = long_dictionary(spark, tables).select("attribute", "value", "embedding")
     values = seeded.unionByName(late).join(vectors, ["attribute", "value"], "left").checkpoint()
-    links = fk_links(keyed, values, attrs, cfg) if attrs else None
-    out = products
-    if links is not None:
-        wide = links.groupBy("product_id").pivot("attribute", attrs).agg(F.first("value_id"))
-        wide = wide.select(F.col("product_id").alias("_pid"), *[F.col(a).cast("bigint").alias(f"{a}_id") for a in attrs])
-        out = products.join(wide, products["id"] == wide["_pid"], "left").drop("_pid")
+    out = fk_columns(keyed, values, attrs, cfg).withColumnRenamed("product_order", "id")
     run_id = new_run_id()
     base_path = run_folder(warehouse, run_id)
     path = f"{base_path}/product_data"
