@@ -182,8 +182,7 @@ def incremental_load(
     fk_old = [c for c in products_old.columns if c.endswith("_id") and c[:-3] in cfg.attributes]
     fk_all = sorted(set(fk_old) | {f"{a}_id" for a in single}, key=lambda c: list(cfg.attributes).index(c[:-3]))
     schema_cols = [c for c in products_old.columns if c not in fk_old]
-    old_base, base_new, _ = align(products_old.select(*schema_cols), new_rows_typed.select(*[c for c in schema_cols if c in new_rows_typed.columns]))
-    products_old = old_base.join(products_old.select("id", *fk_old), "id") if fk_old else old_base
+    products_old, base_new, _ = align(products_old, new_rows_typed.select(*[c for c in schema_cols if c in new_rows_typed.columns]))
     stacked = products_old.select(*schema_cols, *[F.col(c) if c in products_old.columns else F.lit(None).cast("bigint").alias(c) for c in fk_all]).unionByName(
         base_new.select(*schema_cols, *[F.lit(None).cast("bigint").alias(c) for c in fk_all])
     )
