@@ -175,7 +175,7 @@ def incremental_load(
     seeded_added = embed_values(seeded_added, known_vectors, encoder_dir, cfg.embedding_dim)
     dict_mid = dict_old.unionByName(seeded_added.select("attribute", "value_id", "value", "embedding"))
     late = late_values(dict_mid.select("attribute", "value_id", "value"), link_requests(products_new, single, multi, cfg))
-    dict_new = dict_mid.unionByName(late.withColumn("embedding", F.lit(None).cast("array<float>")))
+    dict_new = dict_mid.unionByName(late.withColumn("embedding", F.lit(None).cast("array<float>"))).checkpoint()
 
     # Products: earlier rows plus the new batch, id columns overwritten by key where linked now.
     new_rows_typed = products_new.withColumnRenamed("product_order", "id")
