@@ -4,7 +4,8 @@ A product arrives as several rows, one per size variant. The load keeps the whol
 each key (in source order) and replaces its size columns by every size the key comes in. Both
 are computed in a single aggregation over the key, so the rows shuffle once; partial
 aggregation on the map side collapses a hot key (a placeholder key holding a large share of
-all rows) before the shuffle.
+all rows) before the shuffle. That aggregation sorts its rows, so whole ones, with their long
+texts, only take part if they are known to be the first of their key.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
 from skuforge.functions.text import strip_ws
 from skuforge.operators.cleaning import normalize_delimiters
-from skuforge.operators.ids import ordered_ids
+from skuforge.operators.ids import ordered_ids, source_place
 from skuforge.session import scratch_folder
 
 
@@ -46,17 +48,47 @@ def merge_variants(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> Data
     )
 
 
-def first_rows_with_sizes(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> DataFrame:
+# Marks of first lines, one row for 64 lines of a delivery, go to every executor up to this many.
+BROADCAST_MARKS = 2_000_000
+
+
+def rows_at(df: DataFrame, lines: DataFrame, order_by: Sequence[str]) -> DataFrame | None:
+    """The rows of ``df`` whose order columns are in ``lines``, found without a shuffle: each line is
+    one bit. None where that is not possible (no whole numbers, or too many lines)."""
+    *groups, line = order_by
+    if not groups or not isinstance(df.schema[line].dataType, IntegralType):
+        return None
+    word, bit = F.shiftright(line, 6), F.col(line).bitwiseAND(63).cast("int")
+    mark = F.expr(f"shiftleft(1L, cast({line} & 63 as int))")
+    marks = lines.groupBy(*[F.col(g).alias(f"_mark_{i}") for i, g in enumerate(groups)], word.alias("_mark_word")).agg(
+        F.bit_or(mark).alias("_marks")
+    )
+    marks = marks.checkpoint()
+    if marks.count() > BROADCAST_MARKS:
+        return None
+    same = [F.col(g) == F.col(f"_mark_{i}") for i, g in enumerate(groups)]
+    found = df.join(F.broadcast(marks), [*same, word == F.col("_mark_word")])
+    return found.where(F.getbit("_marks", bit) == 1).select(*df.columns)
+
+
+def first_rows_with_sizes(
+    df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG, first_rows: DataFrame | None = None
+) -> DataFrame:
     """Each key's first row with its size columns replaced by the merged sizes of the key.
 
-    One aggregation does both; the null-key group keeps its first row with null sizes.
+    One aggregation does both; the null-key group keeps its first row with null sizes. Where the
+    first rows are known already (``first_rows``), only sizes are taken from the others.
     """
     sizes = [c for c in df.columns if c in cfg.size_columns]
     rest = [c for c in df.columns if c not in sizes]
-    first = _first_row_struct(df.select(*rest), cfg.order_columns, [cfg.key])
+    whole = df if first_rows is None else first_rows
+    first = _first_row_struct(df.select(*rest), cfg.order_columns, [cfg.key]).alias("_row")
     key = F.col(cfg.key)
-    agg = df.groupBy(cfg.key).agg(
-        F.min(first).alias("_first"), *[_merged_size(c).alias(f"_m_{c}") for c in sizes]
+    rows = whole.select(key, first, *sizes)
+    if first_rows is not None:
+        rows = rows.unionByName(df.select(key, *sizes), allowMissingColumns=True)
+    agg = rows.groupBy(cfg.key).agg(
+        F.min("_row").alias("_first"), *[_merged_size(c).alias(f"_m_{c}") for c in sizes]
     )
     return agg.select(
         *[key if c == cfg.key else F.col(f"_first.{c}").alias(c) for c in rest],
@@ -64,11 +96,17 @@ def first_rows_with_sizes(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG)
     )
 
 
+def _first_lines(df: DataFrame, cfg: CatalogueConfig) -> DataFrame:
+    """The keys as given with the order columns of their first rows and their ``product_order``."""
+    order = list(cfg.order_columns)
+    place = source_place(df, order)
+    firsts = df.groupBy(F.col(cfg.key).alias("given_key")).agg(*[F.min_by(c, place).alias(c) for c in order])
+    return ordered_ids(firsts, order, id_col="product_order")
+
+
 def product_numbers(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> DataFrame:
     """``given_key, product_order``: the keys as given, numbered by the source order of their first rows."""
-    firsts = df.groupBy(F.col(cfg.key).alias("given_key")).agg(F.min(F.struct(*cfg.order_columns)).alias("_first"))
-    numbered = ordered_ids(firsts.select("given_key", "_first.*"), list(cfg.order_columns), id_col="product_order")
-    return numbered.select("given_key", "product_order")
+    return _first_lines(df, cfg).select("given_key", "product_order")
 
 
 def with_ids_by_key(products: DataFrame, ids: DataFrame, cfg: CatalogueConfig, id_col: str) -> DataFrame:
@@ -90,7 +128,9 @@ def build_products(df: DataFrame, cfg: CatalogueConfig = DEFAULT_CONFIG) -> Data
     key; their numbers are worked out from the keys alone and follow them there. The products are
     kept in a scratch folder, as most callers read them several times.
     """
-    numbered = with_ids_by_key(first_rows_with_sizes(df, cfg), product_numbers(df, cfg), cfg, "product_order")
+    firsts = _first_lines(df, cfg)
+    products = first_rows_with_sizes(df, cfg, rows_at(df, firsts, cfg.order_columns))
+    numbered = with_ids_by_key(products, firsts.select("given_key", "product_order"), cfg, "product_order")
     path = scratch_folder(df.sparkSession, "products")
-    normalize_delimiters(numbered.select("product_order", *df.columns), cfg).write.parquet(path)
+    normalize_delimiters(numbered.select("product_order", *df.columns), cfg).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)

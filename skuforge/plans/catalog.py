@@ -21,7 +21,7 @@ from skuforge.operators.cleaning import apply_null_markers, text_columns
 from skuforge.operators.consolidate import build_products
 from skuforge.operators.dictionary import distinct_first_seen, size_domain
 from skuforge.operators.embed import embed_values
-from skuforge.operators.ids import with_source_ids
+from skuforge.operators.ids import source_place, with_source_ids
 from skuforge.operators.link import (
     bridge_links,
     detect_cardinality,
@@ -99,7 +99,7 @@ def build_model(
     order = list(cfg.order_columns)
     with_ids = with_source_ids(cat, order)
     # First appearances only need the source line, not a dense row id.
-    lines = cat.withColumn("_line", F.struct(*order))
+    lines = cat.withColumn("_line", source_place(cat, order))
 
     texts = text_columns(cat)
     raw_types = {**profile_types(schema_profile(cat, texts)), **cfg.type_overrides}
@@ -109,7 +109,7 @@ def build_model(
     attributes = [a for a in cfg.attributes if a in products.columns]
     single, multi = split_cardinality(detect_cardinality(products, attributes))
 
-    seeded = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line")
+    seeded = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line", once=True), id_col="_line")
     seeded = seeded.select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     seeded = embed_values(seeded, known_vectors, encoder_dir, cfg.embedding_dim)
     late = late_values(seeded, link_requests(products, single, multi, cfg))
@@ -129,7 +129,7 @@ def build_model(
     bridges = bridge_links(products, dictionaries, multi, cfg) if multi else None
     if bridges is None:
         bridges = products.sparkSession.createDataFrame([], "attribute string, product_id bigint, value_id bigint")
-    sizes = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line")
+    sizes = size_domain(size_tokens(lines, cfg, id_col="_line", once=True), id_col="_line")
     return CatalogueModel(
         cached=[dictionaries],
         raw=raw,
@@ -163,7 +163,8 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
     }
     # Dictionaries and bridges are written in long form once, one folder per attribute.
     # Range partitioning on (attribute, id) keeps a small table in few files and spreads one
-    # with very many rows over several tasks instead of one.
+    # with very many rows over several tasks instead of one. Bridges have many rows: they are
+    # written where their products are read.
     dict_counts = write_counted(
         model.dictionaries.select("attribute", F.col("value_id").alias("id"), "value", "embedding").repartitionByRange(
             "attribute", "id"
@@ -172,9 +173,7 @@ def write_model(spark: SparkSession, model: CatalogueModel, warehouse: str) -> l
         model.attributes,
     )
     bridge_counts = write_counted(
-        model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), F.col("value_id").alias("value_id")).repartitionByRange(
-            "attribute", "cleaned_id"
-        ),
+        model.bridges.select("attribute", F.col("product_id").alias("cleaned_id"), "value_id"),
         f"{base}/bridges",
         model.multi,
     )
@@ -200,7 +199,7 @@ def write_counted(df: DataFrame, path: str, partitions: list[str] | None = None)
     metrics = [F.count(F.lit(1)).alias("rows")]
     if partitions is not None:
         metrics += [F.count_if(F.col("attribute") == F.lit(a)).alias(a) for a in partitions]
-    writer = df.observe(obs, *metrics).write.mode("errorifexists")
+    writer = df.observe(obs, *metrics).write.mode("errorifexists").option("compression", "zstd")
     if partitions is not None:
         writer = writer.partitionBy("attribute")
     writer.parquet(path)

@@ -17,7 +17,7 @@ from skuforge.operators.cleaning import apply_null_markers, text_columns
 from skuforge.operators.consolidate import build_products, first_rows_with_sizes
 from skuforge.operators.dictionary import append_new_values, distinct_first_seen, size_domain
 from skuforge.operators.embed import embed_values
-from skuforge.operators.ids import ordered_ids, with_source_ids
+from skuforge.operators.ids import ordered_ids, source_place, with_source_ids
 from skuforge.operators.link import (
     bridge_links,
     detect_cardinality,
@@ -126,8 +126,8 @@ def _with_raw_rows(spark: SparkSession, table: PublishedTable, new_rows: DataFra
 def _with_sizes(spark: SparkSession, table: PublishedTable, new_rows: DataFrame, base: str, cfg: CatalogueConfig) -> PublishedTable:
     """``sizes`` after adding the sizes of new rows that it lacks, in order of first appearance."""
     old = read_table(spark, table).select(F.col("id").alias("size_id"), "value")
-    lines = new_rows.withColumn("_line", F.struct(*cfg.order_columns))
-    wanted = size_domain(size_tokens(lines, cfg, id_col="_line"), id_col="_line").select(F.col("size_id").alias("_req"), "value")
+    lines = new_rows.withColumn("_line", source_place(new_rows, cfg.order_columns))
+    wanted = size_domain(size_tokens(lines, cfg, id_col="_line", once=True), id_col="_line").select(F.col("size_id").alias("_req"), "value")
     added = append_new_values(old, wanted, ["_req"], group_cols=(), id_col="size_id")
     path = f"{base}/sizes"
     rows = write_counted(old.unionByName(added.select("size_id", "value")).withColumnRenamed("size_id", "id"), path)["rows"]
@@ -160,7 +160,7 @@ def incremental_load(
     order = list(cfg.order_columns)
 
     cat = apply_null_markers(new_rows, cfg.null_tokens)
-    lines = cat.withColumn("_line", F.struct(*order))
+    lines = cat.withColumn("_line", source_place(cat, order))
 
     prod_base = _max(products_old, "id")
     products_new = build_products(cat, cfg).withColumn("product_order", F.col("product_order") + F.lit(prod_base))
@@ -170,7 +170,7 @@ def incremental_load(
     multi = [a for a in attributes if a in multi or a in bridge_attributes(tables)]
     single = [a for a in single if a not in multi]
 
-    seeds = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line").select("attribute", "value", "first_seen_rank")
+    seeds = distinct_first_seen(dictionary_tokens(lines, cfg, id_col="_line", once=True), id_col="_line").select("attribute", "value", "first_seen_rank")
     seeded_added = append_new_values(dict_old, seeds, ["first_seen_rank"])
     seeded_added = embed_values(seeded_added, known_vectors, encoder_dir, cfg.embedding_dim)
     dict_mid = dict_old.unionByName(seeded_added.select("attribute", "value_id", "value", "embedding"))
@@ -212,7 +212,7 @@ def incremental_load(
     base = run_folder(warehouse, run_id)
     raw = _with_raw_rows(spark, by_name["rawdata"], cat, base, cfg)
     sizes = _with_sizes(spark, by_name["sizes"], cat, base, cfg)
-    product_data.write.parquet(f"{base}/product_data")
+    product_data.write.option("compression", "zstd").parquet(f"{base}/product_data")
     dict_counts, pair_counts = _write_values_and_pairs(dict_new, new_pairs, base, list(cfg.attributes))
 
     old_dict_counts = {t.table_name: t.row_count for t in tables if t.kind == "dictionary"}
@@ -316,8 +316,8 @@ def upsert_products_by_key(
     # Id columns by key over both batches, last product row in id order winning.
     keyed = products.withColumnRenamed("id", "product_order")
     attrs, multi = split_cardinality(detect_cardinality(keyed, [a for a in cfg.attributes if a in products.columns]))
-    lines = both.drop("_sk").withColumn("_line", F.struct(*cfg.order_columns))
-    seeded = dfs(dictionary_tokens(lines, cfg, id_col="_line"), id_col="_line").select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
+    lines = both.drop("_sk").withColumn("_line", source_place(both, cfg.order_columns))
+    seeded = dfs(dictionary_tokens(lines, cfg, id_col="_line", once=True), id_col="_line").select("attribute", F.col("first_seen_rank").alias("value_id"), "value")
     late = late_values(seeded, link_requests(keyed, attrs, multi, cfg))
     vectors = long_dictionary(spark, tables).select("attribute", "value", "embedding")
     values = seeded.unionByName(late).join(vectors, ["attribute", "value"], "left").checkpoint()
@@ -325,7 +325,7 @@ def upsert_products_by_key(
     run_id = new_run_id()
     base_path = run_folder(warehouse, run_id)
     path = f"{base_path}/product_data"
-    out.write.parquet(path)
+    out.write.option("compression", "zstd").parquet(path)
     if multi:
         pairs = bridge_links(keyed, values, multi, cfg)
     else:
@@ -376,7 +376,7 @@ def cascade_delete(
             raise RequestRefused("a value to delete is still referenced by a product id column")
     run_id = new_run_id()
     base = run_folder(warehouse, run_id)
-    products.join(doomed_products, "id", "left_anti").write.parquet(f"{base}/product_data")
+    products.join(doomed_products, "id", "left_anti").write.option("compression", "zstd").parquet(f"{base}/product_data")
     left = dicts.join(doomed_values.select("attribute", "value_id"), ["attribute", "value_id"], "left_anti")
     # Counted while writing: a dictionary may be left empty and then could not be read back.
     dict_counts = write_counted(
