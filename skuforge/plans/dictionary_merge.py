@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skuforge.config import DEFAULT_CONFIG, CatalogueConfig
 from skuforge.functions.text import WS_CLASS
+from skuforge.operators.link import short_list
 from skuforge.operators.similarity import casefold_text
 from skuforge.operators.usage import links_long, value_frequency
 from skuforge.plans.catalog import LoadError, read_table, require_sound, write_counted
@@ -36,7 +37,7 @@ def consolidate_dictionaries(spark: SparkSession, warehouse: str, cfg: Catalogue
         raise LoadError("no earlier publication to consolidate")
     by_name = {t.table_name: t for t in tables}
     dictionary = long_dictionary(spark, tables)
-    remap = same_values(dictionary).where("value_id != kept_id").checkpoint()
+    remap = short_list(same_values(dictionary).where("value_id != kept_id"), "attribute")
     products = read_table(spark, by_name["product_data"])
     single = [a for a in cfg.attributes if f"{a}_id" in products.columns]
     multi = [t.table_name[len("product_data_") : -len("_map")] for t in tables if t.kind == "bridge"]
