@@ -26,6 +26,7 @@ from skuforge.operators.link import bridge_links, detect_cardinality, fk_columns
 from skuforge.operators.profile import profile_types, schema_profile, typed_cast
 from skuforge.operators.tokens import dictionary_tokens, size_tokens
 from skuforge.plans.catalog import CatalogueModel, write_model
+from skuforge.session import scratch_folder
 from skuforge.streaming.sinks import batch_path, run_available
 
 DICT_SCHEMA = "attribute string, value_id bigint, value string, embedding array<float>"
@@ -72,6 +73,7 @@ def stream_catalogue_load(
         raw_prev = _earlier(spark, f"{state}/raw", batch_id, None)
         with_ids = with_source_ids(cat, order, start=(raw_prev.count() if raw_prev is not None else 0) + 1)
         with_ids.write.mode("overwrite").parquet(batch_path(f"{state}/raw", batch_id))
+        with_ids = spark.read.schema(with_ids.schema).parquet(batch_path(f"{state}/raw", batch_id))
 
         # First rows of keys first seen in this batch, numbered after the earlier products.
         firsts_prev = _earlier(spark, f"{state}/firsts", batch_id, None)
@@ -105,25 +107,29 @@ def stream_catalogue_load(
             *[F.when(F.col(cfg.key).isNotNull(), F.coalesce(F.col(c), F.lit(""))).alias(c) for c in sizes],
         )
         products = normalize_delimiters(products, cfg).select("product_order", *cat.columns)
+        # Kept, as the cardinalities, types and links below all read them.
+        path = scratch_folder(spark, "products")
+        products.write.option("compression", "zstd").parquet(path)
+        products = spark.read.schema(products.schema).parquet(path)
         attributes = [a for a in cfg.attributes if a in products.columns]
         single, multi = split_cardinality(detect_cardinality(products, attributes))
 
         # Dictionary values this batch adds: its new tokens, then late values of linking.
         dict_prev = _earlier(spark, f"{state}/dictionary", batch_id, DICT_SCHEMA)
-        seeds = distinct_first_seen(dictionary_tokens(with_ids, cfg)).select("attribute", "value", "first_seen_rank")
+        seeds = distinct_first_seen(dictionary_tokens(with_ids, cfg, once=True)).select("attribute", "value", "first_seen_rank")
         seeded = append_new_values(dict_prev, seeds, ["first_seen_rank"])
         seeded = embed_values(seeded, known_vectors, encoder_dir, cfg.embedding_dim).select(*[c.split()[0] for c in DICT_SCHEMA.split(", ")])
         mid = dict_prev.unionByName(seeded)
         late = late_values(mid.select("attribute", "value_id", "value"), link_requests(products, single, multi, cfg))
         added = seeded.unionByName(late.withColumn("embedding", F.lit(None).cast("array<float>")))
         added.write.mode("overwrite").parquet(batch_path(f"{state}/dictionary", batch_id))
-        dictionaries = mid.unionByName(late.withColumn("embedding", F.lit(None).cast("array<float>")))
+        dictionaries = dict_prev.unionByName(spark.read.schema(added.schema).parquet(batch_path(f"{state}/dictionary", batch_id)))
 
         sizes_prev = _earlier(spark, f"{state}/sizes", batch_id, SIZE_SCHEMA)
-        req = size_domain(size_tokens(with_ids, cfg)).select(F.col("size_id").alias("_r"), "value")
+        req = size_domain(size_tokens(with_ids, cfg, once=True)).select(F.col("size_id").alias("_r"), "value")
         new_sizes = append_new_values(sizes_prev, req, ["_r"], group_cols=(), id_col="size_id")
         new_sizes.write.mode("overwrite").parquet(batch_path(f"{state}/sizes", batch_id))
-        all_sizes = sizes_prev.unionByName(new_sizes)
+        all_sizes = sizes_prev.unionByName(spark.read.schema(new_sizes.schema).parquet(batch_path(f"{state}/sizes", batch_id)))
 
         all_raw = spark.read.parquet(f"{state}/raw").where(F.col("batch") <= batch_id).drop("batch")
         raw_types = profile_types(schema_profile(all_raw.drop("id"), text_columns(cat)))
