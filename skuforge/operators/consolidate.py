@@ -85,7 +85,7 @@ def first_rows_with_sizes(
     first = _first_row_struct(df.select(*rest), cfg.order_columns, [cfg.key]).alias("_row")
     key = F.col(cfg.key)
     rows = whole.select(key, first, *sizes)
-    if first_rows is not None:
+    if first_rows is not None and sizes:
         rows = rows.unionByName(df.select(key, *sizes), allowMissingColumns=True)
     agg = rows.groupBy(cfg.key).agg(
         F.min("_row").alias("_first"), *[_merged_size(c).alias(f"_m_{c}") for c in sizes]

@@ -141,3 +141,16 @@ def test_links_of_shared_keys_and_large_dictionaries(spark, monkeypatch):
     assert {r[0] for r in shared.collect()} >= {"P3", "P4"} and shared.count() <= 3
     monkeypatch.setattr(link, "BROADCAST_BYTES", -1)
     assert links() == (ids, pairs)
+
+
+def test_links_are_made_from_products_without_other_columns(spark, small_dir, duck):
+    from helpers import assert_same
+
+    from skuforge.config import ATTRIBUTES, KEY
+    from skuforge.plans.catalogue_jobs import PRODUCTS_SQL
+    from skuforge.plans.load_jobs import linking_products
+
+    columns = ["product_order", "delivery_id", "line_no", KEY, *ATTRIBUTES]
+    products = linking_products(spark, small_dir)
+    assert sorted(products.columns) == sorted(columns)
+    assert_same(products, duck.execute(f"SELECT {', '.join(columns)} FROM ({PRODUCTS_SQL})").df(), ["product_order"])
