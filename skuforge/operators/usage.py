@@ -57,20 +57,21 @@ def top_values(frequency: DataFrame, k: int = 10) -> DataFrame:
 def resolved_products(
     products: DataFrame, key: str, dictionaries: DataFrame, links: DataFrame, attributes: Sequence[str]
 ) -> DataFrame:
-    """One row per product with, per attribute, its linked value texts ordered by value id."""
+    """One row per product with, per attribute, its linked value texts ordered by value id.
+
+    All links of a product are gathered in one list: a list for each attribute would be mostly empty,
+    and rows with so many lists take several times the memory.
+    """
     named = links.join(dictionaries.select("attribute", "value_id", "value"), ["attribute", "value_id"])
-    per = named.groupBy("product_id").agg(
-        *[
-            F.transform(
-                F.array_sort(F.collect_set(F.when(F.col("attribute") == a, F.struct("value_id", "value")))),
-                lambda s: s["value"],
-            ).alias(f"{a}_values")
-            for a in attributes
-        ]
-    )
+    place = F.array_position(F.array(*[F.lit(a) for a in attributes]), F.col("attribute")).cast("int")
+    linked = F.collect_set(F.struct(place.alias("place"), "value_id", "value"))
+    per = named.groupBy("product_id").agg(F.array_sort(linked).alias("_linked"))
     base = products.select(F.col("id").alias("product_id"), key)
     j = base.join(per, "product_id", "left")
     empty = F.array().cast("array<string>")
-    return j.select(
-        "product_id", key, *[F.coalesce(F.col(f"{a}_values"), empty).alias(f"{a}_values") for a in attributes]
-    )
+
+    def values(number: int):
+        own = F.filter("_linked", lambda s: s["place"] == number)
+        return F.coalesce(F.transform(own, lambda s: s["value"]), empty)
+
+    return j.select("product_id", key, *[values(i).alias(f"{a}_values") for i, a in enumerate(attributes, start=1)])

@@ -154,3 +154,17 @@ def test_links_are_made_from_products_without_other_columns(spark, small_dir, du
     products = linking_products(spark, small_dir)
     assert sorted(products.columns) == sorted(columns)
     assert_same(products, duck.execute(f"SELECT {', '.join(columns)} FROM ({PRODUCTS_SQL})").df(), ["product_order"])
+
+
+def test_links_of_a_product_are_gathered_in_one_list(spark):
+    from skuforge.operators.usage import resolved_products
+
+    # Made-up products: one link given twice, one attribute that is not asked for, one product without links.
+    products = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, key string")
+    values = [("brand", 2, "x"), ("brand", 1, "y"), ("colour", 1, "red"), ("range", 1, "z")]
+    dictionary = spark.createDataFrame(values, "attribute string, value_id bigint, value string")
+    links = [("brand", 1, 2), ("brand", 1, 1), ("brand", 1, 2), ("colour", 1, 1), ("range", 1, 1)]
+    links = spark.createDataFrame(links, "attribute string, product_id bigint, value_id bigint")
+    got = resolved_products(products, "key", dictionary, links, ["colour", "brand"])
+    assert sorted(map(tuple, got.collect())) == [(1, "a", ["red"], ["y", "x"]), (2, "b", [], [])]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("collect_set(") == 1
